@@ -1,0 +1,42 @@
+"""Names in Spark's catalog under which SQL users read the store."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.sources.manifest import ALL_ROWS, TableFiles
+
+
+def quoted(*names: str) -> str:
+    """A dotted SQL name, safe for any characters."""
+    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
+
+
+def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
+    """Create a namespace unless it exists."""
+    literal = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION '{literal}'")
+
+
+def create_view(spark: SparkSession, namespace: str, name: str, query: str) -> None:
+    """Create or repoint a view. Views built on it follow, and no data file is touched."""
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(namespace, name)} AS {query}")
+
+
+def create_alias(spark: SparkSession, namespace: str, alias: str, table: str) -> None:
+    """Make a table of a namespace readable under a second name."""
+    create_view(spark, namespace, alias, f"SELECT * FROM {quoted(namespace, table)}")
+
+
+def read_named(spark: SparkSession, namespace: str, name: str) -> DataFrame:
+    """A published table or view, as it is defined at this moment."""
+    return spark.table(quoted(namespace, name))
+
+
+def table_query(table: TableFiles, row_filter: str = ALL_ROWS) -> str:
+    """SQL for the rows of a stored table that pass its row filter."""
+    columns = ", ".join(
+        f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in table.types.items()
+    )
+    return " UNION ALL ".join(
+        f"SELECT {columns} FROM parquet.{quoted(folder)} WHERE ({rows}) AND ({row_filter})"
+        for folder, rows in table.folders.items()
+    )

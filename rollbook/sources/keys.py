@@ -1,0 +1,61 @@
+"""Generated keys, and inserts that draw them.
+
+A counter's next value is committed with the rows that used it. The largest stored key only starts
+a counter off; going by it later would issue the keys of deleted rows again.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rollbook.operators.changes import apply_defaults, with_computed
+from rollbook.operators.ordering import POSITION, Numbered
+from rollbook.schema.definition import Counter
+from rollbook.sources.store import Change
+
+
+def start_counters(change: Change, name: str, rows: DataFrame | None = None) -> None:
+    """Start a table's counters, unless they run already, after the keys in its rows.
+
+    Call this before deleting from a table, so that the deleted keys stay used.
+    """
+    fields = [
+        field
+        for field in change.store.definition(name).fields
+        if field.counter and field.counter.name not in change.draft.next_values
+    ]
+    if not fields:
+        return
+    rows = change.store.table(name) if rows is None else rows
+    furthest = rows.agg(*[(F.max if f.counter.step > 0 else F.min)(f.name) for f in fields]).first()
+    for field, last in zip(fields, furthest, strict=True):
+        counter = field.counter
+        change.draft.next_values[counter.name] = (
+            counter.start if last is None else last + counter.step
+        )
+
+
+def draw(change: Change, numbered: Numbered, column: str, counter: Counter) -> Numbered:
+    """Fill ``column`` with the counter's next values, in the order of the numbered rows."""
+    first = change.draft.next_values.get(counter.name, counter.start)
+    change.draft.next_values[counter.name] = first + counter.step * numbered.size
+    keys = F.lit(first) + F.col(POSITION) * counter.step
+    return Numbered(numbered.rows.withColumn(column, keys), numbered.size)
+
+
+def insert(change: Change, name: str, numbered: Numbered, now: datetime | None = None) -> Numbered:
+    """Append rows to a table with their generated keys, defaults and computed columns.
+
+    The result keeps the rows' other columns and their positions, so the new keys can be passed on
+    to an insert into a child table.
+    """
+    definition = change.store.definition(name)
+    start_counters(change, name)
+    for field in definition.fields:
+        if field.counter:
+            numbered = draw(change, numbered, field.name, field.counter)
+    rows = with_computed(apply_defaults(numbered.rows, definition, now), definition)
+    if numbered.size:
+        change.append(name, rows)
+    return Numbered(rows, numbered.size)

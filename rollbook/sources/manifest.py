@@ -1,0 +1,69 @@
+"""The manifest: the small JSON file that says which Parquet folders make up a store's tables."""
+
+import json
+from bisect import bisect_left
+from dataclasses import asdict, dataclass, field
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from rollbook.sources import files
+
+ALL_ROWS = "true"
+
+
+@dataclass
+class TableFiles:
+    """A table's columns with their types, and its folders, each with the rows of it that count."""
+
+    types: dict[str, str]
+    folders: dict[str, str]
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"`{name}` {kind}" for name, kind in self.types.items())
+
+
+@dataclass
+class Manifest:
+    """One committed state of a store, with the job that led to it and that job's figures."""
+
+    version: int = 0
+    job: str | None = None
+    figures: dict[str, Any] = field(default_factory=dict)
+    tables: dict[str, TableFiles] = field(default_factory=dict)
+    definitions: dict[str, dict] = field(default_factory=dict)
+    next_values: dict[str, int] = field(default_factory=dict)
+    last_loads: dict[str, int] = field(default_factory=dict)
+    namespaces: dict[str, list[str]] = field(default_factory=dict)
+    row_filters: dict[str, str] = field(default_factory=dict)
+    # The version at which the store was last rebuilt. Streams start afresh in each epoch.
+    epoch: int = 0
+
+
+def _path(store_dir: str, version: int) -> str:
+    return f"{store_dir}/manifests/{version:010d}.json"
+
+
+def read_manifest(spark: SparkSession, store_dir: str) -> Manifest:
+    """A store's newest manifest, or an empty one for a new store."""
+
+    def is_free(version: int) -> bool:
+        return not files.exists(spark, _path(store_dir, version))
+
+    # Versions have no gaps, so a few probes find the newest without listing them all.
+    limit = 1
+    while not is_free(limit):
+        limit *= 2
+    newest = bisect_left(range(1, limit), True, key=is_free)
+    if newest == 0:
+        return Manifest()
+    saved = json.loads(files.read_text(spark, _path(store_dir, newest)))
+    tables = {name: TableFiles(**entry) for name, entry in saved["tables"].items()}
+    return Manifest(**{**saved, "tables": tables})
+
+
+def write_manifest(spark: SparkSession, store_dir: str, manifest: Manifest) -> None:
+    """Commit a manifest. Raises ``FileExistsError`` if another job took its version first."""
+    text = json.dumps(asdict(manifest), indent=1)
+    files.create_text(spark, _path(store_dir, manifest.version), text)

@@ -1,0 +1,62 @@
+"""Changing the columns of a stored table."""
+
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rollbook.operators.changes import default_value, with_computed
+from rollbook.operators.checks import flag_offenders
+from rollbook.operators.ordering import POSITION, number_rows
+from rollbook.schema.constraints import Constraint
+from rollbook.schema.definition import Field
+from rollbook.sources.keys import draw
+from rollbook.sources.store import Change
+
+
+class Migration:
+    """A table's rows and its definition, altered in step and saved together.
+
+    With ``new_name`` the result becomes a table of its own, and the old one stays for the jobs
+    that still expect its columns.
+    """
+
+    def __init__(self, change: Change, name: str, new_name: str | None = None):
+        self._change = change
+        self.definition = replace(change.store.definition(name), name=new_name or name)
+        self.rows = with_computed(change.store.table(name), self.definition)
+
+    def rename_column(self, old: str, new: str) -> None:
+        """Rename a column. Its constraints go with it."""
+        self.definition = self.definition.with_column_renamed(old, new)
+        self.rows = self.rows.withColumnRenamed(old, new)
+
+    def add_column(self, field: Field, order: Sequence[str] = (), *, backfill: bool = False) -> None:
+        """Add a column.
+
+        One with a counter is numbered in ``order``, by default that of the ids, and a computed one
+        is computed. A default is for future rows only, unless ``backfill`` asks for it.
+        """
+        self.definition = self.definition.with_fields(field)
+        if field.counter:
+            numbered = number_rows(self.rows, order or [self.definition.id])
+            self.rows = draw(self._change, numbered, field.name, field.counter).rows.drop(POSITION)
+        elif field.computed:
+            self.rows = with_computed(self.rows, self.definition)
+        else:
+            value = default_value(field) if backfill else F.lit(None).cast(field.type)
+            self.rows = self.rows.withColumn(field.name, value)
+
+    def save(self, *constraints: Constraint) -> DataFrame:
+        """Write the table and its definition with further constraints, and return the rows.
+
+        Raises ``ValueError``, and so fails the change, if the written rows break one of them.
+        """
+        name = self.definition.name
+        written = self._change.replace(name, self.rows).result()
+        offenders = flag_offenders(written, constraints, self._change.store.table, "_offends")
+        if constraints and not offenders.where("_offends").isEmpty():
+            raise ValueError(f"the rows of {name} do not satisfy {constraints}")
+        self._change.define(self.definition.with_constraints(*constraints))
+        return written

@@ -1,0 +1,251 @@
+"""The records store: Parquet tables that a job changes together or not at all.
+
+A job writes every new or changed table to a folder of its own and then commits a manifest that
+names those folders. Nothing is overwritten or removed, so a job that stops early has changed
+nothing, and a reader keeps seeing the state in which it started. One job writes at a time.
+
+A new store starts out as its input folder: a table is read from there until a job changes it, and
+appending to it does not copy it.
+"""
+
+import logging
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from copy import deepcopy
+from dataclasses import replace
+from functools import cached_property, reduce
+from typing import Any
+from uuid import uuid4
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rollbook.schema.definition import Table
+from rollbook.schema.university import BASE, INPUTS, RECORDS
+from rollbook.sources import catalog, files
+from rollbook.sources.inputs import input_path, literal_rows, read_input
+from rollbook.sources.manifest import ALL_ROWS, Manifest, TableFiles, read_manifest, write_manifest
+from rollbook.sources.scratch import scratch_path, write_rows
+
+log = logging.getLogger(__name__)
+
+_PARALLEL_WRITES = 8
+
+
+class Store:
+    """The current tables of one university.
+
+    Without ``store_dir`` the store lives in scratch space, which makes a job a dry run whose
+    results can be read until the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, input_dir: str, store_dir: str | None = None):
+        self.spark = spark
+        self.input_dir = files.qualified(spark, str(input_dir))
+        self._store_dir = store_dir
+        self.manifest = read_manifest(spark, self.dir) if store_dir else Manifest()
+
+    @cached_property
+    def dir(self) -> str:
+        if self._store_dir:
+            return files.qualified(self.spark, str(self._store_dir))
+        return scratch_path(self.spark)
+
+    def refresh(self) -> None:
+        """Catch up with what other jobs have committed since the store was opened."""
+        self.manifest = read_manifest(self.spark, self.dir)
+
+    def input(self, name: str) -> DataFrame:
+        """A table or feed as delivered, whatever the store has made of it."""
+        return read_input(self.spark, self.input_dir, name)
+
+    def holds(self, name: str) -> bool:
+        """Whether the table is part of the store. A feed is not, until a job takes it in."""
+        return name in self.manifest.tables or name in RECORDS
+
+    def table(self, name: str) -> DataFrame:
+        """All current rows of a table. A feed that was never taken in reads as delivered."""
+        table = self.files_of(name)
+        scans = [
+            self.spark.read.schema(table.schema)
+            .parquet(*[folder for folder, rows in table.folders.items() if rows == condition])
+            .where(condition)
+            for condition in sorted(set(table.folders.values()))
+        ]
+        return reduce(DataFrame.unionByName, scans)
+
+    def table_or_empty(self, name: str, schema: str) -> DataFrame:
+        """A table's rows, or none of the given schema if no job has written to it yet."""
+        return self.table(name) if self.holds(name) else literal_rows(self.spark, [], schema)
+
+    def definition(self, name: str) -> Table:
+        """A table's saved definition, or else that of the base schema."""
+        saved = self.manifest.definitions.get(name)
+        return Table.from_dict(saved) if saved else BASE[name]
+
+    def files_of(self, name: str) -> TableFiles:
+        """Where a table's current rows lie."""
+        if name in self.manifest.tables:
+            return self.manifest.tables[name]
+        if name not in INPUTS:
+            raise KeyError(f"the store has no table {name}")
+        types = {field.name: field.type for field in INPUTS[name].fields if not field.computed}
+        return TableFiles(types, {input_path(self.input_dir, name): ALL_ROWS})
+
+    @contextmanager
+    def change(self, job: str) -> Iterator["Change"]:
+        """Gather a job's writes, and commit them together if the block ends without an error."""
+        before = self.manifest
+        draft = replace(deepcopy(before), version=before.version + 1, job=job, figures={})
+        with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
+            change = Change(self, draft, pool)
+            yield change
+            change.wait()
+        write_manifest(self.spark, self.dir, change.draft)
+        self.manifest = change.draft
+        log.info("%s committed version %d %s", job, self.manifest.version, self.manifest.figures)
+        self.register_names(unless_as_in=before)
+
+    def register_names(self, unless_as_in: Manifest | None = None) -> None:
+        """Point the catalog's names of the published tables at their current rows."""
+        known = _published(unless_as_in) if unless_as_in else {}
+        for (namespace, name), query in _published(self.manifest).items():
+            if known.get((namespace, name)) != query:
+                location = f"{self.dir}/namespaces/{namespace}"
+                catalog.create_namespace(self.spark, namespace, location)
+                catalog.create_view(self.spark, namespace, name, query)
+
+
+class Change:
+    """The writes of one job. The store shows none of them until all are committed.
+
+    Each write starts at once and runs beside the others. The future that it returns gives the
+    written rows, which later steps can build on without computing them again. ``extra`` columns
+    are written for such steps but do not become part of the table.
+    """
+
+    def __init__(self, store: Store, draft: Manifest, pool: ThreadPoolExecutor):
+        self.store = store
+        self.draft = draft
+        self._pool = pool
+        self._started: list[Future] = []
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        extra: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ) -> Future[DataFrame]:
+        """Make ``rows`` the whole table."""
+        folder = self._new_folder(name)
+        self.draft.tables[name] = TableFiles(dict(rows.drop(*extra).dtypes), {folder: ALL_ROWS})
+        return self.start(lambda: write_rows(rows, folder, partition_by))
+
+    def append(self, name: str, rows: DataFrame, extra: Sequence[str] = ()) -> Future[DataFrame]:
+        """Add rows to a table, creating it if need be. Columns that it lacks are left out."""
+        folder = self._new_folder(name)
+        types = self._add_folder(name, folder, rows.drop(*extra)).types
+        typed = rows.select(*[F.col(column).cast(kind) for column, kind in types.items()], *extra)
+        return self.start(lambda: write_rows(typed, folder))
+
+    def route(
+        self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]
+    ) -> Future[DataFrame]:
+        """Append each row to the table that ``destination`` names for it, all in one pass.
+
+        ``tables`` gives each table's columns. The future gives all rows with all columns.
+        """
+        folder = self._new_folder(next(iter(tables)))
+        parts = {name: f"{folder}/routed_to={name}" for name in tables}
+        for name, columns in tables.items():
+            self._add_folder(name, parts[name], rows.select(*columns))
+
+        def write() -> DataFrame:
+            rows.withColumn("routed_to", destination).write.parquet(folder, partitionBy="routed_to")
+            for part in parts.values():
+                if not files.exists(self.store.spark, part):
+                    rows.limit(0).write.parquet(part)
+            return self.store.spark.read.schema(rows.schema).parquet(*parts.values())
+
+        return self.start(write)
+
+    def sort_out(
+        self, rows: DataFrame, accepted: Column, name: str, rejects: str, extra: Sequence[str]
+    ) -> Future[DataFrame]:
+        """Route the accepted rows to a table, and the others, with ``extra``, to ``rejects``."""
+        tables = {name: rows.drop(*extra).columns, rejects: rows.columns}
+        return self.route(rows, F.when(accepted, name).otherwise(rejects), tables)
+
+    def keep_as(self, name: str, source: str, where: str = ALL_ROWS) -> None:
+        """Let ``name`` stand for the rows that ``source`` had before this change, uncopied."""
+        table = self.store.files_of(source)
+        folders = {
+            folder: rows if where == ALL_ROWS else f"({rows}) AND ({where})"
+            for folder, rows in table.folders.items()
+        }
+        self.draft.tables[name] = TableFiles(dict(table.types), folders)
+
+    def truncate(self, definition: Table) -> None:
+        """Empty a table and give it the declared columns, ready for this change to fill it."""
+        types = {field.name: field.type for field in definition.fields}
+        self.draft.tables[definition.name] = TableFiles(types, {})
+
+    def define(self, definition: Table) -> None:
+        """Save a table's definition."""
+        self.draft.definitions[definition.name] = definition.to_dict()
+
+    def forget(self, *names: str) -> None:
+        """Take tables out of the store, to be rebuilt by this job or the next to need them."""
+        for name in names:
+            self.draft.tables.pop(name, None)
+
+    def start_over(self) -> None:
+        """Forget all tables, definitions, counters and stream positions."""
+        self.draft = Manifest(self.draft.version, self.draft.job, epoch=self.draft.version)
+
+    def publish(self, namespace: str, *names: str) -> None:
+        """Make tables readable as ``namespace.name``, now and after every later change."""
+        for name in names:
+            if name not in self.draft.tables:
+                self.keep_as(name, name)
+        published = self.draft.namespaces.get(namespace, [])
+        self.draft.namespaces[namespace] = sorted({*published, *names})
+
+    def report(self, **figures: Any) -> None:
+        """Record figures of this run, such as the number of rows deleted, in the manifest."""
+        self.draft.figures.update(figures)
+
+    def start(self, step: Callable[[], Any]) -> Future:
+        """Run a step beside the others. The commit waits for it and fails with it."""
+        future = self._pool.submit(inheritable_thread_target(self.store.spark)(step))
+        self._started.append(future)
+        return future
+
+    def wait(self) -> None:
+        """Wait for all steps, and raise the error of the first that failed."""
+        for future in self._started:
+            future.result()
+
+    def _new_folder(self, name: str) -> str:
+        return f"{self.store.dir}/tables/{name}/{self.draft.version:06d}-{uuid4().hex[:12]}"
+
+    def _add_folder(self, name: str, folder: str, rows: DataFrame) -> TableFiles:
+        if name in RECORDS and name not in self.draft.tables:
+            self.keep_as(name, name)
+        table = self.draft.tables.setdefault(name, TableFiles(dict(rows.dtypes), {}))
+        table.folders[folder] = ALL_ROWS
+        return table
+
+
+def _published(manifest: Manifest) -> dict[tuple[str, str], str]:
+    """The query behind each published name."""
+    return {
+        (namespace, name): catalog.table_query(
+            manifest.tables[name], manifest.row_filters.get(name, ALL_ROWS)
+        )
+        for namespace, names in manifest.namespaces.items()
+        for name in names
+    }
