@@ -35,16 +35,18 @@ def requests_for(inbox: DataFrame, *actions: str) -> DataFrame:
     return rows_for(inbox, *actions).distinct()
 
 
-def take_requests(change: Change, *actions: str, inbox: DataFrame | None = None) -> DataFrame:
-    """The requests that no job has handled yet, which this change now marks as handled.
+def mark_handled(change: Change, requests: DataFrame) -> DataFrame:
+    """Mark distinct requests as handled by this change, and return those that were not already.
 
     The mark is committed together with the requests' effects. So a rerun, a restart after a stop
     and a late copy of a request all find it either untouched or done.
     """
-    store = change.store
-    pending = requests_for(store.input("change_requests") if inbox is None else inbox, *actions)
-    if store.holds(HANDLED):
-        handled = store.table(HANDLED).where(F.col("action").isin(*actions))
-        pending = pending.join(handled, "request_id", "anti")
-    details = pending.drop("request_id", "action").columns
-    return change.append(HANDLED, pending, extra=details).result()
+    if change.store.holds(HANDLED):
+        requests = requests.join(change.store.table(HANDLED), "request_id", "anti")
+    return change.append(HANDLED, requests, extra=requests.drop("request_id").columns).result()
+
+
+def take_requests(change: Change, *actions: str, inbox: DataFrame | None = None) -> DataFrame:
+    """Take on the waiting requests for some actions, from the whole inbox or from a part of it."""
+    inbox = change.store.input("change_requests") if inbox is None else inbox
+    return mark_handled(change, requests_for(inbox, *actions))

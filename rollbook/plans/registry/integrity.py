@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.terms import term_code
 from rollbook.operators import checks
 from rollbook.operators.joins import lookup, union_all
+from rollbook.plans.academic.scores import distinct_scores
 from rollbook.schema.constraints import Check, InRange, MaxLength, NotNull, not_null
 from rollbook.schema.definition import Table
 from rollbook.schema.university import CHANGE_REQUESTS, ENROLMENT_KEY, FULL, INPUTS
@@ -112,3 +113,19 @@ def check_activity_sheet_links(
     )
     suggestions = sheets.groupBy("enrolment_id").agg(F.min("sheet_id").alias("suggested_sheet_id"))
     return lookup(mislinked, suggestions, ["enrolment_id"]).drop("enrolment_id")
+
+
+def check_double_entries(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Find the scores that were entered again under a new id, and that a close would count twice.
+
+    Two activities are the same work if their sheet, name, start and score agree. Returns each but
+    the one with the ``first_id``.
+    """
+    activities = Store(spark, input_dir, store_dir).table("activities")
+    scores = distinct_scores(activities, "sheet_id", "activity_name", "starts_at").dropna()
+    same_work = ["sheet_id", "activity_name", "starts_at", "score"]
+    repeated = checks.with_clashes(scores, same_work, "activity_id")
+    again = repeated.where(F.col("activity_id") > F.col("first_id"))
+    return again.select("activity_id", "first_id", "sheet_id", "score")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.logic import first_label, is_true
 from rollbook.functions.numbers import or_zero
+from rollbook.operators.checks import Tables
 from rollbook.plans.academic.credits import balances, earned_credits
 from rollbook.schema.university import MAX_GRADE, PASS_MARK, STUDENT_COURSE, STUDENT_DEGREE
 from rollbook.sources.store import Store
@@ -25,13 +26,10 @@ def pair_approvals(approvals: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_ledger(
-    spark: SparkSession, input_dir: str, store_dir: str | None = None
-) -> DataFrame:
-    """Recompute the balances from the passed courses, and list those that the ledger gets wrong."""
-    store = Store(spark, input_dir, store_dir)
-    earned = earned_credits(store.table("approvals").where("passed"), store.table)
-    compared = balances(store.table("credit_ledger"), "stored").join(
+def ledger_errors(tables: Tables) -> DataFrame:
+    """The balances that differ from what the passed courses earn, each with its ``problem``."""
+    earned = earned_credits(tables("approvals").where("passed"), tables)
+    compared = balances(tables("credit_ledger"), "stored").join(
         earned.withColumnRenamed("credits_added", "expected"), STUDENT_DEGREE, "full"
     )
     stored, expected = F.col("stored"), F.col("expected")
@@ -45,6 +43,13 @@ def reconcile_ledger(
     )
 
 
+def reconcile_ledger(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Recompute the balances from the passed courses, and list those that the ledger gets wrong."""
+    return ledger_errors(Store(spark, input_dir, store_dir).table)
+
+
 def reconcile_approvals(
     spark: SparkSession, input_dir: str, store_dir: str | None = None
 ) -> DataFrame:

@@ -44,18 +44,24 @@ def draw(change: Change, numbered: Numbered, column: str, counter: Counter) -> N
     return Numbered(numbered.rows.withColumn(column, keys), numbered.size)
 
 
-def insert(change: Change, name: str, numbered: Numbered, now: datetime | None = None) -> Numbered:
-    """Append rows to a table with their generated keys, defaults and computed columns.
-
-    The result keeps the rows' other columns and their positions, so the new keys can be passed on
-    to an insert into a child table.
-    """
+def new_rows(change: Change, name: str, numbered: Numbered, now: datetime | None) -> Numbered:
+    """Make rows ready for a table: draw their keys, then fill in defaults and computed columns."""
     definition = change.store.definition(name)
     start_counters(change, name)
     for field in definition.fields:
         if field.counter:
             numbered = draw(change, numbered, field.name, field.counter)
     rows = with_computed(apply_defaults(numbered.rows, definition, now), definition)
-    if numbered.size:
-        change.append(name, rows)
     return Numbered(rows, numbered.size)
+
+
+def insert(change: Change, name: str, numbered: Numbered, now: datetime | None = None) -> Numbered:
+    """Append ``new_rows`` to a table.
+
+    The result keeps the rows' other columns and their positions, so the new keys can be passed on
+    to an insert into a child table.
+    """
+    added = new_rows(change, name, numbered, now)
+    if added.size:
+        change.append(name, added.rows)
+    return added

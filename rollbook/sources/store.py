@@ -9,7 +9,7 @@ appending to it does not copy it.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from copy import deepcopy
@@ -106,13 +106,17 @@ class Store:
         write_manifest(self.spark, self.dir, change.draft)
         self.manifest = change.draft
         log.info("%s committed version %d %s", job, self.manifest.version, self.manifest.figures)
-        self.register_names(unless_as_in=before)
+        names = _published(self.manifest)
+        repointed = {name for name, _ in names.items() - _published(before).items()}
+        self.register_names(repointed | change.published)
 
-    def register_names(self, unless_as_in: Manifest | None = None) -> None:
-        """Point the catalog's names of the published tables at their current rows."""
-        known = _published(unless_as_in) if unless_as_in else {}
+    def register_names(self, only: Container[tuple[str, str]] | None = None) -> None:
+        """Point the catalog's names of the published tables at their current rows.
+
+        Commits do this by themselves. Call it in a new session whose catalog is not persistent.
+        """
         for (namespace, name), query in _published(self.manifest).items():
-            if known.get((namespace, name)) != query:
+            if only is None or (namespace, name) in only:
                 location = f"{self.dir}/namespaces/{namespace}"
                 catalog.create_namespace(self.spark, namespace, location)
                 catalog.create_view(self.spark, namespace, name, query)
@@ -129,6 +133,7 @@ class Change:
     def __init__(self, store: Store, draft: Manifest, pool: ThreadPoolExecutor):
         self.store = store
         self.draft = draft
+        self.published: set[tuple[str, str]] = set()
         self._pool = pool
         self._started: list[Future] = []
 
@@ -211,8 +216,9 @@ class Change:
         for name in names:
             if name not in self.draft.tables:
                 self.keep_as(name, name)
-        published = self.draft.namespaces.get(namespace, [])
-        self.draft.namespaces[namespace] = sorted({*published, *names})
+            self.published.add((namespace, name))
+        earlier = self.draft.namespaces.get(namespace, [])
+        self.draft.namespaces[namespace] = sorted({*earlier, *names})
 
     def report(self, **figures: Any) -> None:
         """Record figures of this run, such as the number of rows deleted, in the manifest."""
@@ -248,4 +254,5 @@ def _published(manifest: Manifest) -> dict[tuple[str, str], str]:
         )
         for namespace, names in manifest.namespaces.items()
         for name in names
+        if name in manifest.tables
     }
