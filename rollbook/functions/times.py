@@ -1,6 +1,6 @@
 """Timestamps. They carry no zone, so no result depends on the session's time zone."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,12 +10,12 @@ OPEN_END = datetime.max
 _LOG_TIME = r"^(?!0000)\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,7})?\z"
 
 
-def run_time(now: datetime | None = None, *, utc: bool = False) -> datetime:
-    """The caller's time, or else the clock's.
+def run_time(now: datetime | None = None) -> datetime:
+    """The caller's time, or else the local clock's.
 
     A job reads it once, so that every table it writes, and every retried task, agrees on it.
     """
-    return now or datetime.now(UTC if utc else None).replace(tzinfo=None)
+    return now or datetime.now()
 
 
 def timestamp(moment: datetime) -> Column:
@@ -32,5 +32,10 @@ def parse_timestamp(text: str) -> Column:
 
 
 def timestamp_text(moment: Column | str) -> Column:
-    """A timestamp as text with all six decimals."""
-    return F.date_format(moment, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    """A timestamp as text with all six decimals.
+
+    ``date_format`` would go through the session's zone, and shift the hour that summer time skips.
+    """
+    text = (F.col(moment) if isinstance(moment, str) else moment).cast("string")
+    decimals = F.rpad(F.substring(text, 21, 6), 6, "0")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), decimals)

@@ -17,6 +17,7 @@ from rollbook.schema.constraints import (
     NotNull,
     RowConstraint,
     Unique,
+    columns_of,
 )
 from rollbook.schema.definition import Table
 
@@ -123,26 +124,19 @@ def orphans(rows: DataFrame, table: Table, key: ForeignKey, parents: DataFrame)
     """Each ``missing_id`` that a foreign key names in vain, with the number of its ``orphans``."""
     known = ids_as(parents, "missing_id")
     children = rows.withColumn("missing_id", F.col(key.column)).dropna(subset="missing_id")
-    missing = children.groupBy("missing_id").agg(F.count("*").alias("orphans"))
-    missing = missing.join(known, "missing_id", "anti")
+    count = F.count("*").alias("orphans")
     if not table.may_repeat_rows:
-        return missing
+        return children.groupBy("missing_id").agg(count).join(known, "missing_id", "anti")
     # Copies count once. Dropping them is a shuffle, so it is done for the orphans alone.
-    identity = dict.fromkeys([table.id, *[rule.column for rule in table.rules(ForeignKey)]])
-    return (
-        lookup(children, missing.select("missing_id"), ["missing_id"], "semi")
-        .select("missing_id", *identity)
-        .distinct()
-        .groupBy("missing_id")
-        .agg(F.count("*").alias("orphans"))
-    )
+    lost = lookup(children, known, ["missing_id"], "anti").select("missing_id", *table.key_columns)
+    return lost.distinct().groupBy("missing_id").agg(count)
 
 
-def flag_offenders(
-    rows: DataFrame, constraints: Sequence[Constraint], tables: Tables, flag: str
-) -> DataFrame:
-    """Add a column that says whether a row breaks any of the constraints, of whatever kind."""
-    columns = rows.columns
+def _with_tests(
+    rows: DataFrame, constraints: Sequence[Constraint], tables: Tables
+) -> tuple[DataFrame, list[Column]]:
+    """The rows with what it takes to test constraints of any kind, and when each is broken."""
+    row_id = rows.columns[0]
     broken = []
     for index, rule in enumerate(constraints):
         found = f"_found_{index}"
@@ -151,12 +145,36 @@ def flag_offenders(
                 rows = flag_parents(rows, tables(parent), column, found)
                 broken.append(F.col(column).isNotNull() & ~F.col(found))
             case Unique(key):
-                rows = with_clashes(rows, key, columns[0])
+                rows = with_clashes(rows, key, row_id)
                 rows = rows.withColumnRenamed("copies", found).drop("first_id")
                 broken.append(F.col(found).isNotNull())
             case _:
                 broken.append(rule.broken())
-    return rows.select(*columns, any_of(broken).alias(flag))
+    return rows, broken
+
+
+def flag_offenders(
+    rows: DataFrame, constraints: Sequence[Constraint], tables: Tables, flag: str
+) -> DataFrame:
+    """Add a column that says whether a row breaks any of the constraints."""
+    tested, broken = _with_tests(rows, constraints, tables)
+    return tested.select(*rows.columns, any_of(broken).alias(flag))
+
+
+def count_offenders(rows: DataFrame, table: Table, tables: Tables) -> DataFrame:
+    """One row per constraint of a table, with the ``rows_checked`` and the ``violations``."""
+    tested, broken = _with_tests(rows, table.constraints, tables)
+    tallies = [
+        F.struct(
+            F.lit(table.name).alias("table_name"),
+            F.lit(type(rule).__name__).alias("kind"),
+            F.lit(", ".join(columns_of(rule))).alias("column_names"),
+            F.count("*").alias("rows_checked"),
+            F.count_if(condition).alias("violations"),
+        )
+        for rule, condition in zip(table.constraints, broken, strict=True)
+    ]
+    return tested.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
 
 def screen(rows: DataFrame, table: Table, tables: Tables) -> DataFrame:

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import rows_in
+from rollbook.operators.joins import rows_in, union_all
 from rollbook.sources.scratch import materialize
 
+# Strides taken between two writes of the pairs found so far.
+_STRIDES_PER_PASS = 4
 # Most graphs end before this depth, and for them longer strides cost more than they save.
-_SHALLOW = 8
+_SHALLOW = 16
 # Strides are doubled only while that leaves at most this many times the graph's edges.
 _STRIDE_BUDGET = 4
 
@@ -33,14 +35,14 @@ def shortest_paths(
     depth = stride = 1
     budget = None
     while True:
+        found = [reached]
         frontier = reached.where(F.col("hops") > depth - stride)
-        further = _extend(frontier, stride_edges, within).withColumn("hops", F.col("hops") + stride)
-        reached = materialize(
-            reached.unionByName(further.where(F.col("source") != F.col("target")))
-            .groupBy(*pair)
-            .agg(F.min("hops").alias("hops"))
-        )
-        depth += stride
+        for _ in range(_STRIDES_PER_PASS):
+            further = _extend(frontier, stride_edges, within).where("source != target")
+            frontier = further.groupBy(*pair).agg((F.min("hops") + stride).alias("hops"))
+            found.append(frontier)
+            depth += stride
+        reached = materialize(union_all(found).groupBy(*pair).agg(F.min("hops").alias("hops")))
         if reached.where(F.col("hops") == depth).isEmpty():
             return reached
         if depth >= _SHALLOW:
@@ -52,7 +54,7 @@ def shortest_paths(
 
 
 def _distinct_pairs(edges: DataFrame, pair: Sequence[str]) -> DataFrame:
-    return edges.select(*pair).where(F.col("source") != F.col("target")).distinct()
+    return edges.select(*pair).where("source != target").distinct()
 
 
 def _extend(paths: DataFrame, edges: DataFrame, within: Sequence[str]) -> DataFrame:

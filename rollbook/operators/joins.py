@@ -31,9 +31,9 @@ def lookup(
     so join such tables to each other first.
     """
     if not nulls_match:
-        table = table.dropna(subset=list(keys))
+        table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     theirs = {key: f"_looked_up_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 

@@ -4,6 +4,7 @@ The cap is tested for each incoming score against the sheet's stored total alone
 that arrive together therefore pass; ``activity_cap_gate_strict`` finds such uploads.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +14,7 @@ from rollbook.functions.logic import first_label
 from rollbook.functions.numbers import as_points
 from rollbook.functions.times import run_time, timestamp
 from rollbook.operators.changes import apply_defaults, delete_where
+from rollbook.operators.checks import refuse
 from rollbook.operators.guards import accept_whole_batches
 from rollbook.operators.joins import flag_parents, lookup, union_all
 from rollbook.plans.academic.scores import distinct_scores, sheet_points
@@ -24,29 +26,33 @@ from rollbook.sources.store import Change, Store
 
 ACTIVITIES = FULL["activities"]
 REFUSED = "refused_activities"
+OFFENCES = "activity_offences"
+PURGED = "purged_activities"
 TOTALS = "sheet_totals"
 UPLOAD = ["load_no", "batch_id"]
 
 
-def judge_uploads(
+def judge_activities(
     incoming: DataFrame, totals: DataFrame, enrolments: DataFrame | None = None
 ) -> DataFrame:
-    """Add each activity's ``stored_sum`` and ``reason``, and whether its upload is ``accepted``.
+    """Each activity's ``stored_sum`` and ``reason``. With ``enrolments``, constraints count too.
 
-    With ``enrolments``, the table's constraints are tested as well as the cap.
+    The texts are measured before the joins, so that only ids and numbers are shuffled.
     """
-    rows = lookup(incoming, totals, ["sheet_id"]).withColumn("stored_sum", as_points("stored_sum"))
-    reasons = {"cap": F.col("stored_sum") + F.col("score") > MAX_GRADE}
+    faults = {
+        "null": ACTIVITIES.breaks(NotNull),
+        "length": ACTIVITIES.breaks(MaxLength),
+        "dates": ACTIVITIES.breaks(Check),
+    }
+    rows = incoming.withColumn("reason", first_label({} if enrolments is None else faults))
     if enrolments is not None:
         rows = flag_parents(rows, enrolments, "enrolment_id", "known_enrolment")
-        reasons |= {
-            "null": ACTIVITIES.breaks(NotNull),
-            "length": ACTIVITIES.breaks(MaxLength),
-            "dates": ACTIVITIES.breaks(Check),
-            "enrolment": ~F.col("known_enrolment"),
-        }
-    rows = rows.select(*incoming.columns, "stored_sum", first_label(reasons).alias("reason"))
-    return accept_whole_batches(rows, UPLOAD)
+        rows = refuse(rows, "enrolment", ~F.col("known_enrolment"))
+    stored_sum = as_points("stored_sum")
+    reason = F.when(stored_sum + F.col("score") > MAX_GRADE, "cap").otherwise(F.col("reason"))
+    return lookup(rows, totals, ["sheet_id"]).select(
+        "activity_id", *UPLOAD, stored_sum.alias("stored_sum"), reason.alias("reason")
+    )
 
 
 def _sheet_totals(store: Store) -> DataFrame:
@@ -58,27 +64,51 @@ def _sheet_totals(store: Store) -> DataFrame:
     return materialize(totals) if store.holds("activities") else totals.limit(0)
 
 
-def admit_load(change: Change, load_no: int, rows: DataFrame, *, cap_only: bool) -> DataFrame:
-    """Store or refuse the uploads of one load, whose rows are distinct, and return the verdicts.
+def _add_scores(totals: DataFrame, activities: DataFrame) -> DataFrame:
+    scores = activities.select("sheet_id", F.col("score").alias("stored_sum")).dropna()
+    new_sum = as_points(F.sum("stored_sum")).alias("stored_sum")
+    return totals.unionByName(scores).groupBy("sheet_id").agg(new_sum)
 
-    Activities that are stored or refused already are passed over.
-    """
-    store = change.store
-    for name in filter(store.holds, ("activities", REFUSED)):
+
+def _unseen(store: Store, load_no: int, rows: DataFrame) -> DataFrame:
+    """The rows of a load that have not been stored, refused or purged before."""
+    for name in filter(store.holds, ("activities", REFUSED, PURGED)):
         seen = store.table(name).where(F.col("load_no") == load_no)
         rows = rows.join(seen, "activity_id", "anti")
+    return rows
+
+
+def admit_loads(change: Change, loads: Mapping[int, DataFrame], *, cap_only: bool) -> DataFrame:
+    """Store or refuse the uploads of some loads of distinct rows, and return the verdicts.
+
+    Each load is held against the totals that the loads before it leave. Only that narrow part runs
+    in sequence; the activities themselves are written beside it. A refused upload goes to
+    ``refused_activities`` with its ``reasons``, and its offending rows to ``activity_offences``.
+    """
+    store = change.store
+    enrolments = None if cap_only else store.table("enrolments")
     totals = _sheet_totals(store)
-    judged = judge_uploads(rows, totals, None if cap_only else store.table("enrolments"))
-    verdicts = change.sort_out(
-        judged, F.col("accepted"), "activities", REFUSED, ["stored_sum", "reason", "accepted"]
-    ).result()
+    verdicts = []
+    for load_no in sorted(loads):
+        rows = _unseen(store, load_no, loads[load_no])
+        judged = judge_activities(rows, totals, enrolments)
+        offences = change.append(OFFENCES, judged.where(F.col("reason").isNotNull())).result()
+        verdicts.append(accept_whole_batches(judged, offences, UPLOAD))
+
+        reasons = F.sort_array(F.collect_set("reason")).alias("reasons")
+        rows = lookup(rows, offences.groupBy(*UPLOAD).agg(reasons), UPLOAD)
+        accepted = F.col("reasons").isNull()
+        change.sort_out(rows, accepted, "activities", REFUSED, ["reasons"])
+        totals = change.replace(TOTALS, _add_scores(totals, rows.where(accepted))).result()
+        last_loads = change.draft.last_loads
+        last_loads["activities"] = max(load_no, last_loads.get("activities", load_no))
+    return union_all(verdicts)
+
 
-    added = verdicts.where("accepted").select("sheet_id", F.col("score").alias("stored_sum"))
-    new_total = as_points(F.sum("stored_sum")).alias("stored_sum")
-    change.replace(TOTALS, union_all([totals, added.dropna()]).groupBy("sheet_id").agg(new_total))
-    last_loads = change.draft.last_loads
-    last_loads["activities"] = max(load_no, last_loads.get("activities", load_no))
-    return verdicts
+def split_loads(rows: DataFrame) -> dict[int, DataFrame]:
+    """The distinct rows of each load, written apart so that a load can be read by itself."""
+    landed = materialize(rows.distinct(), partition_by=["load_no"])
+    return {number: landed.where(F.col("load_no") == number) for number in load_numbers(landed)}
 
 
 def record_activities(
@@ -104,27 +134,28 @@ def record_activities(
     if not store.holds("activities"):
         with store.change("record_activities") as change:
             change.keep_as("activities", "activities", where=f"load_no < {first}")
-    verdicts = []
-    for load_no in (number for number in loads if number >= first):
-        delivery = apply_defaults(read_load(spark, input_dir, "activities", load_no), ACTIVITIES, now)
-        with store.change("record_activities") as change:
-            verdicts.append(admit_load(change, load_no, delivery.distinct(), cap_only=False))
-    return union_all(verdicts).select("activity_id", "batch_id", "stored_sum", "reason", "accepted")
+
+    def delivery(load_no: int) -> DataFrame:
+        rows = read_load(spark, input_dir, "activities", load_no)
+        return materialize(apply_defaults(rows, ACTIVITIES, now).distinct())
+
+    deliveries = {load_no: delivery(load_no) for load_no in loads if load_no >= first}
+    with store.change("record_activities") as change:
+        return admit_loads(change, deliveries, cap_only=False).drop("load_no")
 
 
 def _upload_sums(activities: DataFrame) -> DataFrame:
     """Per upload and sheet: ``batch_sum``, ``top_score`` and the ``stored_sum`` of lower loads."""
-    uploads = (
-        distinct_scores(activities, "sheet_id", *UPLOAD)
-        .groupBy(*UPLOAD, "sheet_id")
-        .agg(as_points(F.sum("score")).alias("batch_sum"), F.max("score").alias("top_score"))
+    scores = distinct_scores(activities, "sheet_id", *UPLOAD)
+    uploads = scores.groupBy(*UPLOAD, "sheet_id").agg(
+        as_points(F.sum("score")).alias("batch_sum"), F.max("score").alias("top_score")
     )
     # Summed per load first, even the busiest sheet brings only a few rows to the window.
     earlier = Window.partitionBy("sheet_id").orderBy("load_no")
     before = F.sum("load_sum").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     stored = (
-        uploads.groupBy("sheet_id", "load_no")
-        .agg(F.sum("batch_sum").alias("load_sum"))
+        scores.groupBy("sheet_id", "load_no")
+        .agg(F.sum("score").alias("load_sum"))
         .select("sheet_id", "load_no", as_points(before).alias("stored_sum"))
     )
     return lookup(uploads, stored, ["sheet_id", "load_no"], "inner")
@@ -161,7 +192,8 @@ def purge_ended_activities(
 ) -> DataFrame:
     """Delete the activities that ended before the cutoff, and return those that remain.
 
-    An activity without an end stays, however old it is.
+    An activity without an end stays, however old it is. The deleted ids are noted in
+    ``purged_activities``, so that the feed cannot bring them back.
     """
     store = Store(spark, input_dir, store_dir)
     activities = store.table("activities")
@@ -169,7 +201,8 @@ def purge_ended_activities(
     with store.change("purge_ended_activities") as change:
         change.replace("activities", delete_where(activities, ended).distinct())
         change.forget(TOTALS)
-        change.report(rows_deleted=activities.where(ended).select("activity_id").distinct().count())
+        purged = activities.where(ended).select("activity_id", "load_no").distinct()
+        change.report(rows_deleted=change.append(PURGED, purged).result().count())
     return store.table("activities").select(
         "activity_id", "sheet_id", "score", "starts_at", "ends_at"
     )

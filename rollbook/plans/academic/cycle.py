@@ -9,7 +9,7 @@ from rollbook.functions.numbers import or_zero
 from rollbook.functions.terms import is_term, term_code, term_of
 from rollbook.functions.times import run_time, timestamp
 from rollbook.operators.joins import rows_not_in, union_all
-from rollbook.plans.academic.activities import admit_load
+from rollbook.plans.academic.activities import admit_loads, split_loads
 from rollbook.plans.academic.closing import close
 from rollbook.plans.academic.enrolment import enrol
 from rollbook.plans.inbox import rows_for, take_requests
@@ -61,10 +61,10 @@ def _enrol_for(store: Store, term: str, now: datetime) -> None:
         _log(change, term, figures)
 
 
-def _admit(store: Store, term: str, load_no: int) -> None:
-    load = store.input("activities").where(F.col("load_no") == load_no).distinct()
+def _admit(store: Store, term: str, numbers: list[int]) -> None:
+    loads = split_loads(store.input("activities").where(F.col("load_no").isin(numbers)))
     with store.change(_JOB) as change:
-        figures = admit_load(change, load_no, load, cap_only=False).agg(
+        figures = admit_loads(change, loads, cap_only=False).agg(
             F.count("*").alias("activities"), F.count_if("accepted").alias("activities_accepted")
         )
         _log(change, term, figures)
@@ -100,9 +100,8 @@ def run_academic_cycle(
     for term, loads in _calendar(store.input("activities"), now).items():
         if is_due("closed", loads[-1]):
             _enrol_for(store, term, now)
-            for load_no in loads:
-                if is_due("activities", load_no):
-                    _admit(store, term, load_no)
+            if waiting := [load_no for load_no in loads if is_due("activities", load_no)]:
+                _admit(store, term, waiting)
             _close(store, term, loads[-1], now)
     _enrol_for(store, UPCOMING, now)
     totals = [or_zero(F.sum(name)).alias(name) for name in _FIGURES]

@@ -36,9 +36,10 @@ def credit_gate(spark: SparkSession, input_dir: str, store_dir: str | None = Non
     ledger = store.table("credit_ledger")
     requests = requests_for(store.input("change_requests"), "enrol")
     requests = lookup(requests, credit_needs(store.table("courses")), ["course_id"], "inner")
-    flagged = lookup(requests, lowest_balances(ledger), ["student_id"], "inner").where(falls_short())
+    requests = lookup(requests, lowest_balances(ledger), ["student_id"], "inner")
+    # With both signs turned, the balances below the need are the values above the limit.
     counted = count_above(
-        flagged,
+        requests.where(falls_short()),
         -F.col("credits_needed").cast("bigint"),
         ledger,
         -F.col("total_credits"),

@@ -17,7 +17,7 @@ from rollbook.sources.store import Change, Store
 
 
 def judge_entries(requests: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Add the sheet's enrolment and ``old_grade``, and a 'sheet' or 'grade' ``reason`` to refuse."""
+    """Add the sheet's enrolment and ``old_grade``, and any ``reason``: 'sheet' or 'grade'."""
     stored = sheets.select("sheet_id", "enrolment_id", F.col("grade").alias("old_grade"))
     reason = first_label(
         {

@@ -28,6 +28,7 @@ QUARANTINE = "event_changes_quarantine"
 RESTORE_POINT = datetime(2024, 6, 1)
 
 _VERSION = ["change_id", "event_id", "payload", "valid_from", "valid_to"]
+_COLUMNS = {CURRENT: _VERSION, HISTORY: _VERSION, DELETES: ["change_id", "event_id", "valid_from"]}
 
 
 def _timeline(change: Change, changes: DataFrame) -> DataFrame:
@@ -51,8 +52,7 @@ def _append_versions(change: Change, timeline: DataFrame) -> None:
     cases = {DELETES: F.col("is_delete"), CURRENT: F.col("valid_to").isNull()}
     rows = timeline.withColumn("belongs_in", first_label(cases, otherwise=HISTORY))
     rows = rows.withColumn("valid_to", F.coalesce("valid_to", timestamp(OPEN_END)))
-    tables = {CURRENT: _VERSION, HISTORY: _VERSION, DELETES: ["change_id", "event_id", "valid_from"]}
-    change.route(rows, F.col("belongs_in"), tables)
+    change.route(rows, F.col("belongs_in"), _COLUMNS)
 
 
 def rebuild_versions(change: Change, changes: DataFrame) -> None:
@@ -66,9 +66,8 @@ def merge_changes(change: Change, changes: DataFrame) -> DataFrame:
     store = change.store
     versions = union_all([store.table(HISTORY), store.table(CURRENT).drop("valid_to")])
     deletes = store.table(DELETES).withColumn("valid_to", F.col("valid_from"))
-    stored = union_all(
-        [versions.withColumn("is_delete", F.lit(False)), deletes.withColumn("is_delete", F.lit(True))]
-    )
+    stored = union_all([versions, deletes.withColumn("is_delete", F.lit(True))])
+    stored = stored.fillna(False, "is_delete")
     differing = materialize(merge_versions(stored, _timeline(change, changes), "event_id"))
     # The history is rewritten only if a late change cuts one of its versions short.
     for table, effect in ((CURRENT, "closed"), (HISTORY, "shortened")):
@@ -172,7 +171,9 @@ def current_events_by_type(
         changes.drop("load_no")
         .distinct()
         .groupBy("event_id")
-        .agg(_last_payload().alias("payload"), F.count_if(F.col("op") != "delete").alias("versions"))
+        .agg(
+            _last_payload().alias("payload"), F.count_if(F.col("op") != "delete").alias("versions")
+        )
         .where(F.col("payload").isNotNull())
     )
     fields = [folded(json_value("payload", f"$.{key}")).alias(key) for key in EVENT_FIELDS]

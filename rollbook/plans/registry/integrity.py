@@ -1,4 +1,4 @@
-"""Reports of the rows that break the full schema. They change nothing."""
+"""Reports of the rows that break the schema or contradict each other. They change nothing."""
 
 from collections.abc import Callable
 from typing import Any
@@ -6,13 +6,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.logic import first_label
 from rollbook.functions.terms import term_code
 from rollbook.operators import checks
 from rollbook.operators.joins import lookup, union_all
 from rollbook.plans.academic.scores import distinct_scores
 from rollbook.schema.constraints import Check, InRange, MaxLength, NotNull, not_null
 from rollbook.schema.definition import Table
-from rollbook.schema.university import CHANGE_REQUESTS, ENROLMENT_KEY, FULL, INPUTS
+from rollbook.schema.university import CHANGE_REQUESTS, ENROLMENT_KEY, FULL, INPUTS, RECORDS
 from rollbook.sources.store import Store
 
 CHECKED = [FULL[name] for name in INPUTS]
@@ -129,3 +130,36 @@ def check_double_entries(
     repeated = checks.with_clashes(scores, same_work, "activity_id")
     again = repeated.where(F.col("activity_id") > F.col("first_id"))
     return again.select("activity_id", "first_id", "sheet_id", "score")
+
+
+def check_approval_dates(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Find the approvals whose pass date contradicts their state or their creation."""
+    approvals = Store(spark, input_dir, store_dir).table("approvals")
+    passed, passed_at = F.col("passed"), F.col("passed_at")
+    problem = first_label(
+        {
+            "undated_pass": passed & passed_at.isNull(),
+            "dated_but_pending": ~passed & passed_at.isNotNull(),
+            "passed_before_created": passed_at < F.col("created_at"),
+        }
+    )
+    found = approvals.select("approval_id", "student_id", "course_id", problem.alias("problem"))
+    return found.where(F.col("problem").isNotNull())
+
+
+def check_saved_rules(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Count the rows that break each constraint in force, as loads and upgrades have saved them.
+
+    The other checks go by the full schema. This one tells whether the store keeps its own word.
+    """
+    store = Store(spark, input_dir, store_dir)
+    names = dict.fromkeys([*RECORDS, *store.manifest.definitions])
+    return union_all(
+        checks.count_offenders(store.table(table.name), table, store.table)
+        for table in map(store.definition, names)
+        if table.constraints
+    )

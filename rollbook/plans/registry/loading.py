@@ -4,7 +4,6 @@ Rows that a table cannot take go to ``<table>_quarantine`` with their reason.
 """
 
 from concurrent.futures import Future
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +32,7 @@ def _load(change: Change, table: Table, rows: DataFrame, namespace: str) -> Futu
     written = change.sort_out(rows, F.col("reason").isNull(), table.name, quarantine, extra)
     change.publish(namespace, table.name)
     # Quarantined rows keep their ids, so that they can still be mended and loaded.
-    change.start(partial(start_counters, change, table.name, change.store.input(table.name)))
+    start_counters(change, table.name, tables=change.store.input)
     return written
 
 

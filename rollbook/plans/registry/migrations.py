@@ -12,6 +12,8 @@ from rollbook.sources.inputs import literal_rows
 from rollbook.sources.migration import Migration
 from rollbook.sources.store import Store
 
+_VERDICT = "rule string, rows_checked bigint, violations bigint, applied boolean"
+
 
 def _offenders(store: Store, rule: str) -> DataFrame:
     """The rows that break an upgrade rule, as JSON, so that all rules fit one table."""
@@ -56,13 +58,12 @@ def upgrade_records_schema(
                 definitions[name] = definitions[name].with_constraints(*constraints)
         for definition in definitions.values():
             change.define(definition)
-    verdicts = [
-        (rule, sizes.result().get(name, 0), violations.get(rule, 0), rule not in violations)
-        for rule, (name, _) in UPGRADE_RULES.items()
-    ]
-    return literal_rows(
-        spark, verdicts, "rule string, rows_checked bigint, violations bigint, applied boolean"
-    )
+        verdicts = [
+            (rule, sizes.result().get(name, 0), violations.get(rule, 0), rule not in violations)
+            for rule, (name, _) in UPGRADE_RULES.items()
+        ]
+        change.replace("upgrade_verdicts", literal_rows(spark, verdicts, _VERDICT).coalesce(1))
+    return store.table("upgrade_verdicts")
 
 
 def migrate_course_columns(

@@ -20,7 +20,8 @@ judged AS (
         WHEN 'active' THEN person.active IS NULL
         ELSE (length(rtrim(person.email, ' ')) > 120) IS TRUE OR EXISTS (
             SELECT 1 FROM emails e WHERE e.student_id <> w.student_id
-                AND lower(rtrim(e.email, ' ')) IS NOT DISTINCT FROM lower(rtrim(w.person.email, ' '))
+                AND lower(rtrim(e.email, ' '))
+                    IS NOT DISTINCT FROM lower(rtrim(w.person.email, ' '))
         )
     END AS bad
     FROM winners w

@@ -111,8 +111,7 @@ def replay_all_requests(
     store = Store(spark, input_dir, store_dir)
     verdict = ["request_id", "load_no", "batch_id", "action", "reason", "accepted"]
     with store.change("replay_all_requests") as change:
-        for name in _GROWING:
-            change.start(partial(start_counters, change, name))
+        start_counters(change, *_GROWING)
         pending = mark_handled(change, store.input("change_requests").distinct())
         requests = in_arrival_order(pending, store.table)
         change.wait()

@@ -1,13 +1,16 @@
 """What the scores so far would come to if the term closed now."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import as_points, or_zero
 from rollbook.functions.terms import term_code
+from rollbook.functions.times import timestamp
 from rollbook.operators.joins import lookup
 from rollbook.plans.academic.scores import sheet_points
-from rollbook.schema.university import MAX_GRADE, PASS_MARK, STUDENT_COURSE
+from rollbook.schema.university import MAX_GRADE, PASS_MARK, STUDENT_COURSE, YEAR_END
 from rollbook.sources.store import Store
 
 
@@ -71,3 +74,31 @@ def truncation_failures(
     return lookup(sheets, store.table("enrolments"), ["enrolment_id"]).select(
         "sheet_id", *STUDENT_COURSE, "exact_points", F.col("points").alias("cut_points")
     )
+
+
+def marking_backlog(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, *, due: datetime = YEAR_END
+) -> DataFrame:
+    """Show per course and term the work that has ended by a date and is still unmarked.
+
+    ``sheets_at_stake`` counts the sheets among them that would fail if the term closed first.
+    """
+    store = Store(spark, input_dir, store_dir)
+    activities = store.table("activities")
+    overdue = (
+        activities.where(F.col("score").isNull() & (F.col("ends_at") < timestamp(due)))
+        .groupBy("sheet_id")
+        .agg(F.count_distinct("activity_id").alias("unmarked"), F.min("ends_at").alias("since"))
+    )
+    sheets = overdue.join(sheet_points(activities), "sheet_id", "left")
+    sheets = sheets.join(store.table("grade_sheets"), "sheet_id")
+    return (
+        lookup(sheets, store.table("enrolments"), ["enrolment_id"], "inner")
+        .groupBy("course_id", term_code().alias("term"))
+        .agg(
+            F.sum("unmarked").alias("unmarked"),
+            F.count("*").alias("sheets"),
+            F.count_if(or_zero("points") < PASS_MARK).alias("sheets_at_stake"),
+            F.min("since").alias("waiting_since"),
+        )
+    )

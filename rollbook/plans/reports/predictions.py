@@ -32,11 +32,12 @@ def fit_probability(training: DataFrame, features: Sequence[str], label: str) ->
         F.col(label).cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=30).fit(vectors)
-    terms = [value * float(weight) for value, weight in zip(values, model.coefficients, strict=True)]
+    weights = model.coefficients.toArray().tolist()
+    terms = [value * weight for value, weight in zip(values, weights, strict=True)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def _sheet_examples(activities: DataFrame) -> DataFrame:
+def sheet_examples(activities: DataFrame) -> DataFrame:
     """The sheets that have more than their early scores: what those were, and the outcome."""
     scores = distinct_scores(activities, "sheet_id", "starts_at")
     outcomes = (
@@ -72,7 +73,7 @@ def predict_course_pass(
     )
     sheets = store.table("grade_sheets").select("sheet_id", "enrolment_id")
     sheets = lookup(sheets, enrolments, ["enrolment_id"], "inner").drop("enrolment_id")
-    examples = materialize(_sheet_examples(store.table("activities")).join(sheets, "sheet_id"))
+    examples = materialize(sheet_examples(store.table("activities")).join(sheets, "sheet_id"))
     features = ["early_points", "early_low", "early_high"]
     probability = fit_probability(examples.where(~F.col("held_out")), features, "passed")
     return examples.where("held_out").select(

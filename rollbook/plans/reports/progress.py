@@ -7,11 +7,11 @@ from rollbook.functions.logic import is_true
 from rollbook.functions.numbers import or_zero
 from rollbook.functions.terms import is_term, term_code
 from rollbook.operators.joins import flag_matches, ids_as, lookup
-from rollbook.operators.ordering import count_above
+from rollbook.operators.ordering import count_above, over_earlier
 from rollbook.plans.academic.credits import listed_courses
 from rollbook.plans.academic.gates import falls_short, lowest_balances
 from rollbook.plans.reports.reconciliation import best_grades, pair_approvals
-from rollbook.schema.university import STUDENT_COURSE
+from rollbook.schema.university import STUDENT_COURSE, STUDENT_DEGREE
 from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Store
 
@@ -46,6 +46,25 @@ def student_transcripts(
     )
 
 
+def credit_statements(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Itemise what each student has earned in each stored degree, with a running ``balance``.
+
+    One line per passed course, in order of passing; undated passes come first.
+    """
+    store = Store(spark, input_dir, store_dir)
+    passes = pair_approvals(store.table("approvals").where("passed"))
+    worth = listed_courses(store.table, "course_name", "credits").dropna(subset="credits")
+    worth = lookup(worth, store.table("degrees"), ["degree_id"], "inner")
+    lines = lookup(passes, worth, ["course_id"], "inner").select(
+        *STUDENT_DEGREE, "degree_name", "course_id", "course_name", "passed_at", "credits"
+    )
+    before = {"balance": (F.sum, F.col("credits"))}
+    lines = over_earlier(lines, STUDENT_DEGREE, ["passed_at", "course_id"], before)
+    return lines.withColumn("balance", or_zero("balance") + F.col("credits"))
+
+
 def degree_progress(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Show each active student's courses and credits in their own degree, and their standing in it.
 

@@ -1,4 +1,4 @@
--- Each course's walk along its prerequisites, step by step, until it ends or comes back to a course.
+-- Each course's walk along its prerequisites, step by step, until it ends or repeats a course.
 WITH RECURSIVE steps AS (
     SELECT course_id, course_id AS reached, required_course_id AS following, 0 AS depth,
         0::BIGINT AS total, [course_id] AS seen, false AS circles

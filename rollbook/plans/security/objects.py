@@ -68,6 +68,6 @@ def object_dependents(
 
 
 def object_impact(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
-    """For every table, find all objects that a change to it could break, and how far off they are."""
+    """For every table, find all objects that a change to it could break, and at what distance."""
     objects = materialize(catalogued_objects(Store(spark, input_dir, store_dir).input("audit_log")))
     return table_dependents(objects, through=objects)

@@ -6,7 +6,7 @@ from typing import Any, Self, get_args
 from pyspark.sql import Column
 
 from rollbook.functions.logic import any_of
-from rollbook.schema.constraints import Check, Constraint, Unique
+from rollbook.schema.constraints import Check, Constraint, ForeignKey, Unique
 
 # As a default, this stands for the time of the run.
 NOW = "now"
@@ -59,6 +59,11 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def key_columns(self) -> list[str]:
+        """The id and the foreign keys: enough to tell any two rows apart that are not copies."""
+        return list(dict.fromkeys([self.id, *(key.column for key in self.rules(ForeignKey))]))
+
     @property
     def file_schema(self) -> str:
         """The schema of the table's input files, which lack the computed columns."""

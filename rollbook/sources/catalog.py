@@ -33,9 +33,7 @@ def read_named(spark: SparkSession, namespace: str, name: str) -> DataFrame:
 
 def table_query(table: TableFiles, row_filter: str = ALL_ROWS) -> str:
     """SQL for the rows of a stored table that pass its row filter."""
-    columns = ", ".join(
-        f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in table.types.items()
-    )
+    columns = ", ".join(table.casts)
     return " UNION ALL ".join(
         f"SELECT {columns} FROM parquet.{quoted(folder)} WHERE ({rows}) AND ({row_filter})"
         for folder, rows in table.folders.items()

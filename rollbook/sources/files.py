@@ -1,5 +1,7 @@
 """Small file operations on any file system that the session can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -46,10 +48,24 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+def _new_folder(spark: SparkSession, parent: str):
+    system, folder = _locate(spark, f"{parent}/rollbook-{uuid4().hex}")
+    system.mkdirs(folder)
+    return system, folder
+
+
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Create a folder of a new name in ``parent``. It is removed when the application ends."""
-    path = f"{parent}/rollbook-{uuid4().hex}"
-    system, located = _locate(spark, path)
-    system.mkdirs(located)
-    system.deleteOnExit(located)
-    return path
+    system, folder = _new_folder(spark, parent)
+    system.deleteOnExit(folder)
+    return folder.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder of a new name in ``parent``. It is removed when the block ends."""
+    system, folder = _new_folder(spark, parent)
+    try:
+        yield folder.toString()
+    finally:
+        system.delete(folder, True)

@@ -5,21 +5,28 @@ a counter off; going by it later would issue the keys of deleted rows again.
 """
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.changes import apply_defaults, with_computed
+from rollbook.operators.checks import Tables
 from rollbook.operators.ordering import POSITION, Numbered
 from rollbook.schema.definition import Counter
 from rollbook.sources.store import Change
 
 
-def start_counters(change: Change, name: str, rows: DataFrame | None = None) -> None:
-    """Start a table's counters, unless they run already, after the keys in its rows.
+def start_counters(change: Change, *names: str, tables: Tables | None = None) -> None:
+    """Start the tables' counters after the keys in their rows, beside the change's other steps.
 
-    Call this before deleting from a table, so that the deleted keys stay used.
+    A counter that runs already is left alone. Call this when deleting from a table, so that the
+    deleted keys stay used. Inserts do it by themselves, but need not wait if it was done earlier.
     """
+    for name in names:
+        change.start(partial(_start_counters, change, name, tables or change.store.table))
+
+
+def _start_counters(change: Change, name: str, tables: Tables) -> None:
     fields = [
         field
         for field in change.store.definition(name).fields
@@ -27,13 +34,11 @@ def start_counters(change: Change, name: str, rows: DataFrame | None = None) ->
     ]
     if not fields:
         return
-    rows = change.store.table(name) if rows is None else rows
-    furthest = rows.agg(*[(F.max if f.counter.step > 0 else F.min)(f.name) for f in fields]).first()
-    for field, last in zip(fields, furthest, strict=True):
+    furthest = [(F.max if field.counter.step > 0 else F.min)(field.name) for field in fields]
+    for field, last in zip(fields, tables(name).agg(*furthest).first(), strict=True):
         counter = field.counter
-        change.draft.next_values[counter.name] = (
-            counter.start if last is None else last + counter.step
-        )
+        first = counter.start if last is None else last + counter.step
+        change.draft.next_values.setdefault(counter.name, first)
 
 
 def draw(change: Change, numbered: Numbered, column: str, counter: Counter) -> Numbered:
@@ -47,7 +52,7 @@ def draw(change: Change, numbered: Numbered, column: str, counter: Counter) -> N
 def new_rows(change: Change, name: str, numbered: Numbered, now: datetime | None) -> Numbered:
     """Make rows ready for a table: draw their keys, then fill in defaults and computed columns."""
     definition = change.store.definition(name)
-    start_counters(change, name)
+    _start_counters(change, name, change.store.table)
     for field in definition.fields:
         if field.counter:
             numbered = draw(change, numbered, field.name, field.counter)

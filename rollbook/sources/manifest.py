@@ -23,6 +23,11 @@ class TableFiles:
     def schema(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.types.items())
 
+    @property
+    def casts(self) -> list[str]:
+        """SQL that selects the table's columns in their types."""
+        return [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.types.items()]
+
 
 @dataclass
 class Manifest:

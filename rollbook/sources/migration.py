@@ -32,7 +32,9 @@ class Migration:
         self.definition = self.definition.with_column_renamed(old, new)
         self.rows = self.rows.withColumnRenamed(old, new)
 
-    def add_column(self, field: Field, order: Sequence[str] = (), *, backfill: bool = False) -> None:
+    def add_column(
+        self, field: Field, order: Sequence[str] = (), *, backfill: bool = False
+    ) -> None:
         """Add a column.
 
         One with a counter is numbered in ``order``, by default that of the ids, and a computed one

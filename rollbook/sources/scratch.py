@@ -1,14 +1,19 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources import files
 
+# A local property, so that the threads which a job starts inherit it.
+_SCOPE = "rollbook.scratch.scope"
+
+_application_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without it."""
@@ -20,20 +25,44 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@cache
-def _session_folder(spark: SparkSession, parent: str) -> str:
-    return files.create_temporary_folder(spark, files.qualified(spark, parent))
+def _scratch_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    application = context.applicationId
+    if application not in _application_folders:
+        parent = files.qualified(spark, shared_folder(spark))
+        _application_folders[application] = files.folder_until_exit(spark, parent)
+    return context.getLocalProperty(_SCOPE) or _application_folders[application]
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path whose content lasts as long as the application."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    """An unused path whose content lasts as long as the application, or the ``scratch_scope``."""
+    return f"{_scratch_folder(spark)}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends, as a long-running stream must."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with files.temporary_folder(spark, _scratch_folder(spark)) as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows to an unused path. Nothing reads it before this returns, so it gets no marker."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
 def write_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to an unused path and read them back from it."""
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    write_parquet(rows, path, partition_by)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.select(*rows.columns) if partition_by else written
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -27,7 +27,7 @@ from rollbook.schema.university import BASE, INPUTS, RECORDS
 from rollbook.sources import catalog, files
 from rollbook.sources.inputs import input_path, literal_rows, read_input
 from rollbook.sources.manifest import ALL_ROWS, Manifest, TableFiles, read_manifest, write_manifest
-from rollbook.sources.scratch import scratch_path, write_rows
+from rollbook.sources.scratch import scratch_path, write_parquet, write_rows
 
 log = logging.getLogger(__name__)
 
@@ -152,8 +152,7 @@ class Change:
     def append(self, name: str, rows: DataFrame, extra: Sequence[str] = ()) -> Future[DataFrame]:
         """Add rows to a table, creating it if need be. Columns that it lacks are left out."""
         folder = self._new_folder(name)
-        types = self._add_folder(name, folder, rows.drop(*extra)).types
-        typed = rows.select(*[F.col(column).cast(kind) for column, kind in types.items()], *extra)
+        typed = rows.selectExpr(*self._add_folder(name, folder, rows.drop(*extra)).casts, *extra)
         return self.start(lambda: write_rows(typed, folder))
 
     def route(
@@ -169,10 +168,10 @@ class Change:
             self._add_folder(name, parts[name], rows.select(*columns))
 
         def write() -> DataFrame:
-            rows.withColumn("routed_to", destination).write.parquet(folder, partitionBy="routed_to")
+            write_parquet(rows.withColumn("routed_to", destination), folder, ["routed_to"])
             for part in parts.values():
                 if not files.exists(self.store.spark, part):
-                    rows.limit(0).write.parquet(part)
+                    write_parquet(rows.limit(0), part)
             return self.store.spark.read.schema(rows.schema).parquet(*parts.values())
 
         return self.start(write)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import as_points
 from rollbook.operators.joins import union_all
-from rollbook.plans.academic.activities import REFUSED, UPLOAD, admit_load
+from rollbook.plans.academic.activities import OFFENCES, REFUSED, UPLOAD, admit_loads, split_loads
 from rollbook.sources.inputs import stream_input
 from rollbook.sources.store import Store
-from rollbook.streaming.feeds import each_load, follow
+from rollbook.streaming.feeds import follow
 
-_JUDGED = "load_no int, batch_id bigint, score decimal(4,2), reason string"
+_SCORES = "load_no int, batch_id bigint, score decimal(4,2), reason string"
 
 
 def stream_activity_gate(
@@ -24,16 +24,20 @@ def stream_activity_gate(
     store = Store(spark, input_dir, store_dir)
 
     def apply(batch: DataFrame) -> None:
-        for load_no, load in each_load(batch):
+        if loads := split_loads(batch):
             with store.change("stream_activity_gate") as change:
-                admit_load(change, load_no, load, cap_only=True)
+                admit_loads(change, loads, cap_only=True)
 
     activities = stream_input(spark, input_dir, "activities")
     follow(store, "stream_activity_gate", activities, apply, every)
-    judged = union_all(store.table_or_empty(name, _JUDGED) for name in ("activities", REFUSED))
-    return judged.groupBy(*UPLOAD).agg(
-        F.count("*").alias("activities"),
+    rows = union_all(
+        store.table_or_empty(name, _SCORES).withColumn("kept_in", F.lit(name))
+        for name in ("activities", REFUSED, OFFENCES)
+    )
+    kept_in = F.col("kept_in")
+    return rows.groupBy(*UPLOAD).agg(
+        F.count_if(kept_in != OFFENCES).alias("activities"),
         F.count_if(F.col("reason") == "cap").alias("rows_over"),
         as_points(F.sum("score")).alias("points"),
-        (F.count("reason") == 0).alias("accepted"),
+        F.bool_and(kept_in == "activities").alias("accepted"),
     )

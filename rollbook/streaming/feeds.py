@@ -4,15 +4,16 @@ A stream's state is kept in the store's tables and committed together with its o
 passes over rows that it has applied before, so it is harmless when Spark replays a micro-batch
 after a stop, or the feed repeats a row any time later. No rule depends on event time, so there are
 no watermarks, and no row is too late.
+
+The streams whose rules go load by load take all waiting files in one micro-batch, so they see each
+load whole as long as its files are delivered together.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rollbook.sources.inputs import load_numbers
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import scratch_scope
 from rollbook.sources.store import Store
 
 
@@ -23,21 +24,11 @@ def follow(
 
     def on_batch(batch: DataFrame, _: int) -> None:
         store.refresh()
-        apply(batch)
+        with scratch_scope(store.spark):
+            apply(batch)
 
     checkpoint = f"{store.dir}/checkpoints/{job}/{store.manifest.epoch}"
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer.trigger(**trigger).start().awaitTermination()
     store.refresh()
-
-
-def each_load(batch: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """The distinct rows of each load in a micro-batch, in arrival order.
-
-    The rules that go by load take all waiting files in one micro-batch, so they see a load whole
-    as long as its files are delivered together.
-    """
-    landed = materialize(batch.distinct(), partition_by=["load_no"])
-    for load_no in load_numbers(landed):
-        yield load_no, landed.where(F.col("load_no") == load_no)

@@ -18,7 +18,7 @@ from rollbook.schema.university import ENROLMENT_KEY
 from rollbook.sources.inputs import stream_input
 from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Change, Store
-from rollbook.streaming.feeds import each_load, follow
+from rollbook.streaming.feeds import follow
 
 LIVE_COUNTS = "live_course_counts"
 LIVE_KEYS = "live_enrolment_keys"
@@ -40,9 +40,8 @@ def stream_enroll(
     store = Store(spark, input_dir, store_dir)
 
     def apply(batch: DataFrame) -> None:
-        for _, load in each_load(batch):
-            with store.change("stream_enroll") as change:
-                enrol(change, take_requests(change, "enrol", inbox=load), run_time(now))
+        with store.change("stream_enroll") as change:
+            enrol(change, take_requests(change, "enrol", inbox=batch), run_time(now), by_load=True)
 
     requests = rows_for(stream_input(spark, input_dir, "change_requests"), "enrol")
     follow(store, "stream_enroll", requests, apply, every)

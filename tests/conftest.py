@@ -1,11 +1,15 @@
 import os
+from contextlib import ExitStack
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from rollbook.session import build_session
+from rollbook.sources.manifest import write_manifest
 from tests.support.messy import messy_tables
-from tests.support.tables import Campus, write_tables
+from tests.support.sessions import SPREAD_OUT, configured
+from tests.support.tables import Campus, student, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,27 +29,18 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def apply(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
 def spread_out(configure):
-    """Make small tables behave like large ones: several partitions, and no broadcasts."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(SPREAD_OUT)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return Campus(spark, tmp_path_factory.mktemp("empty")).input_dir
 
 
 @pytest.fixture(scope="session")
@@ -74,3 +69,41 @@ def messy_dir(messy, tmp_path_factory):
 def campus(spark, tmp_path):
     """An empty input folder and a new store."""
     return Campus(spark, tmp_path)
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Run a job that stops just before its nth commit, when all of that commit's files exist."""
+
+    def run(campus, job, nth=1, **options):
+        commits = count(1)
+
+        def write_or_stop(*arguments):
+            if next(commits) == nth:
+                raise InterruptedError("stopped on purpose")
+            write_manifest(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr("rollbook.sources.store.write_manifest", write_or_stop)
+            campus.run(job, **options)
+
+    return run
+
+
+@pytest.fixture
+def school(campus):
+    """Two students who both take course 1. It is worth 6 credits in each of two degrees.
+
+    Course 2 is worth 8 credits in degree 1 and asks for a balance of 10. Student 1 holds 5.
+    """
+    campus.deliver(
+        degrees=[(1, "Law"), (2, "Art")],
+        courses=[(1, "Logic", 6, 1000, 1, None, 0), (2, "Ethics", 8, 1001, 1, 1, 10)],
+        course_degrees=[(1, 1), (1, 2), (2, 1)],
+        students=[student(1), student(2)],
+        enrolments=[(1, 1, 1, "24S1"), (2, 2, 1, "24S1")],
+        grade_sheets=[(1, 1, 0), (2, 2, 70)],
+        approvals=[(1, 1, 1, False), (2, 1, 2, False)],
+        credit_ledger=[(4, 1, 1, 5)],
+    )
+    return campus

@@ -132,7 +132,8 @@ def student(student_id, **changes):
 
 def request(request_id, action, **columns):
     """A request that is a batch of its own, unless ``batch_id`` says otherwise."""
-    return {"request_id": request_id, "load_no": 1, "batch_id": request_id, "action": action} | columns
+    heading = {"request_id": request_id, "load_no": 1, "batch_id": request_id, "action": action}
+    return heading | columns
 
 
 def enrol(request_id, student_id, course_id, term="24S2", **columns):

@@ -1,33 +1,40 @@
 """Every job that has plain SQL must return what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rollbook.jobs import all_jobs
 from rollbook.plain_sql import plain_sql
+from tests.support.sessions import SPREAD_OUT, configured, physical_plan
 from tests.support.tables import bag, run_sql
 
-each_job = pytest.mark.parametrize("job", [job for job in all_jobs().values() if plain_sql(job)])
-
+SETTINGS = {"sample_dir": {}, "messy_dir": SPREAD_OUT, "empty_dir": {}}
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
-def assert_matches_sql(spark, job, folder):
-    columns, expected = run_sql(folder, plain_sql(job))
-    result = job(spark, folder)
-    assert result.columns == columns
-    assert bag(result.collect()) == bag(expected)
-    return expected
 
+@pytest.fixture(scope="module", params=SETTINGS)
+def runs(request, spark):
+    """An input folder, and the selected jobs running on it. Several run at once, to save time."""
+    folder = request.getfixturevalue(request.param)
+    tests = [item for item in request.session.items if item.module is request.module]
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
 
-@each_job
-def test_on_sample_tables(spark, job, sample_dir):
-    assert assert_matches_sql(spark, job, sample_dir)
+    def run(job):
+        result = job(spark, folder)
+        return result, result.collect()
 
+    with configured(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        yield folder, {job: pool.submit(run, job) for job in jobs}
 
-@each_job
-@pytest.mark.usefixtures("spread_out")
-def test_on_messy_tables_spread_over_partitions(spark, job, messy_dir):
-    assert assert_matches_sql(spark, job, messy_dir)
 
+@pytest.mark.parametrize("job", [job for job in all_jobs().values() if plain_sql(job)])
+def test_job_matches_its_sql(runs, job, empty_dir):
+    folder, running = runs
+    columns, expected = run_sql(folder, plain_sql(job))
+    result, rows = running[job].result()
 
-@each_job
-def test_on_empty_tables(spark, job, campus):
-    assert_matches_sql(spark, job, campus.input_dir)
+    assert result.columns == columns
+    assert bag(rows) == bag(expected)
+    assert expected or folder == empty_dir
+    assert not [node for node in UNSCALABLE if node in physical_plan(result)]

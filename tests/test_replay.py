@@ -3,13 +3,14 @@
 import pytest
 
 from rollbook.plans.replay.applying import replay_all_requests
+from rollbook.schema.university import COURSES
 from tests.support import serial
 from tests.support.messy import messy_tables
 from tests.support.tables import NOW, bag, enrol, request, student, values
 
 COMPARED = {
     "degrees": ["degree_id", "degree_name"],
-    "courses": ["course_id", "course_name", "credits", "course_code", "degree_id", "credits_needed"],
+    "courses": COURSES.columns,
     "students": ["student_id", "first_name", "last_name", "email", "age", "active", "degree_id"],
     "enrolments": ["enrolment_id", "student_id", "course_id", "term"],
     "grade_sheets": ["sheet_id", "enrolment_id", "grade"],
