@@ -72,10 +72,12 @@ def _add_scores(totals: DataFrame, activities: DataFrame) -> DataFrame:
 
 def _unseen(store: Store, load_no: int, rows: DataFrame) -> DataFrame:
     """The rows of a load that have not been stored, refused or purged before."""
-    for name in filter(store.holds, ("activities", REFUSED, PURGED)):
-        seen = store.table(name).where(F.col("load_no") == load_no)
-        rows = rows.join(seen, "activity_id", "anti")
-    return rows
+    earlier = [name for name in ("activities", REFUSED, PURGED) if store.holds(name)]
+    if not earlier or load_no > store.manifest.last_loads.get("activities", load_no):
+        return rows
+    seen = union_all(store.table(name).select("activity_id", "load_no") for name in earlier)
+    seen = seen.where(F.col("load_no") == load_no).select("activity_id").distinct()
+    return materialize(rows.join(seen, "activity_id", "anti"))
 
 
 def admit_loads(change: Change, loads: Mapping[int, DataFrame], *, cap_only: bool) -> DataFrame:
@@ -134,6 +136,7 @@ def record_activities(
     if not store.holds("activities"):
         with store.change("record_activities") as change:
             change.keep_as("activities", "activities", where=f"load_no < {first}")
+            change.draft.last_loads["activities"] = first - 1
 
     def delivery(load_no: int) -> DataFrame:
         rows = read_load(spark, input_dir, "activities", load_no)

@@ -101,6 +101,7 @@ def load_academic_tables(
     store = Store(spark, input_dir, store_dir)
     with store.change("load_academic_tables") as change:
         change.forget(TOTALS)
+        change.draft.last_loads.pop("activities", None)
         screened = {
             name: _load(change, FULL[name], _screen_with_copies(store, FULL[name]), namespace)
             for name in CHAIN_TABLES

@@ -11,7 +11,7 @@ from rollbook.operators.joins import lookup
 from rollbook.sources import catalog
 from rollbook.sources.store import Store
 
-LEGACY_ENROLMENTS = "matriculas"
+LEGACY_ENROLMENTS = "registrations"
 
 _IS_VISIBLE_SQL = "{0} = true"
 

@@ -14,7 +14,7 @@ from rollbook.plans.academic.credits import AWARDS, add_credits, approve, ledger
 from rollbook.plans.academic.enrolment import VERDICTS, enrol
 from rollbook.plans.academic.grading import judge_entries, passing_entries
 from rollbook.plans.inbox import ARRIVAL, rows_for, take_requests
-from rollbook.schema.university import ENROLMENT_KEY
+from rollbook.schema.university import ENROLMENT_KEY, STUDENT_COURSE
 from rollbook.sources.inputs import stream_input
 from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Change, Store
@@ -130,7 +130,8 @@ def stream_grade_credits(
         entries = judge_entries(batch, store.table("grade_sheets"))
         passing = passing_entries(entries, store.table("enrolments"))
         with store.change(job) as change:
-            add_credits(change, approve(change, passing, run_time(now)).where("flipped"))
+            flipped = approve(change, passing, run_time(now)).where("flipped")
+            add_credits(change, flipped.select(*STUDENT_COURSE).distinct())
 
     inbox = stream_input(spark, input_dir, "change_requests", max_files)
     follow(store, job, rows_for(inbox, "set_grade"), apply, every)

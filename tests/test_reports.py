@@ -16,7 +16,7 @@ def test_views_and_joins_inherit_the_row_filter(spark, school):
     school.run(views.row_filter_policy, namespace="filtered")
     spark.sql(
         "CREATE VIEW filtered.takers AS"
-        " SELECT student_id FROM filtered.students JOIN filtered.matriculas USING (student_id)"
+        " SELECT student_id FROM filtered.students JOIN filtered.registrations USING (student_id)"
     )
     assert values(spark.table("filtered.takers")) == [(1,), (2,)]
     assert school.store.table("students").count() == 3
