@@ -22,7 +22,7 @@ from rollbook.schema.constraints import Check, MaxLength, NotNull
 from rollbook.schema.university import FULL, MAX_GRADE
 from rollbook.sources.inputs import load_numbers, read_load
 from rollbook.sources.scratch import materialize
-from rollbook.sources.store import Change, Store
+from rollbook.store import Change, Store
 
 ACTIVITIES = FULL["activities"]
 REFUSED = "refused_activities"

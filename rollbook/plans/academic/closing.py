@@ -19,7 +19,7 @@ from rollbook.plans.academic.scores import sheet_points
 from rollbook.plans.inbox import requests_for
 from rollbook.schema.university import MAX_GRADE, PASS_MARK, YEAR_END
 from rollbook.sources.scratch import materialize
-from rollbook.sources.store import Change, Store
+from rollbook.store import Change, Store
 
 NEGATIVE_SHEETS = "negative_sheets"
 LEDGER_BEFORE_CLOSE = "ledger_before_close"

@@ -14,7 +14,7 @@ from rollbook.plans.academic.closing import close
 from rollbook.plans.academic.enrolment import enrol
 from rollbook.plans.inbox import rows_for, take_requests
 from rollbook.sources.inputs import literal_rows
-from rollbook.sources.store import Change, Store
+from rollbook.store import Change, Store
 
 LOG = "cycle_log"
 UPCOMING = "upcoming"

@@ -12,7 +12,7 @@ from rollbook.functions.numbers import or_zero
 from rollbook.operators.joins import lookup
 from rollbook.operators.ordering import count_above
 from rollbook.plans.inbox import requests_for
-from rollbook.sources.store import Store
+from rollbook.store import Store
 
 
 def lowest_balances(ledger: DataFrame, name: str = "lowest_balance") -> DataFrame:

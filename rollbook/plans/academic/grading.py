@@ -13,7 +13,7 @@ from rollbook.operators.joins import lookup
 from rollbook.plans.academic.credits import add_credits, approve, listed_courses
 from rollbook.plans.inbox import ARRIVAL, take_requests
 from rollbook.schema.university import MAX_GRADE, PASS_MARK, STUDENT_COURSE
-from rollbook.sources.store import Change, Store
+from rollbook.store import Change, Store
 
 
 def judge_entries(requests: DataFrame, sheets: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from rollbook.operators.joins import union_all
 from rollbook.operators.versions import merge_versions, state_as_of, version_rows
 from rollbook.plans.events.payloads import EVENT_FIELDS, is_valid_change
 from rollbook.sources.scratch import materialize
-from rollbook.sources.store import Change, Store
+from rollbook.store import Change, Store
 
 CURRENT = "events"
 HISTORY = "event_history"

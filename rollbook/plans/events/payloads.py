@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.logic import is_true
 from rollbook.functions.payloads import is_json, json_kind, json_value
-from rollbook.sources.store import Store
+from rollbook.store import Store
 
 # The payload keys that hold an event's type and its origin.
 EVENT_FIELDS = ("tipo", "origen")

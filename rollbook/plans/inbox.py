@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.sources.store import Change
+from rollbook.store import Change
 
 HANDLED = "handled_requests"
 ARRIVAL = ["load_no", "request_id"]

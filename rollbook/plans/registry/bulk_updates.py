@@ -13,7 +13,7 @@ from rollbook.operators.changes import update_where
 from rollbook.operators.guards import Update
 from rollbook.schema.constraints import Check, RowConstraint, columns_of
 from rollbook.schema.university import COURSES, STUDENTS
-from rollbook.sources.store import Store
+from rollbook.store import Store
 
 
 def guarded_update(

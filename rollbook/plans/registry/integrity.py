@@ -14,7 +14,7 @@ from rollbook.plans.academic.scores import distinct_scores
 from rollbook.schema.constraints import Check, InRange, MaxLength, NotNull, not_null
 from rollbook.schema.definition import Table
 from rollbook.schema.university import CHANGE_REQUESTS, ENROLMENT_KEY, FULL, INPUTS, RECORDS
-from rollbook.sources.store import Store
+from rollbook.store import Store
 
 CHECKED = [FULL[name] for name in INPUTS]
 

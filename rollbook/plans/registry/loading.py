@@ -16,8 +16,8 @@ from rollbook.plans.academic.activities import TOTALS
 from rollbook.schema.constraints import Unique
 from rollbook.schema.definition import Table
 from rollbook.schema.university import COURSES, DEGREES, ENROLMENTS, FULL, STUDENTS
-from rollbook.sources.keys import start_counters
-from rollbook.sources.store import Change, Store
+from rollbook.store import Change, Store
+from rollbook.store.keys import start_counters
 
 BASE_TABLES = (DEGREES, COURSES, STUDENTS, ENROLMENTS)
 CHAIN_TABLES = ("activities", "approvals", "grade_sheets", "credit_ledger", "course_degrees")

@@ -9,8 +9,8 @@ from rollbook.schema.constraints import Check, NotNull
 from rollbook.schema.definition import Counter, Field
 from rollbook.schema.university import FEEDS, UPGRADE_RULES
 from rollbook.sources.inputs import literal_rows
-from rollbook.sources.migration import Migration
-from rollbook.sources.store import Store
+from rollbook.store import Store
+from rollbook.store.migration import Migration
 
 _VERDICT = "rule string, rows_checked bigint, violations bigint, applied boolean"
 

@@ -12,8 +12,8 @@ from rollbook.operators.normalisation import extract_dimension, split_multivalue
 from rollbook.schema.constraints import Unique
 from rollbook.schema.definition import Field
 from rollbook.schema.university import STUDENT_HANDLES, STUDENT_LANGUAGES
-from rollbook.sources.migration import Migration
-from rollbook.sources.store import Store
+from rollbook.store import Store
+from rollbook.store.migration import Migration
 
 CONTACT = ["email", "phone"]
 

@@ -8,9 +8,9 @@ from rollbook.operators.ordering import POSITION, number_rows
 from rollbook.plans.inbox import ARRIVAL
 from rollbook.schema.constraints import NotNull, Unique
 from rollbook.schema.definition import Counter, Field
-from rollbook.sources.keys import draw
-from rollbook.sources.migration import Migration
-from rollbook.sources.store import Change, Store
+from rollbook.store import Change, Store
+from rollbook.store.keys import draw
+from rollbook.store.migration import Migration
 
 
 def _append_numbered(

@@ -42,4 +42,4 @@ WITH tested (table_name, row_id, tests) AS (
 )
 SELECT table_name, test[1] AS kind, test[2] AS column_names, count(row_id) AS rows_checked,
     count(row_id) FILTER (test[3]) AS violations
-FROM (SELECT table_name, unnest(tests) AS test FROM tested) GROUP BY ALL
+FROM (SELECT table_name, row_id, unnest(tests) AS test FROM tested) GROUP BY ALL

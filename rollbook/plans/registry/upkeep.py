@@ -9,8 +9,7 @@ from rollbook.operators.joins import ids_as, lookup
 from rollbook.plans.academic.credits import add_to_ledger
 from rollbook.plans.reports.reconciliation import ledger_errors
 from rollbook.schema.university import STUDENT_DEGREE
-from rollbook.sources import catalog
-from rollbook.sources.store import Store
+from rollbook.store import Store, catalog
 
 
 def scan_table(

@@ -22,8 +22,8 @@ from rollbook.plans.replay import facts
 from rollbook.plans.replay.settling import settle
 from rollbook.plans.replay.statements import does, in_arrival_order
 from rollbook.schema.university import ENROLMENT_KEY, FULL, STUDENT_COURSE
-from rollbook.sources.keys import new_rows, start_counters
-from rollbook.sources.store import Change, Store
+from rollbook.store import Change, Store
+from rollbook.store.keys import new_rows, start_counters
 
 _GROWING = ("degrees", "courses", "students", "enrolments", "grade_sheets", "approvals")
 

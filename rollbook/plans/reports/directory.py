@@ -9,7 +9,7 @@ from rollbook.functions.text import folded, full_name
 from rollbook.operators.joins import lookup
 from rollbook.operators.ordering import rank_in_group
 from rollbook.plans.inbox import requests_for
-from rollbook.sources.store import Store
+from rollbook.store import Store
 
 ROSTERS = "course_rosters"
 CLASS = ["course_id", "term"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.terms import is_term, term_code
 from rollbook.operators.joins import lookup
 from rollbook.plans.academic.scores import distinct_scores
-from rollbook.sources.store import Store
+from rollbook.store import Store
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14

@@ -11,7 +11,7 @@ from rollbook.functions.times import timestamp
 from rollbook.operators.joins import lookup
 from rollbook.plans.academic.scores import sheet_points
 from rollbook.schema.university import MAX_GRADE, PASS_MARK, STUDENT_COURSE, YEAR_END
-from rollbook.sources.store import Store
+from rollbook.store import Store
 
 
 def sheet_points_left(

@@ -13,7 +13,7 @@ from rollbook.operators.joins import lookup
 from rollbook.plans.academic.scores import distinct_scores
 from rollbook.schema.university import MAX_GRADE, PASS_MARK
 from rollbook.sources.scratch import materialize
-from rollbook.sources.store import Store
+from rollbook.store import Store
 
 EARLY_SCORES = 3
 

@@ -9,7 +9,7 @@ from rollbook.operators.joins import flag_parents, lookup
 from rollbook.plans.inbox import requests_for
 from rollbook.plans.reports.reconciliation import pair_approvals
 from rollbook.schema.university import STUDENT_COURSE
-from rollbook.sources.store import Store
+from rollbook.store import Store
 
 
 def _links(courses: DataFrame) -> DataFrame:

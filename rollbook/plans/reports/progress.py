@@ -13,7 +13,7 @@ from rollbook.plans.academic.gates import falls_short, lowest_balances
 from rollbook.plans.reports.reconciliation import best_grades, pair_approvals
 from rollbook.schema.university import STUDENT_COURSE, STUDENT_DEGREE
 from rollbook.sources.scratch import materialize
-from rollbook.sources.store import Store
+from rollbook.store import Store
 
 LISTING = ["course_id", "degree_id"]
 

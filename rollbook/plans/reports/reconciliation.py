@@ -8,7 +8,7 @@ from rollbook.functions.numbers import or_zero
 from rollbook.operators.checks import Tables
 from rollbook.plans.academic.credits import balances, earned_credits
 from rollbook.schema.university import MAX_GRADE, PASS_MARK, STUDENT_COURSE, STUDENT_DEGREE
-from rollbook.sources.store import Store
+from rollbook.store import Store
 
 
 def best_grades(sheets: DataFrame) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup
-from rollbook.sources import catalog
-from rollbook.sources.store import Store
+from rollbook.store import Store, catalog
 
 LEGACY_ENROLMENTS = "registrations"
 

@@ -4,6 +4,7 @@ Auditors read it with their own tools, so it is a plain append-only folder in th
 subfolder per day and one for the records whose time cannot be read.
 """
 
+import secrets
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from rollbook.functions.times import parse_timestamp
 from rollbook.plans.security.log import records
 from rollbook.sources import files
 from rollbook.sources.scratch import materialize
-from rollbook.sources.store import Store
+from rollbook.store import Store
 
 # The action groups that are audited.
 PERMISSION_CHANGES = "DATABASE_OBJECT_PERMISSION_CHANGE_GROUP"
@@ -64,8 +65,10 @@ def append_to_trail(store: Store, kept: DataFrame) -> Column:
         days = on_days([row.event_day for row in kept.select("event_day").distinct().collect()])
         kept = kept.join(read_trail(store).where(days), "record_id", "anti")
     # Rebalancing gives a quiet day a single file and spreads a busy one over several tasks.
-    by_day = kept.hint("rebalance", "event_day")
-    by_day.write.mode("append").partitionBy("event_day").parquet(trail_folder(store))
+    writer = kept.hint("rebalance", "event_day").write.mode("append").partitionBy("event_day")
+    # Under the default id, this append would also commit the files that a killed one left behind.
+    writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+    writer.parquet(trail_folder(store))
     return days
 
 

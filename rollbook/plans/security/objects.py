@@ -10,7 +10,7 @@ from rollbook.operators.joins import rows_in
 from rollbook.operators.ordering import latest, rank_in_group
 from rollbook.plans.security.log import DATABASE, OBJECT, records
 from rollbook.sources.scratch import materialize
-from rollbook.sources.store import Store
+from rollbook.store import Store
 
 # Object types as the log writes them.
 TABLE = "U"

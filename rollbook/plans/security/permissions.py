@@ -21,7 +21,7 @@ from rollbook.plans.security.objects import (
     table_dependents,
 )
 from rollbook.sources.scratch import materialize
-from rollbook.sources.store import Store
+from rollbook.store import Store
 
 PERMISSION = [DATABASE, "grantee", "schema_name", "object_name"]
 

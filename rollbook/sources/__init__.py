@@ -1 +1 @@
-"""Where rows come from and go to: input files, scratch tables, the store and the catalog."""
+"""Reading and writing files: the input tables and feeds, and scratch tables."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.sources.manifest import ALL_ROWS, TableFiles
+from rollbook.store.manifest import ALL_ROWS, TableFiles
 
 
 def quoted(*names: str) -> str:

@@ -13,7 +13,7 @@ from rollbook.operators.changes import apply_defaults, with_computed
 from rollbook.operators.checks import Tables
 from rollbook.operators.ordering import POSITION, Numbered
 from rollbook.schema.definition import Counter
-from rollbook.sources.store import Change
+from rollbook.store import Change
 
 
 def start_counters(change: Change, *names: str, tables: Tables | None = None) -> None:

@@ -11,8 +11,8 @@ from rollbook.operators.checks import flag_offenders
 from rollbook.operators.ordering import POSITION, number_rows
 from rollbook.schema.constraints import Constraint
 from rollbook.schema.definition import Field
-from rollbook.sources.keys import draw
-from rollbook.sources.store import Change
+from rollbook.store import Change
+from rollbook.store.keys import draw
 
 
 class Migration:

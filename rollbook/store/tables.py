@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from rollbook.schema.definition import Table
 from rollbook.schema.university import BASE, INPUTS, RECORDS
-from rollbook.sources import catalog, files
+from rollbook.sources import files
 from rollbook.sources.inputs import input_path, literal_rows, read_input
-from rollbook.sources.manifest import ALL_ROWS, Manifest, TableFiles, read_manifest, write_manifest
 from rollbook.sources.scratch import scratch_path, write_parquet, write_rows
+from rollbook.store import catalog
+from rollbook.store.manifest import ALL_ROWS, Manifest, TableFiles, read_manifest, write_manifest
 
 log = logging.getLogger(__name__)
 

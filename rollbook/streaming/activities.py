@@ -7,7 +7,7 @@ from rollbook.functions.numbers import as_points
 from rollbook.operators.joins import union_all
 from rollbook.plans.academic.activities import OFFENCES, REFUSED, UPLOAD, admit_loads, split_loads
 from rollbook.sources.inputs import stream_input
-from rollbook.sources.store import Store
+from rollbook.store import Store
 from rollbook.streaming.feeds import follow
 
 _SCORES = "load_no int, batch_id bigint, score decimal(4,2), reason string"

@@ -11,7 +11,7 @@ from rollbook.plans.security.audit import (
     read_trail,
 )
 from rollbook.sources.inputs import stream_input
-from rollbook.sources.store import Store
+from rollbook.store import Store
 from rollbook.streaming.feeds import follow
 
 TOTALS = "audit_totals"

@@ -7,7 +7,7 @@ from rollbook.functions.numbers import or_zero
 from rollbook.operators.joins import union_all
 from rollbook.plans.events.history import CURRENT, DELETES, HISTORY, merge_changes, rebuild_versions
 from rollbook.sources.inputs import stream_input
-from rollbook.sources.store import Store
+from rollbook.store import Store
 from rollbook.streaming.feeds import follow
 
 _VERSION = "event_id bigint, change_id bigint, payload string, valid_from timestamp_ntz"

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from rollbook.sources.scratch import scratch_scope
-from rollbook.sources.store import Store
+from rollbook.store import Store
 
 
 def follow(

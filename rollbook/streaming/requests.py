@@ -17,7 +17,7 @@ from rollbook.plans.inbox import ARRIVAL, rows_for, take_requests
 from rollbook.schema.university import ENROLMENT_KEY, STUDENT_COURSE
 from rollbook.sources.inputs import stream_input
 from rollbook.sources.scratch import materialize
-from rollbook.sources.store import Change, Store
+from rollbook.store import Change, Store
 from rollbook.streaming.feeds import follow
 
 LIVE_COUNTS = "live_course_counts"

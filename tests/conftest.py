@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from rollbook.session import build_session
-from rollbook.sources.manifest import write_manifest
+from rollbook.store.manifest import write_manifest
 from tests.support.messy import messy_tables
 from tests.support.sessions import SPREAD_OUT, configured
 from tests.support.tables import Campus, student, write_tables
@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -84,7 +83,7 @@ def stop_at_commit(monkeypatch):
             write_manifest(*arguments)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-            patch.setattr("rollbook.sources.store.write_manifest", write_or_stop)
+            patch.setattr("rollbook.store.tables.write_manifest", write_or_stop)
             campus.run(job, **options)
 
     return run

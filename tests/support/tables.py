@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from rollbook.schema.university import INPUTS
-from rollbook.sources.store import Store
+from rollbook.store import Store
 
 NOW = datetime(2024, 7, 1)
 

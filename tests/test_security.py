@@ -1,5 +1,6 @@
 """The audit files and the permission reports. All log records are made up for the tests."""
 
+import shutil
 from pathlib import Path
 
 from rollbook.plans.security import permissions
@@ -31,6 +32,15 @@ def test_the_trail_has_a_folder_per_day_and_takes_each_record_once(campus):
     assert days == ["2024-05-01", "2024-05-02", "__HIVE_DEFAULT_PARTITION__"]
 
 
+def test_files_left_by_a_killed_append_do_not_reach_the_trail(spark, campus, tmp_path):
+    deliver_log(campus, [record("LOGIN_FAILED", action_group=FAILED_LOGINS)])
+    audit_trail(spark, campus.input_dir, str(tmp_path / "other"))
+    finished_task = Path(campus.store_dir, "audit_trail/_temporary/0/task_1_0001_m_000000")
+    shutil.copytree(tmp_path / "other" / "audit_trail", finished_task)
+
+    assert values(campus.run(audit_trail), "record_id") == [(0,)]
+
+
 def test_an_application_user_reads_students_only_through_the_view(campus):
     deliver_log(
         campus,

@@ -1,7 +1,7 @@
 """Commits, counters, migrations and scratch space."""
 
-from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +11,9 @@ from rollbook.schema.constraints import NotNull, Unique
 from rollbook.schema.definition import Field
 from rollbook.sources import files
 from rollbook.sources.inputs import literal_rows
-from rollbook.sources.keys import insert, start_counters
-from rollbook.sources.migration import Migration
 from rollbook.sources.scratch import materialize, scratch_scope, shared_folder
+from rollbook.store.keys import insert, start_counters
+from rollbook.store.migration import Migration
 from tests.support.tables import Campus, values
 
 
@@ -102,8 +102,9 @@ def test_a_migration_whose_constraint_does_not_hold_changes_nothing(campus):
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert all(path.startswith(shared) for path in materialize(spark.range(3)).inputFiles())
+    shared = urlparse(shared_folder(spark)).path
+    written = materialize(spark.range(3)).inputFiles()
+    assert all(urlparse(path).path.startswith(shared) for path in written)
 
 
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark, campus):
@@ -114,7 +115,9 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark, campus):
     assert kept.count() == 3
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+    assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
