@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.logic import first_label
-from rollbook.functions.numbers import as_points
+from rollbook.functions.numbers import POINTS_TYPE, as_points
 from rollbook.functions.times import run_time, timestamp
 from rollbook.operators.changes import apply_defaults, delete_where
 from rollbook.operators.checks import refuse
@@ -20,7 +20,7 @@ from rollbook.operators.joins import flag_parents, lookup, union_all
 from rollbook.plans.academic.scores import distinct_scores, sheet_points
 from rollbook.schema.constraints import Check, MaxLength, NotNull
 from rollbook.schema.university import FULL, MAX_GRADE
-from rollbook.sources.inputs import load_numbers, read_load
+from rollbook.sources.inputs import literal_rows, load_numbers, read_load
 from rollbook.sources.scratch import materialize
 from rollbook.store import Change, Store
 
@@ -59,9 +59,10 @@ def _sheet_totals(store: Store) -> DataFrame:
     """Each sheet's ``stored_sum``. It is kept in the store, so that a load need not rescan all."""
     if store.holds(TOTALS):
         return store.table(TOTALS)
+    if not store.holds("activities"):
+        return literal_rows(store.spark, [], f"sheet_id bigint, stored_sum {POINTS_TYPE}")
     totals = sheet_points(store.table("activities"))
-    totals = totals.select("sheet_id", F.col("exact_points").alias("stored_sum"))
-    return materialize(totals) if store.holds("activities") else totals.limit(0)
+    return materialize(totals.select("sheet_id", F.col("exact_points").alias("stored_sum")))
 
 
 def _add_scores(totals: DataFrame, activities: DataFrame) -> DataFrame:
@@ -72,12 +73,14 @@ def _add_scores(totals: DataFrame, activities: DataFrame) -> DataFrame:
 
 def _unseen(store: Store, load_no: int, rows: DataFrame) -> DataFrame:
     """The rows of a load that have not been stored, refused or purged before."""
-    earlier = [name for name in ("activities", REFUSED, PURGED) if store.holds(name)]
-    if not earlier or load_no > store.manifest.last_loads.get("activities", load_no):
+    earlier = [store.table(name) for name in ("activities", REFUSED, PURGED) if store.holds(name)]
+    if not earlier:
+        return rows
+    seen = union_all(earlier).where(F.col("load_no") == load_no).select("activity_id")
+    # Most loads are wholly new, and a narrow scan spares their wide rows a shuffle.
+    if seen.isEmpty():
         return rows
-    seen = union_all(store.table(name).select("activity_id", "load_no") for name in earlier)
-    seen = seen.where(F.col("load_no") == load_no).select("activity_id").distinct()
-    return materialize(rows.join(seen, "activity_id", "anti"))
+    return materialize(rows.join(seen.distinct(), "activity_id", "anti"))
 
 
 def admit_loads(change: Change, loads: Mapping[int, DataFrame], *, cap_only: bool) -> DataFrame:
@@ -136,7 +139,7 @@ def record_activities(
     if not store.holds("activities"):
         with store.change("record_activities") as change:
             change.keep_as("activities", "activities", where=f"load_no < {first}")
-            change.draft.last_loads["activities"] = first - 1
+            change.draft.last_loads["activities"] = first
 
     def delivery(load_no: int) -> DataFrame:
         rows = read_load(spark, input_dir, "activities", load_no)

@@ -7,6 +7,7 @@ can read the store's files can read every row, and the integrity checks do.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import FULL_NAME_SQL
 from rollbook.operators.joins import lookup
 from rollbook.store import Store, catalog
 
@@ -66,17 +67,25 @@ def row_filter_policy(
 
 
 def student_summary(
-    spark: SparkSession, input_dir: str, store_dir: str | None = None, *, namespace: str = "app"
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    *,
+    namespace: str = "app",
+    base_namespace: str = "records",
 ) -> DataFrame:
-    """Publish the view ``student_summary``: the active students, without contact details."""
+    """Publish the view ``student_summary``: the active students, without contact details.
+
+    The table behind it is published in another namespace, which the application need not see.
+    """
     store = Store(spark, input_dir, store_dir)
     with store.change("student_summary") as change:
-        change.publish(namespace, "students")
-    catalog.create_view(
-        spark,
+        change.publish(base_namespace, "students")
+    full_name = FULL_NAME_SQL.format("first_name", "last_name")
+    store.create_view(
         namespace,
         "student_summary",
-        "SELECT student_id, concat(first_name, ' ', last_name) AS full_name, age, degree_id"
-        f" FROM {catalog.quoted(namespace, 'students')} WHERE active",
+        f"SELECT student_id, {full_name} AS full_name, age, degree_id"
+        f" FROM {catalog.quoted(base_namespace, 'students')} WHERE active",
     )
     return catalog.read_named(spark, namespace, "student_summary")

@@ -54,7 +54,7 @@ def read_load(spark: SparkSession, input_dir: str, name: str, load_no: int) -> D
     sample = rows.select("_metadata.file_path").first()
     if sample is None:
         return rows
-    delivered = spark.read.parquet(unquote(sample.file_path)).columns
+    delivered = {"load_no", *spark.read.parquet(unquote(sample.file_path)).columns}
     return rows.select(*[column for column in rows.columns if column in delivered])
 
 

@@ -118,9 +118,12 @@ class Store:
         """
         for (namespace, name), query in _published(self.manifest).items():
             if only is None or (namespace, name) in only:
-                location = f"{self.dir}/namespaces/{namespace}"
-                catalog.create_namespace(self.spark, namespace, location)
-                catalog.create_view(self.spark, namespace, name, query)
+                self.create_view(namespace, name, query)
+
+    def create_view(self, namespace: str, name: str, query: str) -> None:
+        """Create or repoint a view in the catalog, and its namespace if that is new."""
+        catalog.create_namespace(self.spark, namespace, f"{self.dir}/namespaces/{namespace}")
+        catalog.create_view(self.spark, namespace, name, query)
 
 
 class Change:
