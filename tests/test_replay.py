@@ -3,14 +3,14 @@
 import pytest
 
 from rollbook.plans.replay.applying import replay_all_requests
-from rollbook.schema.university import COURSES
+from rollbook.schema.university import BASE
 from tests.support import serial
-from tests.support.messy import messy_tables
+from tests.support.messy import COURSES, SHEETS, STUDENTS, messy_tables
 from tests.support.tables import NOW, bag, enrol, request, student, values
 
 COMPARED = {
     "degrees": ["degree_id", "degree_name"],
-    "courses": COURSES.columns,
+    "courses": BASE["courses"].columns,
     "students": ["student_id", "first_name", "last_name", "email", "age", "active", "degree_id"],
     "enrolments": ["enrolment_id", "student_id", "course_id", "term"],
     "grade_sheets": ["sheet_id", "enrolment_id", "grade"],
@@ -19,10 +19,16 @@ COMPARED = {
 }
 
 
-@pytest.mark.parametrize("seed", [1, 2])
+def names_only_stored_keys(row):
+    highest = {"student_id": STUDENTS, "course_id": COURSES, "sheet_id": SHEETS}
+    return all((row.get(key) or 0) <= limit for key, limit in highest.items())
+
+
+@pytest.mark.parametrize(("seed", "keep"), [(1, None), (2, None), (3, names_only_stored_keys)])
 @pytest.mark.usefixtures("spread_out")
-def test_verdicts_and_tables_equal_those_of_the_serial_order(campus, seed):
+def test_verdicts_and_tables_equal_those_of_the_serial_order(campus, seed, keep):
     tables = messy_tables(seed)
+    tables["change_requests"] = list(filter(keep, tables["change_requests"]))
     campus.deliver(**tables)
     registry = serial.Registry(tables)
 
