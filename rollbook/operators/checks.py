@@ -79,8 +79,8 @@ def with_clashes(
 ) -> DataFrame:
     """Add ``first_id`` and ``copies`` of the rows that agree on a unique key, or else nulls.
 
-    Only rows for which ``among`` holds can make a clash. Just the keys that clash are joined back,
-    so on mostly clean data the table itself is not shuffled.
+    Only rows for which ``among`` holds can make a clash. The rows are counted before they meet,
+    and just the keys that clash are joined back, so a value that most rows share does no harm.
     """
     types = dict(rows.dtypes)
     keys = {f"_key_{c}": folded(c) if types[c] == "string" else F.col(c) for c in columns}

@@ -31,9 +31,8 @@ class Numbered(NamedTuple):
     size: int
 
 
-def _sorted_slices(rows: DataFrame, order: Order, distinct: bool = False) -> DataFrame:
-    ranged = rows.repartitionByRange(*order)
-    ordered = (ranged.distinct() if distinct else ranged).sortWithinPartitions(*order)
+def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return materialize(
         ordered.withColumns(
             {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
@@ -41,13 +40,9 @@ def _sorted_slices(rows: DataFrame, order: Order, distinct: bool = False) -> Dat
     )
 
 
-def number_rows(rows: DataFrame, order: Order, *, distinct: bool = False) -> Numbered:
-    """Number all rows in an order that has no ties.
-
-    With ``distinct``, exact copies count once. They meet in the same slice, so dropping them
-    costs no further shuffle.
-    """
-    slices = _sorted_slices(rows, order, distinct)
+def number_rows(rows: DataFrame, order: Order) -> Numbered:
+    """Number all rows in an order that has no ties."""
+    slices = _sorted_slices(rows, order)
     # One row per shuffle partition, however large the table.
     summaries = sorted(slices.groupBy(_SLICE).agg(F.count("*"), F.min(_PLACE)).collect())
     shifts = [0] * (summaries[-1][_SLICE] + 1 if summaries else 1)

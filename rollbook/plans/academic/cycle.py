@@ -14,6 +14,7 @@ from rollbook.plans.academic.closing import close
 from rollbook.plans.academic.enrolment import enrol
 from rollbook.plans.inbox import rows_for, take_requests
 from rollbook.sources.inputs import literal_rows
+from rollbook.sources.scratch import scratch_scope
 from rollbook.store import Change, Store
 
 LOG = "cycle_log"
@@ -51,7 +52,7 @@ def _enrol_for(store: Store, term: str, now: datetime) -> None:
     forms = rows_for(store.input("change_requests"), "enrol")
     if term != UPCOMING:
         forms = rows_not_in(forms, forms.where(is_term() & (term_code() > term)), ["batch_id"])
-    with store.change(_JOB) as change:
+    with scratch_scope(store.spark), store.change(_JOB) as change:
         outcomes = enrol(change, take_requests(change, "enrol", inbox=forms), now)
         figures = outcomes.agg(
             F.count("*").alias("requests"),
@@ -62,16 +63,16 @@ def _enrol_for(store: Store, term: str, now: datetime) -> None:
 
 
 def _admit(store: Store, term: str, numbers: list[int]) -> None:
-    loads = split_loads(store.input("activities").where(F.col("load_no").isin(numbers)))
-    with store.change(_JOB) as change:
-        figures = admit_loads(change, loads, cap_only=False).agg(
+    activities = store.input("activities").where(F.col("load_no").isin(numbers))
+    with scratch_scope(store.spark), store.change(_JOB) as change:
+        figures = admit_loads(change, split_loads(activities), cap_only=False).agg(
             F.count("*").alias("activities"), F.count_if("accepted").alias("activities_accepted")
         )
         _log(change, term, figures)
 
 
 def _close(store: Store, term: str, last_load: int, now: datetime) -> None:
-    with store.change(_JOB) as change:
+    with scratch_scope(store.spark), store.change(_JOB) as change:
         awards = close(change, now)
         change.draft.last_loads["closed"] = last_load
         if awards is not None:

@@ -13,6 +13,7 @@ from rollbook.operators.joins import lookup
 from rollbook.plans.academic.credits import add_credits, approve, listed_courses
 from rollbook.plans.inbox import ARRIVAL, take_requests
 from rollbook.schema.university import MAX_GRADE, PASS_MARK, STUDENT_COURSE
+from rollbook.sources.scratch import materialize
 from rollbook.store import Change, Store
 
 
@@ -38,7 +39,7 @@ def passing_entries(entries: DataFrame, enrolments: DataFrame) -> DataFrame:
 def _approve_and_credit(change: Change, entries: DataFrame, now: datetime) -> DataFrame:
     """Carry passing entries into the ledger. Returns the sheets that did it, with their credits."""
     store = change.store
-    first_passes = (
+    first_passes = materialize(
         passing_entries(entries, store.table("enrolments"))
         .groupBy(*STUDENT_COURSE)
         .agg(F.min_by("sheet_id", F.struct(*ARRIVAL)).alias("sheet_id"))

@@ -17,7 +17,7 @@ from rollbook.functions.times import OPEN_END, timestamp, timestamp_text
 from rollbook.operators.joins import union_all
 from rollbook.operators.versions import merge_versions, state_as_of, version_rows
 from rollbook.plans.events.payloads import EVENT_FIELDS, is_valid_change
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.store import Change, Store
 
 CURRENT = "events"
@@ -84,7 +84,7 @@ def version_events(spark: SparkSession, input_dir: str, store_dir: str | None =
     ``valid_to`` is returned as text, because many clients cannot hold the year 9999.
     """
     store = Store(spark, input_dir, store_dir)
-    with store.change("version_events") as change:
+    with scratch_scope(spark), store.change("version_events") as change:
         rebuild_versions(change, store.input("event_changes"))
     versions = union_all(
         store.table(name).withColumn("is_current", F.lit(name == CURRENT))
@@ -130,7 +130,7 @@ def events_as_of(
     """
     store = Store(spark, input_dir, store_dir)
     if not store.holds(CURRENT):
-        with store.change("events_as_of") as change:
+        with scratch_scope(spark), store.change("events_as_of") as change:
             rebuild_versions(change, store.input("event_changes"))
     in_force = state_as_of(store.table(CURRENT), store.table(HISTORY), moment)
     return in_force.select("event_id", "change_id", "payload", "valid_from")

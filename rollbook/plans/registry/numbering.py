@@ -8,6 +8,7 @@ from rollbook.operators.ordering import POSITION, number_rows
 from rollbook.plans.inbox import ARRIVAL
 from rollbook.schema.constraints import NotNull, Unique
 from rollbook.schema.definition import Counter, Field
+from rollbook.sources.scratch import scratch_scope
 from rollbook.store import Change, Store
 from rollbook.store.keys import draw
 from rollbook.store.migration import Migration
@@ -17,9 +18,10 @@ def _append_numbered(
     change: Change, name: str, feed: DataFrame, order: list[str], column: str, counter: Counter
 ) -> None:
     """Append the feed's rows that a table lacks, each once, numbered from a counter."""
+    rows = feed.distinct()
     if change.store.holds(name):
-        feed = feed.distinct().join(change.store.table(name), feed.columns[0], "anti")
-    keyed = draw(change, number_rows(feed, order, distinct=True), column, counter)
+        rows = rows.join(change.store.table(name), feed.columns[0], "anti")
+    keyed = draw(change, number_rows(rows, order), column, counter)
     change.append(name, keyed.rows.drop(POSITION))
 
 
@@ -30,7 +32,7 @@ def assign_identity(spark: SparkSession, input_dir: str, store_dir: str | None =
     """
     store = Store(spark, input_dir, store_dir)
     order = ["load_no", "starts_at", "activity_id"]
-    with store.change("assign_identity") as change:
+    with scratch_scope(spark), store.change("assign_identity") as change:
         feed = store.input("activities")
         _append_numbered(change, "keyed_activities", feed, order, "new_id", Counter("new_id"))
     return store.table("keyed_activities").select("activity_id", "load_no", "new_id")
@@ -54,7 +56,7 @@ def assign_sequence(
     counter = Counter(sequence, start, step)
     inbox = store.input("change_requests")
     requests = inbox.where(F.col("action") == "enrol").select("request_id", "load_no")
-    with store.change("assign_sequence") as change:
+    with scratch_scope(spark), store.change("assign_sequence") as change:
         enrolments = Migration(change, "enrolments")
         if "seq_no" not in enrolments.definition.columns:
             order = ["student_id", "course_id", "enrolment_id"]

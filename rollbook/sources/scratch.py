@@ -12,7 +12,7 @@ from rollbook.sources import files
 # A local property, so that the threads which a job starts inherit it.
 _SCOPE = "rollbook.scratch.scope"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,18 +25,13 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def _scratch_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    application = context.applicationId
-    if application not in _application_folders:
-        parent = files.qualified(spark, shared_folder(spark))
-        _application_folders[application] = files.folder_until_exit(spark, parent)
-    return context.getLocalProperty(_SCOPE) or _application_folders[application]
-
-
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path whose content lasts as long as the application, or the ``scratch_scope``."""
-    return f"{_scratch_folder(spark)}/{uuid4().hex}"
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which is removed when it ends."""
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _application_folders:
+        _application_folders[owner] = files.folder_until_exit(spark, files.qualified(spark, shared))
+    return _application_folders[owner]
 
 
 @contextmanager
@@ -44,7 +39,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables that a block makes when it ends, as a long-running stream must."""
     context = spark.sparkContext
     outer = context.getLocalProperty(_SCOPE)
-    with files.temporary_folder(spark, _scratch_folder(spark)) as folder:
+    with files.temporary_folder(spark, application_folder(spark)) as folder:
         context.setLocalProperty(_SCOPE, folder)
         try:
             yield
@@ -71,4 +66,6 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     Later steps read only the columns they need, and Spark knows the true size of the result when
     it decides whether to broadcast it.
     """
-    return write_rows(rows, scratch_path(rows.sparkSession), partition_by)
+    spark = rows.sparkSession
+    folder = spark.sparkContext.getLocalProperty(_SCOPE) or application_folder(spark)
+    return write_rows(rows, f"{folder}/{uuid4().hex}", partition_by)

@@ -26,7 +26,7 @@ from rollbook.schema.definition import Table
 from rollbook.schema.university import BASE, INPUTS, RECORDS
 from rollbook.sources import files
 from rollbook.sources.inputs import input_path, literal_rows, read_input
-from rollbook.sources.scratch import scratch_path, write_parquet, write_rows
+from rollbook.sources.scratch import application_folder, write_parquet, write_rows
 from rollbook.store import catalog
 from rollbook.store.manifest import ALL_ROWS, Manifest, TableFiles, read_manifest, write_manifest
 
@@ -52,7 +52,7 @@ class Store:
     def dir(self) -> str:
         if self._store_dir:
             return files.qualified(self.spark, str(self._store_dir))
-        return scratch_path(self.spark)
+        return f"{application_folder(self.spark)}/store-{uuid4().hex}"
 
     def refresh(self) -> None:
         """Catch up with what other jobs have committed since the store was opened."""

@@ -129,6 +129,9 @@ def stream_grade_credits(
     def apply(batch: DataFrame) -> None:
         entries = judge_entries(batch, store.table("grade_sheets"))
         passing = passing_entries(entries, store.table("enrolments"))
+        passing = materialize(passing.select(*STUDENT_COURSE))
+        if passing.isEmpty():
+            return
         with store.change(job) as change:
             flipped = approve(change, passing, run_time(now)).where("flipped")
             add_credits(change, flipped.select(*STUDENT_COURSE).distinct())

@@ -27,7 +27,7 @@ def rows(spark):
 @pytest.mark.parametrize("partitions", ["1", "7", "50"])
 def test_numbers_do_not_depend_on_partitioning(rows, configure, partitions):
     configure({"spark.sql.shuffle.partitions": partitions})
-    numbered = ordering.number_rows(rows.union(rows), ["time", "id"], distinct=True)
+    numbered = ordering.number_rows(rows, ["time", "id"])
     in_order = [row_id for _, row_id in values(rows, "time", "id")]
     assert numbered.size == 600
     assert values(numbered.rows, ordering.POSITION, "id") == list(enumerate(in_order))
