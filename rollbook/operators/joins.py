@@ -1,4 +1,4 @@
-"""Joins of many rows to one, for keys of which a single value may hold much of the table.
+"""Joins on keys of which a single value may hold much of the table.
 
 Adaptive execution can split a hot key over many tasks, but only where both sides of the join come
 straight from a shuffle and no later step counts on its partitioning. A plain join to an aggregate
@@ -11,7 +11,7 @@ No join here forces a broadcast: Spark chooses one when the measured size allows
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.logic import is_true
@@ -70,6 +70,30 @@ def flag_parents(rows: DataFrame, parents: DataFrame, column: str, flag: str) ->
     return lookup(rows, present, [column]).withColumn(flag, is_true(flag))
 
 
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str], block: int = 256) -> DataFrame:
+    """An inner join whose pairs are themselves the result, with many rows per key on both sides.
+
+    Such a key can look small to adaptive execution and still give one task most of the pairs. So
+    its right rows are dealt into blocks of about ``block``, and each block meets the left rows in a
+    task of its own.
+    """
+    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / block).alias("_blocks"))
+    crowded = sizes.where(F.col("_blocks") > 1)
+    if crowded.isEmpty():
+        return lookup(left, right, keys, "inner")
+    blocks = F.coalesce("_blocks", F.lit(1))
+    # Naming the number of partitions keeps Spark from merging them again for their small input.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_blocks(rows: DataFrame, number: Column) -> DataFrame:
+        numbered = lookup(rows, crowded, keys).withColumn("_block", number).drop("_blocks")
+        return numbered.repartition(partitions, *keys, "_block")
+
+    copied = in_blocks(left, F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = in_blocks(right, F.pmod(F.xxhash64(*right.columns), blocks))
+    return copied.join(dealt, [*keys, "_block"]).drop("_block")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts. A column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -1,4 +1,5 @@
 -- uses: listings
+-- uses: balances
 WITH decided AS (
     SELECT student_id, course_id, passed AS now_passed FROM change_requests
     WHERE action = 'set_passed' AND passed IS NOT NULL
@@ -13,4 +14,4 @@ earned AS (
 )
 SELECT student_id, degree_id, courses_added, l.total_credits::BIGINT AS old_total,
     (coalesce(l.total_credits, 0) + added)::BIGINT AS total_credits
-FROM earned LEFT JOIN credit_ledger l USING (student_id, degree_id)
+FROM earned LEFT JOIN balances l USING (student_id, degree_id)

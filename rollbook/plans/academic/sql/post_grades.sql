@@ -9,7 +9,7 @@ flips AS (
     SELECT sheet_id, course_id
     FROM entries JOIN enrolments USING (enrolment_id) JOIN approvals USING (student_id, course_id)
     WHERE grade >= 61 AND NOT passed
-    QUALIFY row_number() OVER (PARTITION BY approval_id ORDER BY load_no, request_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY student_id, course_id ORDER BY load_no, request_id) = 1
 ),
 sheets AS (
     SELECT sheet_id, old_grade, last(grade ORDER BY load_no, request_id) AS new_grade,

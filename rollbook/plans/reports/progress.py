@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.logic import is_true
 from rollbook.functions.numbers import or_zero
 from rollbook.functions.terms import is_term, term_code
-from rollbook.operators.joins import flag_matches, ids_as, lookup
+from rollbook.operators.joins import flag_matches, ids_as, lookup, pair_up
 from rollbook.operators.ordering import count_above, over_earlier
 from rollbook.plans.academic.credits import listed_courses
 from rollbook.plans.academic.gates import falls_short, lowest_balances
@@ -54,7 +54,7 @@ def credit_statements(
     One line per passed course, in order of passing; undated passes come first.
     """
     store = Store(spark, input_dir, store_dir)
-    passes = pair_approvals(store.table("approvals").where("passed"))
+    passes = pair_approvals(store.table("approvals")).where("passed")
     worth = listed_courses(store.table, "course_name", "credits").dropna(subset="credits")
     worth = lookup(worth, store.table("degrees"), ["degree_id"], "inner")
     lines = lookup(passes, worth, ["course_id"], "inner").select(
@@ -124,23 +124,18 @@ def open_courses_per_student(
 def shared_courses(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Show which degrees list the same courses, and how many credits they have in common.
 
-    Courses that are listed under the same degrees are merged first. So pairs of degrees, which are
-    the result itself, are formed once per such combination instead of once per course.
+    The result consists of pairs of degrees. Only those that really share a course are formed.
     """
     listings = listed_courses(Store(spark, input_dir, store_dir).table, "credits")
-    # A set holds each degree at most once, and degrees do not grow with the records.
-    combinations = (
-        listings.groupBy("course_id", "credits")
-        .agg(F.sort_array(F.collect_set("degree_id")).alias("degrees"))
-        .where(F.size("degrees") > 1)
-        .groupBy("degrees")
-        .agg(F.count("*").alias("courses"), F.sum(or_zero("credits")).alias("credits"))
-    )
+    first = listings.withColumnRenamed("degree_id", "degree_a")
+    second = listings.select("course_id", F.col("degree_id").alias("degree_b"))
     shared = (
-        combinations.withColumn("degree_a", F.explode("degrees"))
-        .withColumn("degree_b", F.explode(F.filter("degrees", lambda b: b > F.col("degree_a"))))
+        pair_up(first, second, ["course_id"])
+        .where(F.col("degree_a") < F.col("degree_b"))
         .groupBy("degree_a", "degree_b")
-        .agg(F.sum("courses").alias("shared_courses"), F.sum("credits").alias("shared_credits"))
+        .agg(
+            F.count("*").alias("shared_courses"), F.sum(or_zero("credits")).alias("shared_credits")
+        )
     )
     sizes = listings.groupBy("degree_id").count()
     for side in "ab":

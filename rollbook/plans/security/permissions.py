@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.graphs import shortest_paths
-from rollbook.operators.joins import lookup, rows_in, rows_not_in
+from rollbook.operators.joins import pair_up, rows_in, rows_not_in
 from rollbook.operators.ordering import latest, with_next
 from rollbook.plans.security.log import DATABASE, OBJECT, records
 from rollbook.plans.security.objects import (
@@ -54,7 +54,7 @@ def resolve_permissions(log: DataFrame) -> DataFrame:
     """Per grantee and covered object, whether it is ``granted``, and whether it is ``allowed``."""
     own = standing_permissions(log)
     of_roles = own.withColumnRenamed("grantee", "role_name")
-    inherited = lookup(role_members(log), of_roles, [DATABASE, "role_name"], "inner")
+    inherited = pair_up(of_roles, role_members(log), [DATABASE, "role_name"])
     # Entries merge per scope before a wide scope is multiplied by the objects in it.
     held = (
         own.unionByName(inherited.withColumnRenamed("member", "grantee").select(*own.columns))
@@ -70,7 +70,7 @@ def resolve_permissions(log: DataFrame) -> DataFrame:
     objects = records(log, ["CREATE"], ["schema_name", "object_name"]).select(*OBJECT).distinct()
     covered = objects.withColumn("scope", F.explode(scopes))
     return (
-        lookup(held, covered, [DATABASE, "scope"], "inner")
+        pair_up(held, covered, [DATABASE, "scope"])
         .groupBy(*PERMISSION)
         .agg(F.bool_or("granted").alias("granted"), F.bool_and("allowed").alias("allowed"))
     )
@@ -139,6 +139,6 @@ def denied_tables_behind_views(
     # Both sides shrink to what some denial concerns before views are multiplied by their readers.
     readable = rows_in(readable, denied, [DATABASE, "user_name"])
     behind = rows_in(behind, denied, [DATABASE, "table_name"])
-    reached = lookup(readable, behind, [DATABASE, "view_name"], "inner")
+    reached = pair_up(behind, readable, [DATABASE, "view_name"])
     exposed = rows_in(reached, denied, [DATABASE, "user_name", "table_name"])
     return exposed.select(DATABASE, "user_name", "table_name", "view_name", "hops")

@@ -1,4 +1,5 @@
 -- uses: listings
+-- uses: balances
 WITH passes AS (
     SELECT DISTINCT e.student_id, e.course_id
     FROM change_requests r JOIN grade_sheets USING (sheet_id) JOIN enrolments e USING (enrolment_id)
@@ -6,9 +7,10 @@ WITH passes AS (
 ),
 earned AS (
     SELECT student_id, degree_id, count(*) AS passed_courses, sum(credits) AS added
-    FROM passes JOIN approvals USING (student_id, course_id) JOIN listings USING (course_id)
-    WHERE NOT passed AND credits IS NOT NULL GROUP BY ALL
+    FROM passes SEMI JOIN (FROM approvals WHERE NOT passed) USING (student_id, course_id)
+    JOIN listings USING (course_id)
+    WHERE credits IS NOT NULL GROUP BY ALL
 )
 SELECT student_id, degree_id, coalesce(passed_courses, 0) AS courses_added,
     (coalesce(total_credits, 0) + coalesce(added, 0))::BIGINT AS total_credits
-FROM credit_ledger FULL JOIN earned USING (student_id, degree_id)
+FROM balances FULL JOIN earned USING (student_id, degree_id)

@@ -7,12 +7,29 @@ import pytest
 from rollbook.jobs import all_jobs
 from rollbook.plain_sql import plain_sql
 from tests.support.sessions import SPREAD_OUT, configured, physical_plan
-from tests.support.tables import bag, run_sql
+from tests.support.tables import bag, run_sql, write_tables
 
-SETTINGS = {"sample_dir": {}, "messy_dir": SPREAD_OUT, "empty_dir": {}}
+SETTINGS = {"sample_dir": {}, "repeating_dir": SPREAD_OUT, "empty_dir": {}}
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+@pytest.fixture(scope="module")
+def repeating_dir(messy, tmp_path_factory):
+    """The messy tables, with some approvals and balances stored again under other ids."""
+    approvals = [
+        row | {"approval_id": 1000 + n, "passed": n % 3 == 0}
+        for n, row in enumerate(messy["approvals"][::4])
+    ]
+    ledger = [
+        row | {"ledger_id": 1000 + n, "total_credits": -n}
+        for n, row in enumerate(messy["credit_ledger"][::3])
+    ]
+    folder = tmp_path_factory.mktemp("repeating")
+    write_tables(folder, messy)
+    write_tables(folder, {"approvals": approvals, "credit_ledger": ledger})
+    return str(folder)
+
+
 @pytest.fixture(scope="module", params=SETTINGS)
 def runs(request, spark):
     """An input folder, and the selected jobs running on it. Several run at once, to save time."""

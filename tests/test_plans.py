@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, pair_up
 from rollbook.operators.ordering import rank_in_group, with_next
 from rollbook.plans.academic.scores import sheet_points
 from rollbook.plans.inbox import requests_for
 from rollbook.plans.reports.predictions import sheet_examples
 from rollbook.sources.inputs import read_input
 from tests.support.sessions import physical_plan
+from tests.support.tables import bag
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -43,6 +44,16 @@ def test_a_lookup_in_an_aggregate_splits_a_hot_key_where_a_plain_join_does_not(s
     assert largest_share(lookup(skewed, counts, ["key"])) < 0.15
 
 
+def test_the_pairs_of_a_crowded_key_are_all_formed_and_spread_out(skewed):
+    left = skewed.where("id < 40").toDF("left_id", "key")
+    right = skewed.where("id < 6000")
+    pairs = pair_up(left, right, ["key"], block=50)
+    assert bag(pairs.select("left_id", "id").collect()) == bag(
+        left.join(right, "key").select("left_id", "id").collect()
+    )
+    assert largest_share(pairs) < 0.25
+
+
 def test_ordered_work_splits_a_hot_group(skewed):
     assert largest_share(with_next(skewed, ["key"], ["id"])) < 0.25
     assert largest_share(rank_in_group(skewed, ["key"], ["id"], "rank", "size")) < 0.25

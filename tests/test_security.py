@@ -68,3 +68,12 @@ def test_an_application_user_reads_students_only_through_the_view(campus):
     assert values(exposed) == [("main", "portal", "academic.students", "app.summary", 1)]
     dependents = campus.run(object_dependents, target="ACADEMIC.students")
     assert values(dependents) == [("main", "app", "summary", "V")]
+
+
+def test_a_wide_grant_reaches_every_member_and_object_of_a_large_database(campus):
+    tables = [record("CREATE", f"data.t{n}", object_type="U") for n in range(300)]
+    members = [record("ADD_MEMBER", grantee=f"u{n}", role_name="staff") for n in range(300)]
+    entries = [record("GRANT", grantee="staff"), record("DENY", "data", grantee="u7")]
+    deliver_log(campus, tables + members + entries)
+    rights = campus.run(permissions.effective_permissions)
+    assert values(rights.groupBy("allowed").count()) == [(False, 300), (True, 300 * 300)]
