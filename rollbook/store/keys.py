@@ -29,7 +29,7 @@ def start_counters(change: Change, *names: str, tables: Tables | None = None) ->
 def _start_counters(change: Change, name: str, tables: Tables) -> None:
     fields = [
         field
-        for field in change.store.definition(name).fields
+        for field in change.draft.definition(name).fields
         if field.counter and field.counter.name not in change.draft.next_values
     ]
     if not fields:
@@ -51,7 +51,7 @@ def draw(change: Change, numbered: Numbered, column: str, counter: Counter) -> N
 
 def new_rows(change: Change, name: str, numbered: Numbered, now: datetime | None) -> Numbered:
     """Make rows ready for a table: draw their keys, then fill in defaults and computed columns."""
-    definition = change.store.definition(name)
+    definition = change.draft.definition(name)
     _start_counters(change, name, change.store.table)
     for field in definition.fields:
         if field.counter:

@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from rollbook.schema.definition import Table
+from rollbook.schema.university import BASE
 from rollbook.sources import files
 
 ALL_ROWS = "true"
@@ -38,13 +40,21 @@ class Manifest:
     figures: dict[str, Any] = field(default_factory=dict)
     tables: dict[str, TableFiles] = field(default_factory=dict)
     definitions: dict[str, dict] = field(default_factory=dict)
+    # The next number of each counter.
     next_values: dict[str, int] = field(default_factory=dict)
+    # The last load that each step has got through.
     last_loads: dict[str, int] = field(default_factory=dict)
+    # The tables published in each namespace, and the SQL filters that their readers get.
     namespaces: dict[str, list[str]] = field(default_factory=dict)
     row_filters: dict[str, str] = field(default_factory=dict)
     # The version at which the store was last rebuilt. Streams start afresh in each epoch.
     epoch: int = 0
 
+    def definition(self, name: str) -> Table:
+        """A table's saved definition, or else that of the base schema."""
+        saved = self.definitions.get(name)
+        return Table.from_dict(saved) if saved else BASE[name]
+
 
 def _path(store_dir: str, version: int) -> str:
     return f"{store_dir}/manifests/{version:010d}.json"

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.schema.definition import Table
-from rollbook.schema.university import BASE, INPUTS, RECORDS
+from rollbook.schema.university import INPUTS, RECORDS
 from rollbook.sources import files
 from rollbook.sources.inputs import input_path, literal_rows, read_input
 from rollbook.sources.scratch import application_folder, write_parquet, write_rows
@@ -82,9 +82,8 @@ class Store:
         return self.table(name) if self.holds(name) else literal_rows(self.spark, [], schema)
 
     def definition(self, name: str) -> Table:
-        """A table's saved definition, or else that of the base schema."""
-        saved = self.manifest.definitions.get(name)
-        return Table.from_dict(saved) if saved else BASE[name]
+        """The definition that is in force for a table."""
+        return self.manifest.definition(name)
 
     def files_of(self, name: str) -> TableFiles:
         """Where a table's current rows lie."""

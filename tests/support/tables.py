@@ -63,7 +63,10 @@ def write_tables(folder, tables):
         target = Path(folder) / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
         part = target / f"part-{len(list(target.iterdir()))}.parquet"
-        pq.write_table(pa.Table.from_pylist(records, schema), part)
+        # A running stream must not see the file before it is whole.
+        draft = target / "_draft"
+        pq.write_table(pa.Table.from_pylist(records, schema), draft)
+        draft.rename(part)
 
 
 def read_tables(folder):

@@ -25,6 +25,7 @@ def test_building_types_names_and_quarantines_and_a_rerun_replaces(spark, school
     school.run(loading.build_records_store, namespace="built")
     school.run(admit_students)
     assert values(spark.table("built.students"), "student_id", "full_name")[2] == (4, "Ana Lago9")
+    school.run(assign_sequence)
 
     school.run(loading.build_records_store, namespace="built")
 

@@ -1,14 +1,22 @@
 """A stream that is cut up, stopped and resumed must end where the whole feed would take it."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rollbook.plain_sql import plain_sql
 from rollbook.streaming.activities import stream_activity_gate
 from rollbook.streaming.audit import stream_audit_trail
 from rollbook.streaming.events import stream_event_history
-from rollbook.streaming.requests import stream_course_counts, stream_enroll, stream_grade_credits
+from rollbook.streaming.requests import (
+    LIVE_COUNTS,
+    stream_course_counts,
+    stream_enroll,
+    stream_grade_credits,
+)
 from tests.support import serial
-from tests.support.tables import NOW, bag, run_sql
+from tests.support.tables import NOW, bag, enrol, run_sql, values
 
 
 def assert_up_to_date(campus, job, **options):
@@ -40,6 +48,27 @@ def test_rows_may_come_in_any_order_and_again(campus, messy, stop_at_commit, job
     assert campus.store.manifest.version == version
 
 
+def test_a_running_stream_picks_up_new_files(spark, school):
+    def wait_for(counts):
+        deadline = time.monotonic() + 120
+        while not (school.store.holds(LIVE_COUNTS) and school.rows(LIVE_COUNTS) == counts):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    school.deliver(change_requests=[enrol(1, 1, 2)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(school.run, stream_course_counts, every="1 second")
+        try:
+            wait_for([(1, 2), (2, 1)])
+            school.deliver(change_requests=[enrol(2, 1, 2, action="withdraw")])
+            wait_for([(1, 2)])
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert values(running.result()) == [(1, 2)]
+
+
 def follow_loads(campus, messy, stop_at_commit, job, feed, **options):
     """Deliver the first load, then the whole feed with that load again, and stop once."""
     campus.deliver(**messy | {feed: [row for row in messy[feed] if row["load_no"] == 1]})
