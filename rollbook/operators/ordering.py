@@ -61,7 +61,7 @@ def rank_in_group(
     numbered = number_rows(rows, [*keys, *order]).rows
     groups = numbered.groupBy(*keys).agg(F.min(POSITION).alias("_first"), F.count("*").alias(size))
     return (
-        lookup(numbered, groups, keys, "inner", nulls_match=True)
+        lookup(numbered, groups, keys, nulls_match=True)
         .withColumn(rank, F.col(POSITION) - F.col("_first") + 1)
         .drop(POSITION, "_first")
     )

@@ -151,7 +151,15 @@ def record_activities(
 
 
 def _upload_sums(activities: DataFrame) -> DataFrame:
-    """Per upload and sheet: ``batch_sum``, ``top_score`` and the ``stored_sum`` of lower loads."""
+    """Per upload and sheet: ``batch_sum``, ``top_score`` and the ``stored_sum`` of lower loads.
+
+    Most sheets stay under the cap even with all their positive scores and the copies of them. One
+    cheap sum finds these, and they are left out of the shuffles that follow.
+    """
+    gains = activities.where(F.col("score") > 0)
+    ceilings = gains.groupBy("sheet_id").agg(F.sum("score").alias("ceiling"))
+    at_risk = materialize(ceilings.where(F.col("ceiling") > MAX_GRADE).select("sheet_id"))
+    activities = lookup(activities, at_risk, ["sheet_id"], "semi")
     scores = distinct_scores(activities, "sheet_id", *UPLOAD)
     uploads = scores.groupBy(*UPLOAD, "sheet_id").agg(
         as_points(F.sum("score")).alias("batch_sum"), F.max("score").alias("top_score")
@@ -164,7 +172,7 @@ def _upload_sums(activities: DataFrame) -> DataFrame:
         .agg(F.sum("score").alias("load_sum"))
         .select("sheet_id", "load_no", as_points(before).alias("stored_sum"))
     )
-    return lookup(uploads, stored, ["sheet_id", "load_no"], "inner")
+    return lookup(uploads, stored, ["sheet_id", "load_no"])
 
 
 def activity_cap_gate(
