@@ -30,8 +30,12 @@ def json_kind(text: str) -> Column:
 
 def json_value(text: str, path: str) -> Column:
     """The scalar at ``path`` as text; null if it is missing, null, an object or an array."""
-    value = F.get_json_object(text, path)
-    # A nested value looks the same as a string holding JSON. Only then is the type looked up.
-    looks_nested = F.left(value, F.lit(1)).isin("{", "[")
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), path, "variant"))
-    return F.when(~looks_nested | (kind == "STRING"), value)
+
+    def if_scalar(value: Column) -> Column:
+        # A nested value looks the same as a string holding JSON. Only then is the type looked up.
+        looks_nested = F.left(value, F.lit(1)).isin("{", "[")
+        return F.when(~looks_nested | (kind == "STRING"), value)
+
+    # Bound to a lambda's argument, the value is extracted once instead of once per use.
+    return F.transform(F.array(F.get_json_object(text, path)), if_scalar)[0]
