@@ -35,13 +35,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. The path must be free."""
     system, located = _locate(spark, path)
     _, draft = _locate(spark, f"{path}.{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(located) or not system.rename(draft, located):

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -60,12 +60,22 @@ def write_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return written.select(*rows.columns) if partition_by else written
 
 
+def _unused_path(spark: SparkSession) -> str:
+    folder = spark.sparkContext.getLocalProperty(_SCOPE) or application_folder(spark)
+    return f"{folder}/{uuid4().hex}"
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, into a scratch table, and return them with their lineage cut.
 
     Later steps read only the columns they need, and Spark knows the true size of the result when
     it decides whether to broadcast it.
     """
-    spark = rows.sparkSession
-    folder = spark.sparkContext.getLocalProperty(_SCOPE) or application_folder(spark)
-    return write_rows(rows, f"{folder}/{uuid4().hex}", partition_by)
+    return write_rows(rows, _unused_path(rows.sparkSession), partition_by)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Keep the result of a computation as a scratch table, and remove those that led to it."""
+    path = _unused_path(spark)
+    with scratch_scope(spark):
+        return write_rows(compute(), path)

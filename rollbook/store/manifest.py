@@ -81,4 +81,4 @@ def read_manifest(spark: SparkSession, store_dir: str) -> Manifest:
 def write_manifest(spark: SparkSession, store_dir: str, manifest: Manifest) -> None:
     """Commit a manifest. Raises ``FileExistsError`` if another job took its version first."""
     text = json.dumps(asdict(manifest), indent=1)
-    files.create_text(spark, _path(store_dir, manifest.version), text)
+    files.create_file(spark, _path(store_dir, manifest.version), text.encode())
