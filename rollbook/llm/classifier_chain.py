@@ -11,6 +11,10 @@ import numpy as np
 
 _UPDATES_PER_SWEEP = 48
 _LEAST_GAIN = 1e-2
+_MAX_SWEEPS = 1_000
+
+# The thresholds that are tried. Of equally good ones, the first is taken.
+_THRESHOLDS = (0.5, 0.4, 0.6, 0.3, 0.7, 0.2, 0.8)
 
 
 def _sigmoid(scores: np.ndarray) -> np.ndarray:
@@ -19,13 +23,17 @@ def _sigmoid(scores: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ClassifierChain:
-    """Row i of ``term_weights`` and ``chain_weights``, and ``biases[i]``, belong to category i."""
+    """Row i of ``term_weights`` and ``chain_weights``, and ``biases[i]``, belong to category i.
+
+    A document is flagged when some probability reaches ``threshold``.
+    """
 
     categories: tuple[str, ...]
     terms: tuple[str, ...]
     term_weights: np.ndarray
     chain_weights: np.ndarray
     biases: np.ndarray
+    threshold: float
 
     def probabilities(self, present: Sequence[int]) -> np.ndarray:
         """Each category's probability in turn, for a document that has the terms so numbered."""
@@ -69,7 +77,7 @@ def _fit_link(
     positives = truth[used].sum()
     bias = float(np.log((positives + 0.01) / (used.sum() - positives + 1)))
     weights, scores = np.zeros(features.width), np.full(features.height, bias)
-    while 0 < positives < used.sum():
+    for _ in range(_MAX_SWEEPS if 0 < positives < used.sum() else 0):
         chance = _sigmoid(scores)
         error, spread = (chance - truth) * used, chance * (1 - chance) * used
         slope = np.bincount(columns, error[rows] * values, features.width) + penalty
@@ -88,7 +96,7 @@ def _fit_link(
             chance, counted = _sigmoid(scores[held]), value * used[held]
             own_slope = (chance - truth[held]) @ counted + penalty
             own_curve = (chance * (1 - chance)) @ counted**2 + penalty
-            step = min(1, max(-own_slope / own_curve, -weights[column], -1))
+            step = max(np.clip(-own_slope / own_curve, -1, 1), -weights[column])
             weights[column] += step
             scores[held] += step * value
     return weights, bias, _sigmoid(scores)
@@ -108,18 +116,16 @@ def fit_chain(
     order = np.argsort(columns, kind="stable")
     features = _Features(len(present), len(terms), rows[order], columns[order], np.ones(len(rows)))
     weights = np.zeros((len(categories), len(terms) + len(categories)))
-    biases = np.zeros(len(categories))
+    biases, out_of_fold = np.zeros(len(categories)), np.zeros(truth.shape)
     for link in range(len(categories)):
         known, labels = ~np.isnan(truth[:, link]), np.nan_to_num(truth[:, link])
         weights[link, : features.width], biases[link], _ = _fit_link(
             features, labels, known, penalty
         )
-        if link + 1 < len(categories):
-            out_of_fold = np.zeros(len(present))
-            for held_out in (fold == number for number in np.unique(fold)):
-                *_, chance = _fit_link(features, labels, known & ~held_out, penalty)
-                out_of_fold[held_out] = chance[held_out]
-            features = features.with_column(out_of_fold)
+        for held_out in (fold == number for number in np.unique(fold)):
+            *_, chance = _fit_link(features, labels, known & ~held_out, penalty)
+            out_of_fold[held_out, link] = chance[held_out]
+        features = features.with_column(out_of_fold[:, link])
     kept = np.flatnonzero(weights[:, : len(terms)].any(axis=0))
     return ClassifierChain(
         tuple(categories),
@@ -127,4 +133,15 @@ def fit_chain(
         weights[:, kept],
         weights[:, len(terms) :],
         biases,
+        _best_threshold(out_of_fold.max(axis=1), (truth == 1).any(axis=1)),
     )
+
+
+def _best_threshold(chances: np.ndarray, positive: np.ndarray) -> float:
+    """The threshold with the best F2 score, for which a miss is worse than a false alarm."""
+
+    def f2(threshold: float) -> float:
+        flagged = chances >= threshold
+        return 5 * (flagged & positive).sum() / max(1, 4 * positive.sum() + flagged.sum())
+
+    return max(_THRESHOLDS, key=f2)

@@ -71,7 +71,7 @@ def train_chain(
     penalty: float = 1.0,
     text_col: str = "text",
 ) -> ClassifierChain:
-    """Fit a chain on the label columns ``categories``, in that order.
+    """Fit a chain on the label columns ``categories``, in that order, and its threshold out of fold.
 
     It learns from at most ``max_rows`` distinct texts and ``max_terms`` terms, which bounds what
     reaches the driver. Copies of a text count once, with their highest label. A null label leaves
@@ -88,13 +88,11 @@ def train_chain(
     return fit_chain(categories, terms, fitted["present"].to_numpy(), truth, fold, penalty)
 
 
-def score_toxicity(
-    docs: DataFrame, chain: ClassifierChain, *, threshold: float = 0.5, text_col: str = "text"
-) -> DataFrame:
-    """Add ``p_<category>`` for each link, and ``is_toxic`` where any of them reaches ``threshold``.
+def score_toxicity(docs: DataFrame, chain: ClassifierChain, *, text_col: str = "text") -> DataFrame:
+    """Add ``p_<category>`` for each link, and ``is_toxic`` where one reaches the chain's threshold.
 
-    Texts of any length are read whole, and a null one counts as empty. Rows are scored on their own,
-    without a shuffle, so repeated rows get equal scores.
+    Texts of any length are read whole, and a null one counts as empty. Rows are scored on their
+    own, without a shuffle, so repeated rows get equal scores.
     """
     find = _term_finder(chain.terms)
     score = frames.column_function(lambda text: chain.probabilities(find(text)), "array<double>")
@@ -102,7 +100,7 @@ def score_toxicity(
         F.struct("*").alias("row"), score(F.col(text_col).cast("binary")).alias("chances")
     )
     chances = {f"p_{name}": F.col("chances")[link] for link, name in enumerate(chain.categories)}
-    return frames.unpack(scored, {**chances, "is_toxic": F.array_max("chances") >= threshold})
+    return frames.unpack(scored, {**chances, "is_toxic": F.array_max("chances") >= chain.threshold})
 
 
 def _words(text: bytes | None) -> set[str]:
