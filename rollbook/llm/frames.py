@@ -51,10 +51,15 @@ def as_bytes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
 
 
+def per_document(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus: a join never broadcasts it, and sorts no texts."""
+    return table.hint("shuffle_hash")
+
+
 def attach(docs: DataFrame, keys: Mapping[str, Column], table: DataFrame) -> DataFrame:
     """Look each row up in ``table``, holding its own columns apart in the struct ``row``."""
     packed = docs.select(F.struct("*").alias("row"), *(key.alias(n) for n, key in keys.items()))
-    return lookup(packed, table, list(keys), nulls_match=True)
+    return lookup(packed, per_document(table), list(keys), nulls_match=True)
 
 
 def unpack(attached: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
