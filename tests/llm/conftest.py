@@ -1,0 +1,17 @@
+import pytest
+
+from rollbook.sources import scratch
+from tests.support.sessions import physical_plan
+
+
+@pytest.fixture
+def step_plans(monkeypatch):
+    """The plans of all scratch tables that are written during the test."""
+    plans, write = [], scratch.write_parquet
+
+    def recording(rows, *arguments):
+        plans.append(physical_plan(rows))
+        write(rows, *arguments)
+
+    monkeypatch.setattr(scratch, "write_parquet", recording)
+    return plans
