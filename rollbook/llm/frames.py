@@ -15,6 +15,7 @@ from rollbook.sources.scratch import materialize_result
 from rollbook.sources.shipping import ship_package
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # So many rows are Python objects at a time.
 _SLICE = 512
@@ -74,6 +75,13 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def prepare_python(spark: SparkSession) -> None:
+    """Send the package to the executors, and keep Arrow batches small unless told otherwise."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema in DDL."""
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -86,15 +94,19 @@ def record_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.Reco
 
 
 def tuples(columns: Iterable[pa.Array]) -> Iterator[tuple]:
-    """The rows of equally long Arrow columns."""
+    """The rows of equally long Arrow columns. Lists come as NumPy arrays."""
     columns = list(columns)
     for start in range(0, len(columns[0]), _SLICE):
-        yield from zip(*(column.slice(start, _SLICE).to_pylist() for column in columns))
+        yield from zip(*(_values(column.slice(start, _SLICE)) for column in columns))
+
+
+def _values(column: pa.Array) -> Iterable:
+    return column.to_numpy(False) if pa.types.is_list(column.type) else column.to_pylist()
 
 
 def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """The tuples that ``function`` yields for the values of each row, carried by Arrow."""
-    ship_package(rows.sparkSession)
+    prepare_python(rows.sparkSession)
     target = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,11 +118,12 @@ def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
 
 def column_function(function: Callable, result_type: str) -> Callable[..., Column]:
     """A function of columns that applies ``function`` to each row's values, carried by Arrow."""
-    ship_package(SparkSession.active())
+    prepare_python(SparkSession.active())
     target = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
     def apply(*columns: pa.Array) -> pa.Array:
         return pa.array([function(*row) for row in tuples(columns)], target)
 
-    return apply
+    # Spark would otherwise inline the call wherever its result is used, and so repeat it.
+    return apply.asNondeterministic()

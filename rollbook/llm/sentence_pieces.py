@@ -21,7 +21,8 @@ from rollbook.llm.viterbi import Segmenter
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE = "▁"
-_REMEMBERED_WORDS = 400_000
+_PAIR_SLOTS = 1 << 20
+_REMEMBERED_RUNS = 250_000
 _LONGEST_REMEMBERED = 32
 
 
@@ -30,51 +31,62 @@ class Tokenizer:
 
     def __init__(self, model: bytes):
         self._model = processor = SentencePieceProcessor(model_proto=model)
-        self._surfaces, self._ids, self._byte_ids, scores = [], {}, {}, {}
+        surfaces, self._ids, self._byte_ids, scores = [], {}, {}, {}
         for number in range(processor.vocab_size()):
             piece = processor.id_to_piece(number)
             if processor.is_byte(number):
                 self._byte_ids[int(piece[1:-1], 16)] = number
-                self._surfaces.append(bytes.fromhex(piece[3:-1]))
+                surfaces.append(bytes.fromhex(piece[3:-1]))
             elif processor.is_control(number) or processor.is_unknown(number):
-                self._surfaces.append(processor.decode([number]).encode())
+                surfaces.append(processor.decode([number]).encode())
             else:
-                self._surfaces.append(piece.replace(_SPACE, " ").encode())
+                surfaces.append(piece.replace(_SPACE, " ").encode())
                 if not processor.is_unused(number):
                     scores[piece], self._ids[piece] = processor.get_score(number), _packed([number])
-        if any(_SPACE in piece.lstrip(_SPACE) for piece in scores):
-            raise ValueError("models whose pieces reach across words are not supported")
+        self._surfaces = np.array(surfaces, object)
         self._segmenter = Segmenter(scores, byte_pairs=_merges_pairs(processor))
         self._adds_space = processor.normalize("a").startswith(_SPACE)
-        self._words: dict[str, bytes] = {}
+        self._joinable = np.zeros(_PAIR_SLOTS, bool)
+        for piece in scores:
+            self._joinable[_pair_slots(_code_points(piece))] = True
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a text. All paths converge where a word begins, so words can be remembered."""
-        normalised = self._model.normalize(text)
-        words = normalised.replace(_SPACE, f" {_SPACE}").replace(f"{_SPACE} ", _SPACE).split(" ")
-        known = self._words.get
-        packed = b"".join([known(word) or self._encode_word(word) for word in words])
+        """The ids of a text.
+
+        All paths converge between two characters that no piece holds side by side. So the runs
+        between such places, mostly words, are encoded on their own, and short ones are remembered.
+        """
+        points = _code_points(self._model.normalize(text))
+        cuts = np.flatnonzero(~self._joinable[_pair_slots(points)]) + 1
+        runs = np.insert(points, cuts, ord(" ")).tobytes().decode("utf-32-le").split(" ")
+        known = self._recent.get
+        packed = b"".join([known(run) or self._encode_run(run) for run in runs])
         return np.frombuffer(packed, np.int32)
 
     def decode(self, ids: Sequence[int | None]) -> str:
-        """The text of ids. One that is null or outside the vocabulary reads as the unknown piece."""
-        size = len(self._surfaces)
-        if None in ids or min(ids, default=0) < 0 or max(ids, default=0) >= size:
-            ids = [n if n is not None and 0 <= n < size else self._model.unk_id() for n in ids]
-        text = b"".join(map(self._surfaces.__getitem__, ids)).decode(errors="replace")
-        first = next((self._model.id_to_piece(n) for n in ids if self._surfaces[n]), "")
+        """The text of ids. One that is null or outside the vocabulary reads as unknown."""
+        ids = np.asarray(ids, float)
+        known = (ids >= 0) & (ids < len(self._surfaces))
+        ids = np.where(known, ids, self._model.unk_id()).astype(int)
+        text = b"".join(self._surfaces[ids].tolist()).decode(errors="replace")
+        first = next((self._model.id_to_piece(int(n)) for n in ids if self._surfaces[n]), "")
         return text[1:] if self._adds_space and first.startswith(_SPACE) else text
 
-    def _encode_word(self, word: str) -> bytes:
-        packed = bytearray()
-        for pieces in self._segmenter.stream(word):
-            for piece in pieces:
-                packed += self._ids.get(piece) or self._fall_back(piece)
-        packed = bytes(packed)
-        if len(word) <= _LONGEST_REMEMBERED:
-            if len(self._words) >= _REMEMBERED_WORDS:
-                self._words.clear()
-            self._words[word] = packed
+    def _encode_run(self, run: str) -> bytes:
+        packed = self._older.get(run) or b"".join(
+            [
+                self._ids.get(piece) or self._fall_back(piece)
+                for pieces in self._segmenter.stream(run)
+                for piece in pieces
+            ]
+        )
+        if len(run) <= _LONGEST_REMEMBERED:
+            if len(self._recent) >= _REMEMBERED_RUNS:
+                self._older = self._recent.copy()
+                self._recent.clear()
+            self._recent[run] = packed
         return packed
 
     def _fall_back(self, character: str) -> bytes:
@@ -83,6 +95,15 @@ class Tokenizer:
         return _packed([self._byte_ids[byte] for byte in character.encode()])
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _pair_slots(points: np.ndarray) -> np.ndarray:
+    """A hash of each two adjacent characters. A collision only leaves a run longer than need be."""
+    return (points[:-1] * 1_021 + points[1:]) % _PAIR_SLOTS
+
+
 def _packed(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 

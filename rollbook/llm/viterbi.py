@@ -11,11 +11,16 @@ admissible if each two neighbours are what merging makes of their joint text. Ex
 leads to every boundary, and it is the byte-pair encoding.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import batched
+from collections.abc import Iterator, Mapping
+from functools import lru_cache
+from itertools import count, pairwise
 from math import inf
 
-_REMEMBERED_PAIRS = 500_000
+_REMEMBERED_PAIRS = 1_500_000
+
+# Many texts begin alike, so the search's state after this many characters is remembered.
+_OPENING = 6
+_REMEMBERED_OPENINGS = 60_000
 
 # Paths are traced back this many characters apart; doing so at each one would only cost time.
 _COMMIT_EVERY = 64
@@ -24,23 +29,26 @@ _COMMIT_EVERY = 64
 _UNKNOWN_PENALTY = 10.0
 
 
-class _Neighbours(dict):
-    """Whether two pieces may follow each other in a byte-pair encoding; the first may be empty."""
+class _Predecessors(dict):
+    """Whether a piece may follow another in a byte-pair encoding. The empty one is the start."""
+
+    __slots__ = ("_piece", "_scores", "_tally")
 
-    def __init__(self, scores: Mapping[str, float]):
-        self._scores = scores
+    def __init__(self, piece: str, scores: Mapping[str, float], tally: Iterator[int]):
+        self._piece, self._scores, self._tally = piece, scores, tally
 
-    def __missing__(self, pair: tuple[str, str]) -> bool:
-        if len(self) >= _REMEMBERED_PAIRS:
-            self.clear()
-        parts = list("".join(pair))
-        while len(parts) > 1:
-            merges = [self._scores.get(left + right, -inf) for left, right in zip(parts, parts[1:])]
-            if max(merges) == -inf:
-                break
-            place = merges.index(max(merges))
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        self[pair] = admissible = parts == [piece for piece in pair if piece]
+    def __missing__(self, before: str) -> bool:
+        score, parts = self._scores.get, list(before + self._piece)
+        merges = [score(left + right, -inf) for left, right in pairwise(parts)]
+        while (best := max(merges, default=-inf)) > -inf:
+            place = merges.index(best)
+            parts[place] += parts.pop(place + 1)
+            del merges[place]
+            for left in range(max(place - 1, 0), min(place + 1, len(merges))):
+                merges[left] = score(parts[left] + parts[left + 1], -inf)
+        admissible = parts == [piece for piece in (before, self._piece) if piece]
+        if next(self._tally) < _REMEMBERED_PAIRS:
+            self[before] = admissible
         return admissible
 
 
@@ -48,45 +56,61 @@ class Segmenter:
     """Cuts text into the pieces of ``scores``. A character that no piece covers stands alone."""
 
     def __init__(self, scores: Mapping[str, float], *, byte_pairs: bool):
-        self._scores = scores
-        self._neighbours = _Neighbours(scores) if byte_pairs else None
+        self._scores, self._byte_pairs = scores, byte_pairs
         self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        named = {piece: piece for piece in scores}
+        tally = count()
+        longer = {
+            piece: (piece, -len(piece), _Predecessors(piece, scores, tally))
+            for piece in scores
+            if len(piece) > 1
+        }
         windows = {piece[:length] for piece in scores for length in range(len(piece) + 1)} | {""}
-        # For each window, the pieces of two or more characters that it ends with, longest first.
+        # For each window, the pieces of two or more characters that it ends with, longest first,
+        # each with how far back it reaches and the pieces that it may follow.
         self._endings = {
-            window: tuple(named[window[at:]] for at in range(len(window) - 1) if window[at:] in named)
+            window: tuple(longer[window[at:]] for at in range(len(window)) if window[at:] in longer)
             for window in windows
         }
+        self._opening = lru_cache(_REMEMBERED_OPENINGS)(self._open)
 
-    def stream(self, characters: Iterable[str]) -> Iterator[list[str]]:
+    def stream(self, text: str) -> Iterator[list[str]]:
         """The pieces of a text, a few at a time, as they become final."""
-        endings, neighbours = self._endings, self._neighbours
-        window, pointers, totals = "", [""], [0.0]
-        for some in batched(characters, _COMMIT_EVERY):
-            for character in some:
-                window += character
-                while window not in endings:
-                    window = window[1:]
-                if neighbours is None:
-                    piece = self._likeliest(endings[window], character, totals)
-                else:
-                    for piece in endings[window]:
-                        if neighbours[pointers[-len(piece)], piece]:
-                            break
-                    else:
-                        piece = character
-                pointers.append(piece)
-            if boundary := _meeting_point(pointers, len(window)):
+        window, pointers, totals = self._opening(text[:_OPENING])
+        pointers, totals = list(pointers), list(totals)
+        for start in range(_OPENING, len(text), _COMMIT_EVERY):
+            if start > _OPENING and (boundary := _meeting_point(pointers, len(window))):
                 yield _path(pointers, boundary)
                 del pointers[:boundary], totals[:boundary]
+            window = self._advance(window, pointers, totals, text[start : start + _COMMIT_EVERY])
         yield _path(pointers, len(pointers) - 1)
 
-    def _likeliest(self, longer: tuple[str, ...], character: str, totals: list[float]) -> str:
+    def _open(self, characters: str) -> tuple[str, tuple[str, ...], tuple[float, ...]]:
+        pointers, totals = [""], [0.0]
+        return self._advance("", pointers, totals, characters), tuple(pointers), tuple(totals)
+
+    def _advance(self, window: str, pointers: list[str], totals: list[float], text: str) -> str:
+        """Add a backpointer for each character, and return the window after the last."""
+        endings, byte_pairs = self._endings, self._byte_pairs
+        for character in text:
+            window += character
+            while window not in endings:
+                window = window[1:]
+            if not byte_pairs:
+                pointers.append(self._likeliest(endings[window], character, totals))
+                continue
+            for piece, back, may_follow in endings[window]:
+                if may_follow[pointers[back]]:
+                    pointers.append(piece)
+                    break
+            else:
+                pointers.append(character)
+        return window
+
+    def _likeliest(self, longer: tuple[tuple, ...], character: str, totals: list[float]) -> str:
         def total(piece: str) -> float:
             return totals[-len(piece)] + self._scores.get(piece, self._unknown_score)
 
-        best = max((*longer, character), key=total)
+        best = max([*(ending[0] for ending in longer), character], key=total)
         totals.append(total(best))
         return best
 

@@ -1,4 +1,4 @@
-from itertools import chain, cycle, islice
+from itertools import chain, islice
 
 import pytest
 from hypothesis import given, settings
@@ -9,6 +9,7 @@ from rollbook.llm import queries
 from rollbook.llm.sentence_pieces import Tokenizer, decode_documents, encode_documents, read_model
 from rollbook.llm.viterbi import Segmenter
 from tests.llm.corpora import documents, prose, with_clashing_columns
+from tests.support.sessions import physical_plan
 
 UNIGRAMS = {"a": -3.0, "b": -3.5, "ab": -4.0, "ba": -3.75, "aab": -8.0, "abab": -6.5, "bbb": -5.0}
 PARTS = [*"aeth \n\t\0é梦😀▁", "  ", "ing", "the", "<s>", "<0x41>", "12", "=" * 9, " " * 17]
@@ -45,7 +46,7 @@ def test_a_unigram_path_has_the_greatest_score(runs):
 
 @pytest.mark.parametrize("byte_pairs", [False, True])
 def test_pieces_are_committed_while_the_stream_goes_on(byte_pairs):
-    commits = Segmenter(UNIGRAMS, byte_pairs=byte_pairs).stream(cycle("aabbbab"))
+    commits = Segmenter(UNIGRAMS, byte_pairs=byte_pairs).stream("aabbbab" * 10_000_000)
     assert all(len("".join(pieces)) < 100 for pieces in islice(commits, 50))
 
 
@@ -79,6 +80,8 @@ def test_an_empty_table(spark, model):
 
 def test_the_query_round_trips(spark, sample_dir, own_encoder):
     texts = dict(queries.read_table(spark, sample_dir, "documents")["doc_id", "text"].collect())
-    rows = queries.token_ids(spark, sample_dir).collect()
+    result = queries.token_ids(spark, sample_dir)
+    assert physical_plan(result).count("apply(") == 2
+    rows = result.collect()
     assert len(rows) == len(texts) and all(row.round_trips for row in rows)
     assert all(row.token_ids == own_encoder.encode(texts[row.doc_id]) for row in rows)
