@@ -1,41 +1,130 @@
-"""JSON held in text columns."""
+"""JSON held in text columns.
+
+Spark's parser is quick, but refuses repeated keys, deep nesting and long numbers or keys, all of
+which the standard allows. What it refuses gets a second reading here, by regular expressions and
+array functions that neither recurse nor have limits.
+"""
+
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPENER_SQL = r"left(trim(LEADING ' \t\n\r' FROM {0}), 1)"
+# The JSON grammar, but for the pairing of brackets. Possessive repeats keep matching off the stack.
+_BLANKS = r"[ \t\n\r]*+"
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+"'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_SCALAR = f"{_STRING}|{_NUMBER}|true|false"
+_KEY = f"{_STRING}{_BLANKS}:{_BLANKS}"
+_ITEM = (
+    rf"(?:\[{_BLANKS}(?!\])|\{{{_BLANKS}{_KEY})*+"
+    rf"(?>{_SCALAR}|null|\[{_BLANKS}\]|\{{{_BLANKS}\}})[\]}} \t\n\r]*+"
+)
+_ITEMS = rf"\A{_BLANKS}{_ITEM}(?:,{_BLANKS}(?:{_KEY})?+{_ITEM})*+\z"
+
+_ESCAPES_APART = r"[^\\]++|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\u....|\\."
+
+# No text this short can reach a limit of Spark's parser.
+_WITHIN_LIMITS = 1_000
+
+_OPENER_SQL = r"left(trim(LEADING ' \t\n\r' FROM $text), 1)"
 
 # Spark's parser stops after the first value and ignores what follows. So the text is parsed as
 # the first element of an array, and the second must turn out to be the marker we put there. The
 # marker is the text's own digest, which the text cannot contain.
-IS_JSON_SQL = (
-    _OPENER_SQL + " IN ('{{', '[') AND md5({0}) <=> try_variant_get("
-    """try_parse_json(concat('[', {0}, ',"', md5({0}), '"]')), '$[1]', 'string')"""
+_PARSES_SQL = """md5($text) <=> try_variant_get(
+    try_parse_json(concat('[', $text, ',"', md5($text), '"]')), '$[1]', 'string')"""
+
+# A comma closes and reopens the kind of bracket that it needs around it: braces if a key follows.
+_BRACKETS_SQL = (
+    rf"""replace(replace(replace(regexp_replace($text, r'{_STRING}|[^"\[\]{{}},:]++', ''),"""
+    " ',:', '}{'), ',', ']['), ':', '')"
 )
 
+# A bracket's depth follows from its place and from the number of its own sort before it. Ordered
+# by depth and place, the nth opening bracket is the partner of the nth closing one.
+_PAIRED_SQL = f"""forall(
+    array(transform(split({_BRACKETS_SQL}, ''), (symbol, place) -> struct(symbol, place))),
+    brackets -> forall(
+        zip_with(
+            sort_array(transform(filter(brackets, b -> b.symbol IN ('[', '{{')),
+                (b, n) -> struct(2 * n - b.place AS depth, b.place, b.symbol = '[' AS square))),
+            sort_array(transform(filter(brackets, b -> b.symbol IN (']', '}}')),
+                (b, n) -> struct(b.place - 2 * n - 1 AS depth, b.place, b.symbol = ']' AS square))),
+            (opening, closing) -> closing.depth >= 0 AND opening.square = closing.square),
+        paired -> paired <=> true))"""
+
+_IS_JSON_SQL = (
+    f"{_OPENER_SQL} IN ('{{', '[') AND ({_PARSES_SQL} OR $text RLIKE r'{_ITEMS}' AND {_PAIRED_SQL})"
+)
+
+# The same in the form that checks take, with the column as {0}.
+IS_JSON_SQL = _IS_JSON_SQL.replace("{", "{{").replace("}", "}}").replace("$text", "{0}")
+
 
 def is_json(text: str) -> Column:
     """Whether the named column is exactly one well-formed JSON object or array; null for null.
 
-    An object that repeats a key is refused, as is text beyond the limits of Spark's parser,
-    such as 1,000 levels of nesting.
+    Any size, any depth and repeated keys pass.
     """
     return F.expr(IS_JSON_SQL.format(text))
 
 
 def json_kind(text: str) -> Column:
     """'object' or 'array', for text that ``is_json`` accepts."""
-    return F.when(F.expr(_OPENER_SQL.format(text)) == "{", "object").otherwise("array")
+    return F.when(F.expr(_OPENER_SQL.replace("$text", text)) == "{", "object").otherwise("array")
 
 
 def json_value(text: str, path: str) -> Column:
-    """The scalar at ``path`` as text; null if it is missing, null, an object or an array."""
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), path, "variant"))
+    """The scalar at a path such as ``$.a.b`` as text; null if missing, null, an object or an array.
 
-    def if_scalar(value: Column) -> Column:
-        # A nested value looks the same as a string holding JSON. Only then is the type looked up.
-        looks_nested = F.left(value, F.lit(1)).isin("{", "[")
-        return F.when(~looks_nested | (kind == "STRING"), value)
+    Integers keep their spelling. Where a key is repeated, its first value counts.
+    """
+    if not re.fullmatch(r"\$(\.\w+)+", path):
+        raise ValueError(f"{path} is not a path of keys")
+    scanned = F.when(is_json(text), _scan_for(text, path.split(".")[1:]))
+
+    def unless_doubtful(value: Column) -> Column:
+        # Spark gives a nested value just like a string that holds JSON, and -0 just like 0.
+        doubtful = F.left(value, F.lit(1)).isin("{", "[") | (value == "0")
+        return F.when(doubtful | (F.octet_length(text) > _WITHIN_LIMITS), scanned).otherwise(value)
 
     # Bound to a lambda's argument, the value is extracted once instead of once per use.
-    return F.transform(F.array(F.get_json_object(text, path)), if_scalar)[0]
+    return F.transform(F.array(F.get_json_object(text, path)), unless_doubtful)[0]
+
+
+def _scan_for(text: str, keys: list[str]) -> Column:
+    """Walk the brackets and members of well-formed JSON, counting how many keys are on the path."""
+    tokens = F.regexp_extract_all(text, F.lit(rf"{_KEY}(?:{_SCALAR})?+|{_STRING}|[\[\]{{}}]"), 0)
+
+    def step(state: Column, token: Column) -> Column:
+        depth = state["depth"]
+        on_path = (state["matched"] >= depth - 1) & (depth <= len(keys)) & token.rlike(f"^{_KEY}")
+        wanted = _decoded(F.regexp_extract(token, _STRING, 0)) == F.get(F.lit(keys), depth - 1)
+        value = F.when(wanted & (depth == len(keys)), F.regexp_replace(token, f"^{_KEY}", ""))
+        member = state.withField("matched", F.when(wanted, depth).otherwise(depth - 1))
+        return (
+            F.when(token.isin("[", "{"), state.withField("depth", depth + 1))
+            .when(token.isin("]", "}"), state.withField("depth", depth - 1))
+            .when(state["value"].isNull() & on_path, member.withField("value", value))
+            .otherwise(state)
+        )
+
+    def finish(state: Column) -> Column:
+        value = state["value"]
+        return F.when(value.startswith('"'), _decoded(value)).when(value != "", value)
+
+    start = F.expr("struct(0 AS depth, 0 AS matched, CAST(NULL AS STRING) AS value)")
+    return F.aggregate(tokens, start, step, finish)
+
+
+def _decoded(literal: Column) -> Column:
+    """The text of a JSON string. Only single escapes go through the parser."""
+
+    def plain(part: Column) -> Column:
+        parsed = F.get_json_object(F.concat(F.lit('["'), part, F.lit('"]')), "$[0]")
+        return F.when(part.startswith("\\"), parsed).otherwise(part)
+
+    body = F.substring(literal, 2, F.length(literal) - 2)
+    parts = F.regexp_extract_all(body, F.lit(_ESCAPES_APART), 0)
+    return F.array_join(F.transform(parts, plain), "")

@@ -1,6 +1,6 @@
 """Timestamps. They carry no zone, so no result depends on the session's time zone."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,12 @@ def run_time(now: datetime | None = None) -> datetime:
     return now or datetime.now()
 
 
+def utc_time(now: datetime | None = None) -> datetime:
+    """The caller's instant, or else the clock's, as UTC time. One without a zone is UTC."""
+    now = now or datetime.now(UTC)
+    return now.astimezone(UTC).replace(tzinfo=None) if now.tzinfo else now
+
+
 def timestamp(moment: datetime) -> Column:
     """A literal timestamp without zone."""
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")

@@ -1,7 +1,8 @@
 """Column expressions. The broken JSON and timestamps here are made up for the tests."""
 
 import json
-from datetime import datetime
+import random
+from datetime import UTC, datetime
 from decimal import Decimal
 
 from hypothesis import given, settings
@@ -11,7 +12,14 @@ from rollbook.functions.numbers import raised_by, whole_points
 from rollbook.functions.payloads import is_json, json_value
 from rollbook.functions.terms import is_term, term_of
 from rollbook.functions.text import folded, mentions, text_length
-from rollbook.functions.times import OPEN_END, parse_timestamp, run_time, timestamp, timestamp_text
+from rollbook.functions.times import (
+    OPEN_END,
+    parse_timestamp,
+    run_time,
+    timestamp,
+    timestamp_text,
+    utc_time,
+)
 from rollbook.sources.inputs import literal_rows
 
 
@@ -70,6 +78,11 @@ def test_run_time_is_the_callers_or_the_clocks():
     assert datetime.now() <= run_time() <= datetime.now()
 
 
+def test_utc_time_converts_the_callers_zone():
+    assert utc_time(datetime.fromisoformat("2024-07-01T02:00+02:00")) == datetime(2024, 7, 1)
+    assert datetime.now(UTC) <= utc_time().replace(tzinfo=UTC) <= datetime.now(UTC)
+
+
 def test_json_is_exactly_one_object_or_array(spark):
     good = dict.fromkeys(["{}", "[1]", ' \t{"a":[null]}\r\n', json.dumps(["é" * 50_000])], True)
     bad = ["", "1", '"a"', "null", "{", "{} x", "{}{}", "{},{}", "{}]", '{},"x"]', "[1,]"]
@@ -94,3 +107,47 @@ def test_json_value_gives_scalars_only(spark):
     scalars = {'{"a":"\\u00f3"}': "ó", '{"a":7}': "7", '{"a":true}': "true", '{"a":"[1]"}': "[1]"}
     others = ['{"a":[1]}', '{"a":{}}', '{"a":null}', '{"A":1}', '[{"a":1}]', '{"b":{"a":1}}']
     assert_maps(spark, json_value("x", "$.a"), scalars | {'{"a":""}': ""} | dict.fromkeys(others))
+
+
+DEEP = '[{"k":' * 20_000 + "[]" + "}]" * 20_000
+LONG_NUMBER = "-" + "9" * 5_000
+BEYOND_PARSER_LIMITS = [f'"z":{DEEP}', f'"z":{LONG_NUMBER}', f'"{"z" * 100_000}":1', '"z":1,"z":2']
+
+
+def test_json_has_no_limits(spark):
+    good = {f"{{{member}}}": True for member in BEYOND_PARSER_LIMITS} | {DEEP: True}
+    bad = [DEEP[:-1], DEEP + "]", DEEP[:-2] + "]}", f"{DEEP},{DEEP}"]
+    bad.append(DEEP.replace("[]", '[1,"k":2]'))
+    assert_maps(spark, is_json("x"), good | dict.fromkeys(bad, False))
+
+
+def test_the_second_reading_agrees_with_pythons_parser(spark):
+    """A repeated key makes Spark's parser refuse each text."""
+    draw = random.Random(1)
+    valid = ['{"a":[1,{"b":{}},[]], "c":"]\\"{,:"}']
+    valid += ['[[ ], {"a" :-1.5e+3,"b":null},true,"\\u00e9"]']
+    texts = {}
+    for _ in range(3_000):
+        text = draw.choice(valid)
+        for _ in range(draw.randrange(3)):
+            place, symbol = draw.randrange(len(text)), draw.choice([*'[]{},:" 0\\', "", '"k":'])
+            text = text[:place] + symbol + text[place + draw.randrange(2) :]
+        text = f'[{{"z":1,"z":2}},{text}]'
+        try:
+            texts[text] = bool(json.loads(text))
+        except ValueError:
+            texts[text] = False
+    assert sum(texts.values()) > 100
+    assert_maps(spark, is_json("x"), texts)
+
+
+def test_json_value_has_no_limits_and_keeps_integers_as_written(spark):
+    values = {'"\\n\\ud83d\\ude00[\\\\"': "\n😀[\\", LONG_NUMBER: LONG_NUMBER, "-0": "-0", '""': ""}
+    values |= {"false": "false", '"null"': "null", "null": None, '{"a":1}': None}
+    expected = {
+        f'{{"b":{{"a":2}},{member},"\\u0061" : {written}}}': value
+        for member in [*BEYOND_PARSER_LIMITS, '"z":"a"']
+        for written, value in values.items()
+    }
+    assert_maps(spark, json_value("x", "$.a"), expected | {DEEP: None, '{"a":0': None})
+    assert_maps(spark, json_value("x", "$.a.b"), {'{"c":{"b":1},"a":{"a":[],"b":-0}}': "-0"})
