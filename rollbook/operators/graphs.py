@@ -1,19 +1,17 @@
-"""Reachability in a directed graph that may be deep and may have rings."""
+"""Reachability in a directed graph that may be deep, and may have rings and hubs."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import rows_in, union_all
+from rollbook.operators.joins import Pairing, lookup, rows_in, union_all
 from rollbook.sources.scratch import materialize
 
-# Strides taken between two writes of the pairs found so far.
+# Strides taken between two writes of newly found pairs.
 _STRIDES_PER_PASS = 4
-# Most graphs end before this depth, and for them longer strides cost more than they save.
-_SHALLOW = 16
-# Strides are doubled only while that leaves at most this many times the graph's edges.
-_STRIDE_BUDGET = 4
+# A node is bridged by longer edges only if that makes at most this many for each one that it has.
+_BRIDGES_PER_EDGE = 2
 
 
 def shortest_paths(
@@ -24,50 +22,59 @@ def shortest_paths(
     ``edges`` has ``source``, ``target`` and the ``within`` columns, which keep separate graphs
     apart. ``origins`` names the sources wanted; by default these are all.
 
-    The search is breadth first. In a deep graph it doubles its stride whenever the longer edges
-    are few enough, so a long chain takes a logarithmic number of steps, and a hub never makes it
-    pair up nodes that no origin asked for.
+    Each pass extends only the pairs that the last one ended on, and writes only those that are new
+    or nearer. A hub's pairs are spread over tasks. Between passes, edges of twice the length bridge
+    every node where that is cheap, so a long chain takes a logarithmic number of passes whatever
+    hubs there are elsewhere.
     """
     pair = [*within, "source", "target"]
-    stride_edges = materialize(_distinct_pairs(edges, pair))
-    first = stride_edges if origins is None else rows_in(stride_edges, origins, pair[:-1])
-    reached = first.withColumn("hops", F.lit(1))
-    depth = stride = 1
-    budget = None
+    direct = edges.select(*pair).where("source != target").distinct()
+    strides = longest = materialize(direct.withColumn("hops", F.lit(1)))
+    known = frontier = strides if origins is None else rows_in(strides, origins, pair[:-1])
     while True:
-        found = [reached]
-        frontier = reached.where(F.col("hops") > depth - stride)
+        onward, found = Pairing(_leaving(strides), [*within, "_via"]), []
         for _ in range(_STRIDES_PER_PASS):
-            further = _extend(frontier, stride_edges, within).where("source != target")
-            frontier = further.groupBy(*pair).agg((F.min("hops") + stride).alias("hops"))
+            frontier = _joined_up(onward.pairs(_arriving(frontier)), pair)
             found.append(frontier)
-            depth += stride
-        reached = materialize(union_all(found).groupBy(*pair).agg(F.min("hops").alias("hops")))
-        if reached.where(F.col("hops") == depth).isEmpty():
-            return reached
-        if depth >= _SHALLOW:
-            budget = budget or _STRIDE_BUDGET * stride_edges.count()
-            if _two_step_walks(stride_edges, within) <= budget:
-                doubled = _extend(stride_edges, stride_edges, within)
-                stride_edges = materialize(_distinct_pairs(doubled, pair))
-                stride *= 2
+        new = materialize(_news(known, found, pair))
+        known, frontier = known.unionByName(new.drop("open")), new.where("open").drop("open")
+        if frontier.isEmpty():
+            return materialize(known.groupBy(*pair).agg(F.min("hops").alias("hops")))
+        longest = materialize(_bridges(longest, within))
+        strides = strides.unionByName(longest)
 
 
-def _distinct_pairs(edges: DataFrame, pair: Sequence[str]) -> DataFrame:
-    return edges.select(*pair).where("source != target").distinct()
+def _arriving(paths: DataFrame) -> DataFrame:
+    return paths.withColumnRenamed("target", "_via")
 
 
-def _extend(paths: DataFrame, edges: DataFrame, within: Sequence[str]) -> DataFrame:
-    onward = edges.withColumnRenamed("source", "_via")
-    return paths.withColumnRenamed("target", "_via").join(onward, [*within, "_via"]).drop("_via")
+def _leaving(paths: DataFrame) -> DataFrame:
+    return paths.withColumnsRenamed({"source": "_via", "hops": "_further"})
 
 
-def _two_step_walks(edges: DataFrame, within: Sequence[str]) -> float:
-    """How many rows joining the edges to themselves would give, from node degrees alone."""
+def _joined_up(halves: DataFrame, pair: Sequence[str]) -> DataFrame:
+    hops = F.min(F.col("hops") + F.col("_further")).alias("hops")
+    return halves.where("source != target").groupBy(*pair).agg(hops)
 
-    def degrees(end: str) -> DataFrame:
-        nodes = edges.groupBy(*within, F.col(end).alias("node"))
-        return nodes.agg(F.count("*").cast("double").alias(end))
 
-    nodes = degrees("source").join(degrees("target"), [*within, "node"])
-    return nodes.agg(F.sum(F.col("source") * F.col("target"))).first()[0] or 0
+def _news(known: DataFrame, found: Sequence[DataFrame], pair: Sequence[str]) -> DataFrame:
+    """The found pairs that are new or nearer. Those of the last stride alone are ``open``."""
+    old = known.withColumn("old", F.col("hops"))
+    extended = [paths.withColumn("extended", F.col("hops")) for paths in found[:-1]]
+    return (
+        union_all([old, *extended, found[-1]])
+        .groupBy(*pair)
+        .agg(*[F.min(name).alias(name) for name in ("hops", "old", "extended")])
+        .where("NOT hops <=> old")
+        .select(*pair, "hops", F.expr("NOT hops <=> extended").alias("open"))
+    )
+
+
+def _bridges(edges: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Two edges in a row, as one, over each node whose edges in and out make few pairs."""
+    node = [*within, "_via"]
+    ends = union_all([_arriving(edges), _leaving(edges)]).groupBy(*node)
+    ins, outs = F.count("source").cast("double"), F.count("target")
+    cheap = ends.agg((ins * outs <= _BRIDGES_PER_EDGE * (ins + outs)).alias("cheap")).where("cheap")
+    passing = lookup(_leaving(edges), cheap, node, "semi")
+    return _joined_up(_arriving(edges).join(passing, node), [*within, "source", "target"])

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.logic import is_true
+from rollbook.sources.scratch import materialize
 
 
 def lookup(
@@ -70,28 +71,39 @@ def flag_parents(rows: DataFrame, parents: DataFrame, column: str, flag: str) ->
     return lookup(rows, present, [column]).withColumn(flag, is_true(flag))
 
 
-def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str], block: int = 256) -> DataFrame:
-    """An inner join whose pairs are themselves the result, with many rows per key on both sides.
+class Pairing:
+    """Inner joins whose pairs are themselves the result, with many rows per key on both sides.
 
     Such a key can look small to adaptive execution and still give one task most of the pairs. So
     its right rows are dealt into blocks of about ``block``, and each block meets the left rows in a
-    task of its own.
+    task of its own. The crowded keys are found once, for any number of left sides.
     """
-    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / block).alias("_blocks"))
-    crowded = sizes.where(F.col("_blocks") > 1)
-    if crowded.isEmpty():
-        return lookup(left, right, keys, "inner")
-    blocks = F.coalesce("_blocks", F.lit(1))
-    # Naming the number of partitions keeps Spark from merging them again for their small input.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def in_blocks(rows: DataFrame, number: Column) -> DataFrame:
-        numbered = lookup(rows, crowded, keys).withColumn("_block", number).drop("_blocks")
-        return numbered.repartition(partitions, *keys, "_block")
-
-    copied = in_blocks(left, F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = in_blocks(right, F.pmod(F.xxhash64(*right.columns), blocks))
-    return copied.join(dealt, [*keys, "_block"]).drop("_block")
+
+    def __init__(self, right: DataFrame, keys: Sequence[str], block: int = 256):
+        self._right, self._keys = right, keys
+        sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / block).alias("_blocks"))
+        crowded = materialize(sizes.where(F.col("_blocks") > 1))
+        self._crowded = None if crowded.isEmpty() else crowded
+
+    def pairs(self, left: DataFrame) -> DataFrame:
+        """Each left row with each right row of its key."""
+        if self._crowded is None:
+            return lookup(left, self._right, self._keys, "inner")
+        blocks = F.coalesce("_blocks", F.lit(1))
+        copied = self._in_blocks(left, F.explode(F.sequence(F.lit(0), blocks - 1)))
+        dealt = self._in_blocks(self._right, F.pmod(F.xxhash64(*self._right.columns), blocks))
+        return copied.join(dealt, [*self._keys, "_block"]).drop("_block")
+
+    def _in_blocks(self, rows: DataFrame, number: Column) -> DataFrame:
+        # Naming the number of partitions keeps Spark from merging them again for their small input.
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        numbered = lookup(rows, self._crowded, self._keys).withColumn("_block", number)
+        return numbered.drop("_blocks").repartition(partitions, *self._keys, "_block")
+
+
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str], block: int = 256) -> DataFrame:
+    """A single ``Pairing``."""
+    return Pairing(right, keys, block).pairs(left)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -50,13 +50,12 @@ def standing_permissions(log: DataFrame) -> DataFrame:
     return standing.where(F.col("action") != "REVOKE").drop("record_id")
 
 
-def resolve_permissions(log: DataFrame) -> DataFrame:
-    """Per grantee and covered object, whether it is ``granted``, and whether it is ``allowed``."""
+def held_permissions(log: DataFrame) -> DataFrame:
+    """Per grantee and ``scope``, what their own entries and those of their roles come to."""
     own = standing_permissions(log)
     of_roles = own.withColumnRenamed("grantee", "role_name")
     inherited = pair_up(of_roles, role_members(log), [DATABASE, "role_name"])
-    # Entries merge per scope before a wide scope is multiplied by the objects in it.
-    held = (
+    return (
         own.unionByName(inherited.withColumnRenamed("member", "grantee").select(*own.columns))
         .groupBy(DATABASE, "grantee", F.struct("schema_name", "object_name").alias("scope"))
         .agg(
@@ -64,6 +63,10 @@ def resolve_permissions(log: DataFrame) -> DataFrame:
             F.bool_and(F.col("action") == "GRANT").alias("allowed"),
         )
     )
+
+
+def resolve_permissions(log: DataFrame, held: DataFrame) -> DataFrame:
+    """Per grantee and covered object, whether it is ``granted``, and whether it is ``allowed``."""
     itself, no_name = F.struct("schema_name", "object_name"), F.lit(None).cast("string")
     schema = itself.withField("object_name", no_name)
     scopes = F.array(itself, schema, schema.withField("schema_name", no_name))
@@ -80,7 +83,8 @@ def effective_permissions(
     spark: SparkSession, input_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Report who may read which object once roles, scopes, denials and revokes are resolved."""
-    return resolve_permissions(Store(spark, input_dir, store_dir).input("audit_log"))
+    log = Store(spark, input_dir, store_dir).input("audit_log")
+    return resolve_permissions(log, held_permissions(log))
 
 
 def nested_role_members(
@@ -128,11 +132,14 @@ def denied_tables_behind_views(
     behind = rows_in(behind, views, [DATABASE, "view_name"])
 
     roles = records(log, _MEMBERSHIP_ACTIONS, ["role_name"])
-    roles = roles.select(DATABASE, F.col("role_name").alias("user_name"))
-    rights = resolve_permissions(log).select(
+    roles = roles.select(DATABASE, F.col("role_name").alias("grantee"))
+    held = materialize(rows_not_in(held_permissions(log), roles, [DATABASE, "grantee"]))
+    # Only the scopes of users with a denial are multiplied by the objects in them.
+    held = rows_in(held, held.where(~F.col("allowed")), [DATABASE, "grantee"])
+    rights = resolve_permissions(log, held).select(
         DATABASE, F.col("grantee").alias("user_name"), qualified_name().alias("name"), "allowed"
     )
-    rights = materialize(rows_not_in(rights, roles, [DATABASE, "user_name"]))
+    rights = materialize(rights)
     readable = rights.where("allowed").withColumnRenamed("name", "view_name")
     denied = rights.where(~F.col("allowed")).withColumnRenamed("name", "table_name")
 

@@ -8,7 +8,7 @@ import pytest
 from rollbook.session import build_session
 from rollbook.store.manifest import write_manifest
 from tests.support.messy import messy_tables
-from tests.support.sessions import SPREAD_OUT, configured
+from tests.support.sessions import SPREAD_OUT, configured, recorded_writes
 from tests.support.tables import Campus, student, write_tables
 
 
@@ -42,14 +42,20 @@ def empty_dir(spark, tmp_path_factory):
     return Campus(spark, tmp_path_factory.mktemp("empty")).input_dir
 
 
+def _samples(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -89,6 +95,13 @@ def stop_at_commit(monkeypatch):
     return run
 
 
+@pytest.fixture
+def writes():
+    """The tables that are written during the test, scratch ones included."""
+    with recorded_writes() as written:
+        yield written
+
+
 @pytest.fixture
 def school(campus):
     """Two students who both take course 1. It is worth 6 credits in each of two degrees.

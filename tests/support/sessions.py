@@ -1,6 +1,14 @@
 """Session settings and plans."""
 
 from contextlib import contextmanager
+from pathlib import Path
+from typing import NamedTuple
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
+import pytest
+
+from rollbook.sources.scratch import write_parquet
 
 # Makes small tables behave like large ones: several partitions, and no broadcasts.
 SPREAD_OUT = {
@@ -25,3 +33,43 @@ def configured(spark, settings):
 def physical_plan(frame):
     """The plan as text. Once the frame has been collected, it is the plan that really ran."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def most_rows_shuffled_by_a_task(spark, job_group):
+    """The most rows that one task of a job group has written to a shuffle."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker, most = spark.sparkContext.statusTracker(), 0
+    for job in tracker.getJobIdsForGroup(job_group):
+        for stage in tracker.getJobInfo(job).stageIds:
+            tasks = context.statusStore().taskList(stage, 0, 1_000)
+            for number in range(tasks.size()):
+                written = tasks.apply(number).taskMetrics().get().shuffleWriteMetrics()
+                most = max(most, written.recordsWritten())
+    return most
+
+
+class Write(NamedTuple):
+    """A written table: its folder, its columns, its plan and the number of rows in each file."""
+
+    folder: Path
+    columns: list[str]
+    plan: str
+    sizes: list[int]
+
+
+@contextmanager
+def recorded_writes():
+    """A list that gets every table written during the block."""
+    written = []
+
+    def recording(rows, path, *arguments):
+        write_parquet(rows, path, *arguments)
+        folder = Path(urlparse(path).path)
+        sizes = [pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")]
+        written.append(Write(folder, rows.columns, physical_plan(rows), sizes))
+
+    with pytest.MonkeyPatch.context() as patch:
+        for module in ("rollbook.sources.scratch", "rollbook.store.tables"):
+            patch.setattr(f"{module}.write_parquet", recording)
+        yield written

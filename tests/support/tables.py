@@ -144,6 +144,11 @@ def enrol(request_id, student_id, course_id, term="24S2", **columns):
     return request(request_id, "enrol", **key) | columns
 
 
+def edit(request_id, student_id, **fields):
+    named = {"person": fields, "named_fields": list(fields)}
+    return request(request_id, "edit_student", student_id=student_id, **named)
+
+
 def activity(activity_id, sheet_id, score, **changes):
     """A valid activity that is an upload of its own, for the enrolment with the sheet's number."""
     return {

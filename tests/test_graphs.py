@@ -7,8 +7,11 @@ import pytest
 from rollbook.operators.chains import find_rings, follow_links, walk_until
 from rollbook.operators.graphs import shortest_paths
 from rollbook.sources.inputs import literal_rows
+from tests.support.sessions import most_rows_shuffled_by_a_task
 from tests.support.tables import bag, values
 
+EDGES = "g string, source int, target int"
+
 
 @pytest.fixture(scope="module")
 def successors():
@@ -94,3 +97,30 @@ def test_shortest_paths_from_an_origin_through_a_hub(spark):
     paths = shortest_paths(literal_rows(spark, edges, "source int, target int"), origins=origins)
 
     assert values(paths) == sorted(distances(edges, 0))
+
+
+def hub(name, size):
+    return [(name, *edge) for n in range(1, size + 1) for edge in ((-n, 0), (0, n))]
+
+
+def test_a_hubs_pairs_are_formed_in_many_tasks(spark, spread_out, configure):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    context = spark.sparkContext
+    context.setJobGroup("hub", "the pairs of one hub")
+    try:
+        paths = shortest_paths(literal_rows(spark, hub("g", 1_500), EDGES), ["g"])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert paths.count() == 1_500 * 1_502
+    assert 0 < most_rows_shuffled_by_a_task(spark, "hub") <= paths.count() / 2
+
+
+def test_a_hub_elsewhere_adds_no_passes_and_no_pair_is_written_again(spark, writes):
+    def tables_written(rows):
+        writes.clear()
+        pairs = shortest_paths(literal_rows(spark, rows, EDGES), ["g"]).count()
+        assert sum(sum(write.sizes) for write in writes) < 2.2 * pairs
+        return len(writes)
+
+    chain = [("chain", n, n + 1) for n in range(100)]
+    assert tables_written(chain + hub("other", 40)) == tables_written(chain) < 20
