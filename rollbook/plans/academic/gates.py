@@ -64,7 +64,7 @@ def credit_gate_strict(
     Under the strict rule a student without a balance in that degree holds 0.
     """
     store = Store(spark, input_dir, store_dir)
-    students = store.table("students").select("student_id", F.col("degree_id").alias("own_degree"))
+    students = store.visible("students").selectExpr("student_id", "degree_id AS own_degree")
     own = F.when(F.col("degree_id") == F.col("own_degree"), F.col("total_credits"))
     balances = (
         lookup(store.table("credit_ledger"), students, ["student_id"], "inner")

@@ -44,11 +44,11 @@ def _approve_and_credit(change: Change, entries: DataFrame, now: datetime) -> Da
         .groupBy(*STUDENT_COURSE)
         .agg(F.min_by("sheet_id", F.struct(*ARRIVAL)).alias("sheet_id"))
     )
-    flipped = approve(change, first_passes, now).where("flipped")
+    flipped = approve(change, first_passes, now).where("flipped").select(*STUDENT_COURSE).distinct()
     add_credits(change, flipped)
-    worth = listed_courses(store.table, "credits").groupBy("course_id")
+    worth = listed_courses(store.records, "credits").groupBy("course_id")
     worth = worth.agg(F.sum("credits").alias("credits_awarded"))
-    approving = first_passes.join(flipped.select(*STUDENT_COURSE).distinct(), STUDENT_COURSE)
+    approving = first_passes.join(flipped, STUDENT_COURSE)
     return lookup(approving, worth, ["course_id"]).select(
         "sheet_id", F.lit(True).alias("approves"), "credits_awarded"
     )

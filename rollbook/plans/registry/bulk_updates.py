@@ -12,7 +12,7 @@ from rollbook.operators import guards
 from rollbook.operators.changes import update_where
 from rollbook.operators.guards import Update
 from rollbook.schema.constraints import Check, RowConstraint, columns_of
-from rollbook.schema.university import COURSES, STUDENTS
+from rollbook.schema.university import STUDENTS
 from rollbook.store import Store
 
 
@@ -31,10 +31,12 @@ def guarded_update(
     ``max_rows`` courses match ('too_many'). Returns every course with what was proposed for it.
     """
     store = Store(spark, input_dir, store_dir)
-    courses = store.table("courses")
-    matched, raised = mentions("course_name", pattern), raised_by("credits", rate)
-    update = Update(matched, {"credits": raised})
-    verdict = guards.judge_update(courses, update, COURSES.rules(Check), max_rows)
+    courses, definition = store.table("courses"), store.definition("courses")
+    column = definition.current_name("credits")
+    matched, raised = mentions("course_name", pattern), raised_by(column, rate)
+    update = Update(matched, {column: raised})
+    checks = [check for check in definition.rules(Check) if column in check.columns]
+    verdict = guards.judge_update(courses, update, checks, max_rows)
     rows = courses.withColumns({"matched": is_true(matched), "proposed": F.when(matched, raised)})
     with store.change("guarded_update") as change:
         change.report(outcome=verdict.outcome, rows_matched=verdict.matched)
@@ -42,7 +44,8 @@ def guarded_update(
             rows = update_where(rows, *update)
             change.replace("courses", rows.select(*courses.columns))
     outcome = F.lit(verdict.outcome).alias("outcome")
-    return rows.select("course_id", "matched", "proposed", F.col("credits").cast("int"), outcome)
+    credits = F.col(column).cast("int").alias("credits")
+    return rows.select("course_id", "matched", "proposed", credits, outcome)
 
 
 def staged_update(
@@ -54,19 +57,20 @@ def staged_update(
     before, after both stages, and as committed.
     """
     store = Store(spark, input_dir, store_dir)
-    credits = F.col("credits")
+    column = store.definition("courses").current_name("credits")
+    credits = F.col(column)
     stages = {
-        "light": Update(credits.between(1, 3), {"credits": credits + 1}),
-        "medium": Update(credits.between(4, 6), {"credits": credits + 1}),
+        "light": Update(credits.between(1, 3), {column: credits + 1}),
+        "medium": Update(credits.between(4, 6), {column: credits + 1}),
     }
     courses = guards.roll_back(guards.apply_stages(store.table("courses"), stages), keep)
     with store.change("staged_update") as change:
         change.replace("courses", courses.drop("savepoints"))
     return courses.select(
         "course_id",
-        F.col(f"savepoints.{guards.START}.credits").alias("credits_before"),
-        F.col("savepoints.medium.credits").alias("credits_staged"),
-        "credits",
+        F.col(f"savepoints.{guards.START}.{column}").alias("credits_before"),
+        F.col(f"savepoints.medium.{column}").alias("credits_staged"),
+        credits.alias("credits"),
     )
 
 

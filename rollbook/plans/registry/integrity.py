@@ -21,7 +21,7 @@ CHECKED = [FULL[name] for name in INPUTS]
 
 def _findings(store: Store, kind: Any, check: Callable[[DataFrame, Table], DataFrame]) -> DataFrame:
     """Run a check on every table that has constraints of its kind."""
-    return union_all(check(store.table(t.name), t) for t in CHECKED if t.rules(kind))
+    return union_all(check(store.records(t.name), t) for t in CHECKED if t.rules(kind))
 
 
 def _enrolment_requests(store: Store) -> DataFrame:
@@ -74,7 +74,7 @@ def check_unique(spark: SparkSession, input_dir: str, store_dir: str | None = No
     store = Store(spark, input_dir, store_dir)
     unique_text = {"students": "email", "courses": "course_name", "degrees": "degree_name"}
     clashes = union_all(
-        checks.with_clashes(store.table(name), [column], FULL[name].id).select(
+        checks.with_clashes(store.records(name), [column], FULL[name].id).select(
             F.lit(name).alias("table_name"),
             F.col(FULL[name].id).alias("row_id"),
             "first_id",

@@ -69,16 +69,16 @@ def upgrade_records_schema(
 def migrate_course_columns(
     spark: SparkSession, input_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Write ``migrated_courses``: credits renamed, an exam code and optional extra credits added.
+    """Evolve the courses: rename the credits, and add an exam code and optional extra credits.
 
     The credit check moves to ``credits_ects``; ``breaks_check`` shows the courses that fail it.
-    The migration runs once, so a rerun keeps the exam codes that were issued.
+    The migration runs once. Courses added later draw the next exam code and get the default.
     """
     store = Store(spark, input_dir, store_dir)
-    name = "migrated_courses"
-    if not store.holds(name):
+    name = "courses"
+    if "exam_code" not in store.definition(name).columns:
         with store.change("migrate_course_columns") as change:
-            courses = Migration(change, "courses", name)
+            courses = Migration(change, name)
             courses.rename_column("credits", "credits_ects")
             courses.add_column(Field("exam_code", "bigint", counter=Counter("exam_code", 1000)))
             courses.add_column(Field("extra_credits", "smallint", default="0"))

@@ -87,7 +87,7 @@ def repair_ledger(spark: SparkSession, input_dir: str, store_dir: str | None = N
     are booked in ``credit_awards`` like any other credit. Returns the balances that were mended.
     """
     store = Store(spark, input_dir, store_dir)
-    wrong = ledger_errors(store.table).where(F.col("problem") != "unfounded")
+    wrong = ledger_errors(store.records).where(F.col("problem") != "unfounded")
     corrections = wrong.select(
         *STUDENT_DEGREE,
         F.lit(0).cast("bigint").alias("courses_added"),

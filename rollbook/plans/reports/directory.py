@@ -1,6 +1,6 @@
 """Finding and listing students."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import or_zero
@@ -12,6 +12,7 @@ from rollbook.plans.inbox import requests_for
 from rollbook.store import Store
 
 ROSTERS = "course_rosters"
+SHELVES = "roster_shelves"
 CLASS = ["course_id", "term"]
 
 
@@ -20,8 +21,9 @@ def student_degree_listing(
 ) -> DataFrame:
     """List every student with the name of their degree, keeping those who have none."""
     store = Store(spark, input_dir, store_dir)
-    students = store.table("students").select("student_id", "first_name", "last_name", "degree_id")
-    return lookup(students, store.table("degrees"), ["degree_id"])
+    students = store.visible("students")
+    names = students.select("student_id", "first_name", "last_name", "degree_id")
+    return lookup(names, store.table("degrees"), ["degree_id"])
 
 
 def find_students(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -31,7 +33,7 @@ def find_students(spark: SparkSession, input_dir: str, store_dir: str | None = N
     ``student_id`` is the lowest match by e-mail, or failing that by full name.
     """
     store = Store(spark, input_dir, store_dir)
-    students = store.table("students")
+    students = store.visible("students")
     found = requests_for(store.input("change_requests"), "admit").select("request_id", "person.*")
     keys = {"email": folded("email"), "surname": folded("last_name"), "name": folded(full_name())}
     for kind, key in keys.items():
@@ -46,18 +48,14 @@ def find_students(spark: SparkSession, input_dir: str, store_dir: str | None = N
     )
 
 
-def _shelf(course_id: Column) -> Column:
-    """The folder of a course's lists. One per course would make millions of tiny files."""
-    return F.pmod(F.xxhash64(course_id.cast("bigint")), F.lit(16))
-
-
 def course_rosters(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the class list of every course and term: its active students, seated by name.
 
-    ``fetch_roster`` reads one list without scanning the others.
+    The lists are cut into evenly sized, sorted folders, whose ranges ``roster_shelves`` notes. So
+    ``fetch_roster`` reads one list without opening the others.
     """
     store = Store(spark, input_dir, store_dir)
-    students = store.table("students").where("active")
+    students = store.visible("students").where("active")
     students = students.select(
         "student_id",
         full_name().alias("full_name"),
@@ -70,19 +68,22 @@ def course_rosters(spark: SparkSession, input_dir: str, store_dir: str | None =
     rosters = (
         rank_in_group(members, CLASS, order, "seat", "class_size")
         .select(*CLASS, "student_id", "full_name", "seat", "class_size")
-        .withColumn("shelf", _shelf(F.col("course_id")))
+        .repartitionByRange(*CLASS, "seat")
+        .withColumn("shelf", F.spark_partition_id())
         .sortWithinPartitions("shelf", *CLASS, "seat")
     )
     with store.change("course_rosters") as change:
-        change.replace(ROSTERS, rosters, partition_by=["shelf"])
+        written = change.replace(ROSTERS, rosters, partition_by=["shelf"]).result()
+        ends = [F.min(F.struct(*CLASS)).alias("first"), F.max(F.struct(*CLASS)).alias("last")]
+        change.replace(SHELVES, written.groupBy("shelf").agg(*ends))
     return store.table(ROSTERS).drop("shelf")
 
 
 def fetch_roster(store: Store, course_id: int, term: str) -> DataFrame:
-    """One stored class list. Only its folder is opened, and sorting lets Parquet skip the rest."""
-    wanted = (
-        (F.col("shelf") == _shelf(F.lit(course_id)))
-        & (F.col("course_id") == course_id)
-        & (F.col("term") == term_code(F.lit(term)))
-    )
-    return store.table(ROSTERS).where(wanted).drop("shelf").orderBy("seat")
+    """One stored class list, read from only the folders that hold it."""
+    course, code = F.lit(course_id).cast("bigint"), term_code(F.lit(term))
+    wanted = F.struct(course.alias("course_id"), code.alias("term"))
+    holding = store.table(SHELVES).where(wanted.between(F.col("first"), F.col("last")))
+    on_shelf = F.col("shelf").isin([row.shelf for row in holding.collect()])
+    in_class = (F.col("course_id") == course) & (F.col("term") == code)
+    return store.table(ROSTERS).where(on_shelf & in_class).drop("shelf").orderBy("seat")

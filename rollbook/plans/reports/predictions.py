@@ -1,5 +1,6 @@
 """Early warnings, from logistic regressions that Spark ML fits over all examples."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,13 +16,19 @@ from rollbook.schema.university import MAX_GRADE, PASS_MARK
 from rollbook.sources.scratch import materialize
 from rollbook.store import Store
 
+log = logging.getLogger(__name__)
+
 EARLY_SCORES = 3
+MAX_ITERATIONS = 100
 
 
-def fit_probability(training: DataFrame, features: Sequence[str], label: str) -> Column:
+def fit_probability(
+    training: DataFrame, features: Sequence[str], label: str, max_iterations: int = MAX_ITERATIONS
+) -> Column:
     """Fit a model, and return the probability of the label as an expression over the features.
 
     Without examples of both kinds there is nothing to fit, and the smoothed share is the answer.
+    A fit that has not converged after ``max_iterations`` is used, with a warning in the log.
     """
     examples, positives = training.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, examples):
@@ -31,7 +38,9 @@ def fit_probability(training: DataFrame, features: Sequence[str], label: str) ->
         array_to_vector(F.array(*values)).alias("features"),
         F.col(label).cast("double").alias("label"),
     )
-    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=30).fit(vectors)
+    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=max_iterations).fit(vectors)
+    if model.summary.totalIterations >= max_iterations:
+        log.warning("the model of %s has not converged in %d iterations", label, max_iterations)
     weights = model.coefficients.toArray().tolist()
     terms = [value * weight for value, weight in zip(values, weights, strict=True)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
@@ -61,7 +70,12 @@ def sheet_examples(activities: DataFrame) -> DataFrame:
 
 
 def predict_course_pass(
-    spark: SparkSession, input_dir: str, store_dir: str | None = None, *, term: str = "24S1"
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    *,
+    term: str = "24S1",
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Estimate how likely each sheet of a term is to pass, given its first three scores.
 
@@ -75,7 +89,8 @@ def predict_course_pass(
     sheets = lookup(sheets, enrolments, ["enrolment_id"], "inner").drop("enrolment_id")
     examples = materialize(sheet_examples(store.table("activities")).join(sheets, "sheet_id"))
     features = ["early_points", "early_low", "early_high"]
-    probability = fit_probability(examples.where(~F.col("held_out")), features, "passed")
+    training = examples.where(~F.col("held_out"))
+    probability = fit_probability(training, features, "passed", max_iterations)
     return examples.where("held_out").select(
         "sheet_id", "early_points", "passed", probability.alias("probability")
     )
@@ -105,6 +120,7 @@ def predict_student_dropout(
     *,
     first_open_term: str = "23S2",
     folds: int = 3,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Estimate each student's ``risk`` of becoming inactive from their first-term grades.
 
@@ -112,11 +128,14 @@ def predict_student_dropout(
     on the others, so no student's own outcome shapes their risk.
     """
     store = Store(spark, input_dir, store_dir)
-    students = store.table("students").where(F.col("active").isNotNull())
+    students = store.visible("students").where(F.col("active").isNotNull())
     students = students.select("student_id", (~F.col("active")).alias("inactive"))
     examples = materialize(_first_term_grades(store, first_open_term).join(students, "student_id"))
     fold = F.pmod(F.hash("student_id"), F.lit(folds))
     features = ["first_term_mean", "failed_share"]
-    risks = [fit_probability(examples.where(fold != n), features, "inactive") for n in range(folds)]
+    risks = [
+        fit_probability(examples.where(fold != n), features, "inactive", max_iterations)
+        for n in range(folds)
+    ]
     risk = F.get(F.array(*risks), fold)
     return examples.select("student_id", "first_term_mean", "inactive", risk.alias("risk"))

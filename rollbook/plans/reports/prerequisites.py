@@ -42,7 +42,7 @@ def prerequisite_chains(
     spark: SparkSession, input_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Follow each course's prerequisites to the first course, counting links and credits."""
-    chains = follow_links(_links(Store(spark, input_dir, store_dir).table("courses")))
+    chains = follow_links(_links(Store(spark, input_dir, store_dir).records("courses")))
     return chains.select(
         F.col("node").alias("course_id"),
         F.col("last").alias("first_course_id"),
@@ -56,7 +56,7 @@ def prerequisite_cycles(
     spark: SparkSession, input_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Find the rings of courses that require each other, and count the other courses they lock."""
-    endless = find_rings(_links(Store(spark, input_dir, store_dir).table("courses")))
+    endless = find_rings(_links(Store(spark, input_dir, store_dir).records("courses")))
     on_ring = F.col("on_ring")
     rings = endless.groupBy("ring").agg(
         F.count_if(on_ring).alias("ring_size"), F.count_if(~on_ring).alias("locked_courses")
@@ -79,7 +79,7 @@ def courses_still_required(
     requests = requests_for(store.input("change_requests"), "enrol").withColumnsRenamed(as_walk)
     passes = store.table("approvals").where("passed").withColumnsRenamed(as_walk)
     walks = walk_until(
-        _links(store.table("courses")),
+        _links(store.records("courses")),
         starts=requests.select(*pair).dropna().distinct(),
         stops=passes.select(*pair).distinct(),
     )

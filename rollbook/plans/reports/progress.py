@@ -31,8 +31,8 @@ def student_transcripts(
         .agg(F.collect_set("term").alias("terms"), F.max("best_grade").alias("best_grade"))
         .join(pair_approvals(store.table("approvals")), STUDENT_COURSE, "left")
     )
-    taken = lookup(taken, store.table("students").select("student_id"), ["student_id"], "semi")
-    courses = store.table("courses").select("course_id", "course_name", "credits")
+    taken = lookup(taken, store.visible("students").select("student_id"), ["student_id"], "semi")
+    courses = store.records("courses").select("course_id", "course_name", "credits")
     return lookup(taken, courses, ["course_id"], "inner").select(
         *STUDENT_COURSE,
         "course_name",
@@ -55,7 +55,7 @@ def credit_statements(
     """
     store = Store(spark, input_dir, store_dir)
     passes = pair_approvals(store.table("approvals")).where("passed")
-    worth = listed_courses(store.table, "course_name", "credits").dropna(subset="credits")
+    worth = listed_courses(store.records, "course_name", "credits").dropna(subset="credits")
     worth = lookup(worth, store.table("degrees"), ["degree_id"], "inner")
     lines = lookup(passes, worth, ["course_id"], "inner").select(
         *STUDENT_DEGREE, "degree_name", "course_id", "course_name", "passed_at", "credits"
@@ -71,9 +71,9 @@ def degree_progress(spark: SparkSession, input_dir: str, store_dir: str | None =
     Students with equal credits share a place.
     """
     store = Store(spark, input_dir, store_dir)
-    students = store.table("students").where("active").select("student_id", "degree_id")
+    students = store.visible("students").where("active").select("student_id", "degree_id")
     students = lookup(students, ids_as(store.table("degrees"), "degree_id"), ["degree_id"], "semi")
-    courses = store.table("courses").select("course_id", "credits")
+    courses = store.records("courses").select("course_id", "credits")
     taken = lookup(store.table("approvals"), students, ["student_id"], "inner")
     taken = lookup(taken, courses, ["course_id"], "inner")
     taken = flag_matches(taken, store.table("course_degrees"), LISTING, "own")
@@ -99,9 +99,9 @@ def open_courses_per_student(
     the courses that the student has passed are subtracted.
     """
     store = Store(spark, input_dir, store_dir)
-    students = store.table("students").where("active").select("student_id", "degree_id")
+    students = store.visible("students").where("active").select("student_id", "degree_id")
     students = students.join(lowest_balances(store.table("credit_ledger")), "student_id", "left")
-    offered = listed_courses(store.table, "credits_needed")
+    offered = listed_courses(store.records, "credits_needed")
 
     passes = store.table("approvals").where("passed").select(*STUDENT_COURSE).distinct()
     passes = lookup(lookup(passes, students, ["student_id"], "inner"), offered, LISTING, "inner")
@@ -126,7 +126,7 @@ def shared_courses(spark: SparkSession, input_dir: str, store_dir: str | None =
 
     The result consists of pairs of degrees. Only those that really share a course are formed.
     """
-    listings = listed_courses(Store(spark, input_dir, store_dir).table, "credits")
+    listings = listed_courses(Store(spark, input_dir, store_dir).records, "credits")
     first = listings.withColumnRenamed("degree_id", "degree_a")
     second = listings.select("course_id", F.col("degree_id").alias("degree_b"))
     shared = (

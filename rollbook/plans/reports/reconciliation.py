@@ -47,7 +47,7 @@ def reconcile_ledger(
     spark: SparkSession, input_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Recompute the balances from the passed courses, and list those that the ledger gets wrong."""
-    return ledger_errors(Store(spark, input_dir, store_dir).table)
+    return ledger_errors(Store(spark, input_dir, store_dir).records)
 
 
 def reconcile_approvals(

@@ -1,7 +1,8 @@
 """The views that applications read, and the row filter on students that they all inherit.
 
-The filter shapes what readers of the published names see. It is not a security boundary: whoever
-can read the store's files can read every row, and the integrity checks do.
+The filter shapes what the published names and the reports show, and which students edits and
+deletes can reach. It is not a security boundary: whoever can read the store's files can read every
+row, and the integrity checks do.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,28 +10,36 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import FULL_NAME_SQL
 from rollbook.operators.joins import lookup
-from rollbook.store import Store, catalog
+from rollbook.store import Change, Store, catalog
 
 LEGACY_ENROLMENTS = "registrations"
 
 _IS_VISIBLE_SQL = "{0} = true"
+_ACTIVE_ROW_SQL = (
+    "(flag BOOLEAN) RETURNS TABLE (allow_row INT)"
+    f" RETURN SELECT 1 WHERE {_IS_VISIBLE_SQL.format('flag')}"
+)
 
 
-def create_active_row_function(spark: SparkSession) -> None:
-    """Offer the filter's test to SQL as ``active_row(flag)``: one row for true, none otherwise."""
-    spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION active_row(flag BOOLEAN)"
-        f" RETURNS TABLE (allow_row INT) RETURN SELECT 1 WHERE {_IS_VISIBLE_SQL.format('flag')}"
-    )
+def set_row_filter(change: Change, *, enabled: bool) -> None:
+    """Hide or show the inactive students from this change on."""
+    change.draft.row_filters.pop("students", None)
+    if enabled:
+        change.draft.row_filters["students"] = _IS_VISIBLE_SQL.format("active")
 
 
 def switch_row_filter(store: Store, namespace: str, *, enabled: bool) -> None:
-    """Publish the students in a namespace, and hide or show the inactive ones in all namespaces."""
+    """Publish the students in a namespace, and hide or show the inactive ones everywhere.
+
+    The enrolments come along, also under their legacy name. SQL gets the filter's test as
+    ``active_row(flag)``, a table with one row for true and none otherwise.
+    """
+    legacy = catalog.alias_query(namespace, "enrolments")
     with store.change("switch_row_filter") as change:
         change.publish(namespace, "students", "enrolments")
-        change.draft.row_filters.pop("students", None)
-        if enabled:
-            change.draft.row_filters["students"] = _IS_VISIBLE_SQL.format("active")
+        change.publish_view(namespace, LEGACY_ENROLMENTS, legacy)
+        change.draft.functions["active_row"] = _ACTIVE_ROW_SQL
+        set_row_filter(change, enabled=enabled)
 
 
 def _legacy_report(spark: SparkSession, namespace: str) -> DataFrame:
@@ -53,11 +62,9 @@ def row_filter_policy(
     The filter is left as ``enabled`` says. The report reads the enrolments under their legacy name.
     """
     store = Store(spark, input_dir, store_dir)
-    create_active_row_function(spark)
     seen = {}
     for state in (not enabled, enabled):
         switch_row_filter(store, namespace, enabled=state)
-        catalog.create_alias(spark, namespace, LEGACY_ENROLMENTS, "enrolments")
         seen[state] = _legacy_report(spark, namespace).groupBy("course_id")
     off = seen[False].agg(F.count("*").alias("enrolments_off"))
     on = seen[True].agg(
@@ -79,13 +86,13 @@ def student_summary(
     The table behind it is published in another namespace, which the application need not see.
     """
     store = Store(spark, input_dir, store_dir)
+    full_name = FULL_NAME_SQL.format("first_name", "last_name")
     with store.change("student_summary") as change:
         change.publish(base_namespace, "students")
-    full_name = FULL_NAME_SQL.format("first_name", "last_name")
-    store.create_view(
-        namespace,
-        "student_summary",
-        f"SELECT student_id, {full_name} AS full_name, age, degree_id"
-        f" FROM {catalog.quoted(base_namespace, 'students')} WHERE active",
-    )
+        change.publish_view(
+            namespace,
+            "student_summary",
+            f"SELECT student_id, {full_name} AS full_name, age, degree_id"
+            f" FROM {catalog.quoted(base_namespace, 'students')} WHERE active",
+        )
     return catalog.read_named(spark, namespace, "student_summary")

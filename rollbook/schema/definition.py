@@ -6,7 +6,7 @@ from typing import Any, Self, get_args
 from pyspark.sql import Column
 
 from rollbook.functions.logic import any_of
-from rollbook.schema.constraints import Check, Constraint, ForeignKey, Unique
+from rollbook.schema.constraints import Check, Constraint, ForeignKey, Unique, columns_of
 
 # As a default, this stands for the time of the run.
 NOW = "now"
@@ -31,7 +31,7 @@ class Field:
 
     ``default`` is the SQL value that an insert gets when it omits the column. ``computed`` is SQL
     over the columns in ``inputs``, named ``{0}``, ``{1}`` and so on. A column with a ``counter``
-    is numbered from it.
+    is numbered from it. ``formerly`` is the name under which a renamed column was declared.
     """
 
     name: str
@@ -40,6 +40,7 @@ class Field:
     computed: str | None = None
     inputs: tuple[str, ...] = ()
     counter: Counter | None = None
+    formerly: str | None = None
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,10 @@ class Table:
         """The schema of the table's input files, which lack the computed columns."""
         return ", ".join(f"{f.name} {f.type}" for f in self.fields if not f.computed)
 
+    def current_name(self, declared: str) -> str:
+        """The name that a column has now, given the one under which it was declared."""
+        return next((field.name for field in self.fields if field.formerly == declared), declared)
+
     def rules(self, kind: Any) -> list:
         """The constraints of one kind, or of a union of kinds."""
         return [rule for rule in self.constraints if isinstance(rule, kind)]
@@ -82,6 +87,12 @@ class Table:
         by_name = {field.name: field for field in (*self.fields, *fields)}
         return replace(self, fields=tuple(by_name.values()))
 
+    def without_columns(self, *names: str) -> Self:
+        """Drop columns, and the constraints that read them."""
+        fields = tuple(field for field in self.fields if field.name not in names)
+        rules = tuple(rule for rule in self.constraints if set(names).isdisjoint(columns_of(rule)))
+        return replace(self, fields=fields, constraints=rules)
+
     def with_constraints(self, *constraints: Constraint) -> Self:
         """Add the constraints that the table does not have yet."""
         return replace(self, constraints=tuple(dict.fromkeys((*self.constraints, *constraints))))
@@ -104,7 +115,9 @@ class Table:
             return replace(rule, column=swap(rule.column))
 
         fields = tuple(
-            replace(field, name=swap(field.name), inputs=tuple(map(swap, field.inputs)))
+            replace(field, name=new, formerly=field.formerly or old)
+            if field.name == old
+            else replace(field, inputs=tuple(map(swap, field.inputs)))
             for field in self.fields
         )
         return replace(self, fields=fields, constraints=tuple(map(moved, self.constraints)))

@@ -136,6 +136,12 @@ STUDENT_HANDLES = Table(
     (MaxLength("twitter", 50), MaxLength("instagram", 50), _OWNED_BY_STUDENT),
 )
 
+CONTACTS = Table(
+    "contacts",
+    (_identity("contact_id"), Field("email", "string"), Field("phone", "string")),
+    (MaxLength("email", 120), MaxLength("phone", 20), Unique(("email",))),
+)
+
 COURSE_DEGREES = Table(
     "course_degrees",
     (Field("course_id", "bigint"), Field("degree_id", "bigint")),
@@ -257,7 +263,7 @@ RECORDS = _by_name(
 )
 FEEDS = _by_name(ACTIVITIES, CHANGE_REQUESTS, EVENT_CHANGES, AUDIT_LOG)
 INPUTS = RECORDS | FEEDS
-BASE = INPUTS | _by_name(STUDENT_LANGUAGES, STUDENT_HANDLES)
+BASE = INPUTS | _by_name(STUDENT_LANGUAGES, STUDENT_HANDLES, CONTACTS)
 
 # The rules that an upgrade tries on a base store, each with its table and its constraints.
 UPGRADE_RULES: dict[str, tuple[str, list[Constraint]]] = {

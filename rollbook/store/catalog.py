@@ -21,9 +21,14 @@ def create_view(spark: SparkSession, namespace: str, name: str, query: str) -> N
     spark.sql(f"CREATE OR REPLACE VIEW {quoted(namespace, name)} AS {query}")
 
 
-def create_alias(spark: SparkSession, namespace: str, alias: str, table: str) -> None:
-    """Make a table of a namespace readable under a second name."""
-    create_view(spark, namespace, alias, f"SELECT * FROM {quoted(namespace, table)}")
+def create_function(spark: SparkSession, name: str, definition: str) -> None:
+    """Offer a SQL function to the session. The definition begins with its parameters."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {quoted(name)}{definition}")
+
+
+def alias_query(namespace: str, table: str) -> str:
+    """The query of a view that makes a table readable under a second name."""
+    return f"SELECT * FROM {quoted(namespace, table)}"
 
 
 def read_named(spark: SparkSession, namespace: str, name: str) -> DataFrame:
@@ -33,8 +38,16 @@ def read_named(spark: SparkSession, namespace: str, name: str) -> DataFrame:
 
 def table_query(table: TableFiles, row_filter: str = ALL_ROWS) -> str:
     """SQL for the rows of a stored table that pass its row filter."""
-    columns = ", ".join(table.casts)
-    return " UNION ALL ".join(
-        f"SELECT {columns} FROM parquet.{quoted(folder)} WHERE ({rows}) AND ({row_filter})"
-        for folder, rows in table.folders.items()
-    )
+    columns, key = ", ".join(table.casts), quoted(table.id)
+
+    def counting(place: int, folder: str, rows: str) -> str:
+        outdated = " UNION ALL ".join(
+            f"SELECT {key} FROM parquet.{quoted(ids)}"
+            for ids, reach in table.revisions.items()
+            if place < reach
+        )
+        without = f" ANTI JOIN ({outdated}) USING ({key})" if outdated else ""
+        source = f"parquet.{quoted(folder)}{without}"
+        return f"SELECT {columns} FROM {source} WHERE ({rows}) AND ({row_filter})"
+
+    return " UNION ALL ".join(counting(n, *entry) for n, entry in enumerate(table.folders.items()))

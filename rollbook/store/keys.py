@@ -50,13 +50,18 @@ def draw(change: Change, numbered: Numbered, column: str, counter: Counter) -> N
 
 
 def new_rows(change: Change, name: str, numbered: Numbered, now: datetime | None) -> Numbered:
-    """Make rows ready for a table: draw their keys, then fill in defaults and computed columns."""
+    """Make rows ready for a table: draw their keys, then fill in defaults and computed columns.
+
+    The rows may give a renamed column under its former name.
+    """
     definition = change.draft.definition(name)
     _start_counters(change, name, change.store.table)
     for field in definition.fields:
         if field.counter:
             numbered = draw(change, numbered, field.name, field.counter)
-    rows = with_computed(apply_defaults(numbered.rows, definition, now), definition)
+    renamed = {field.formerly: field.name for field in definition.fields if field.formerly}
+    rows = numbered.rows.withColumnsRenamed(renamed)
+    rows = with_computed(apply_defaults(rows, definition, now), definition)
     return Numbered(rows, numbered.size)
 
 

@@ -16,10 +16,20 @@ ALL_ROWS = "true"
 
 @dataclass
 class TableFiles:
-    """A table's columns with their types, and its folders, each with the rows of it that count."""
+    """A table's columns with their types, and its folders, each with the rows of it that count.
+
+    ``revisions`` names folders of ids, each with the number of leading ``folders`` in which the
+    rows of those ids no longer count. ``revised_rows`` is the number of ids in all of them.
+    """
 
     types: dict[str, str]
     folders: dict[str, str]
+    revisions: dict[str, int] = field(default_factory=dict)
+    revised_rows: int = 0
+
+    @property
+    def id(self) -> str:
+        return next(iter(self.types))
 
     @property
     def schema(self) -> str:
@@ -47,6 +57,9 @@ class Manifest:
     # The tables published in each namespace, and the SQL filters that their readers get.
     namespaces: dict[str, list[str]] = field(default_factory=dict)
     row_filters: dict[str, str] = field(default_factory=dict)
+    # The query of each view by namespace and name, and the definition of each SQL function.
+    views: dict[str, dict[str, str]] = field(default_factory=dict)
+    functions: dict[str, str] = field(default_factory=dict)
     # The version at which the store was last rebuilt. Streams start afresh in each epoch.
     epoch: int = 0
 

@@ -1,7 +1,6 @@
 """Changing the columns of a stored table."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +15,11 @@ from rollbook.store.keys import draw
 
 
 class Migration:
-    """A table's rows and its definition, altered in step and saved together.
+    """A table's rows and its definition, altered in step and saved together."""
 
-    With ``new_name`` the result becomes a table of its own, and the old one stays for the jobs
-    that still expect its columns.
-    """
-
-    def __init__(self, change: Change, name: str, new_name: str | None = None):
+    def __init__(self, change: Change, name: str):
         self._change = change
-        self.definition = replace(change.store.definition(name), name=new_name or name)
+        self.definition = change.store.definition(name)
         self.rows = with_computed(change.store.table(name), self.definition)
 
     def rename_column(self, old: str, new: str) -> None:

@@ -5,7 +5,7 @@ names those folders. Nothing is overwritten or removed, so a job that stops earl
 nothing, and a reader keeps seeing the state in which it started. One job writes at a time.
 
 A new store starts out as its input folder: a table is read from there until a job changes it, and
-appending to it does not copy it.
+neither appending to it nor revising a few of its rows copies it.
 """
 
 import logging
@@ -22,8 +22,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.logic import is_true
+from rollbook.operators.joins import lookup
 from rollbook.schema.definition import Table
-from rollbook.schema.university import INPUTS, RECORDS
+from rollbook.schema.university import CONTACTS, INPUTS, RECORDS
 from rollbook.sources import files
 from rollbook.sources.inputs import input_path, literal_rows, read_input
 from rollbook.sources.scratch import application_folder, write_parquet, write_rows
@@ -34,6 +36,10 @@ log = logging.getLogger(__name__)
 
 _PARALLEL_WRITES = 8
 
+# A table is rewritten rather than revised beyond these, so its outdated ids can be broadcast.
+_MAX_REVISIONS = 24
+_MAX_REVISED_ROWS = 1_000_000
+
 
 class Store:
     """The current tables of one university.
@@ -48,6 +54,10 @@ class Store:
         self._store_dir = store_dir
         self.manifest = read_manifest(spark, self.dir) if store_dir else Manifest()
 
+    @property
+    def is_dry_run(self) -> bool:
+        return not self._store_dir
+
     @cached_property
     def dir(self) -> str:
         if self._store_dir:
@@ -68,14 +78,29 @@ class Store:
 
     def table(self, name: str) -> DataFrame:
         """All current rows of a table. A feed that was never taken in reads as delivered."""
-        table = self.files_of(name)
-        scans = [
-            self.spark.read.schema(table.schema)
-            .parquet(*[folder for folder, rows in table.folders.items() if rows == condition])
-            .where(condition)
-            for condition in sorted(set(table.folders.values()))
-        ]
-        return reduce(DataFrame.unionByName, scans)
+        return _read(self.spark, self.files_of(name))
+
+    def records(self, name: str) -> DataFrame:
+        """All rows of a table, with each column of the base schema wherever migrations have put it.
+
+        A renamed column is also given under its former name, and students get their e-mail and
+        phone from their contact.
+        """
+        rows = self.table(name)
+        if name not in self.manifest.definitions:
+            return rows
+        if name == "students" and CONTACTS.id in rows.columns:
+            rows = lookup(rows, self.table(CONTACTS.name), [CONTACTS.id])
+        renamed = [field for field in self.definition(name).fields if field.formerly]
+        return rows.withColumns({field.formerly: F.col(field.name) for field in renamed})
+
+    def row_filter(self, name: str) -> Column:
+        """Whether the table's row filter, if it has one, shows a row. Never null."""
+        return is_true(F.expr(self.manifest.row_filters.get(name, ALL_ROWS)))
+
+    def visible(self, name: str) -> DataFrame:
+        """The ``records`` that reports, edits and deletes may reach. Integrity checks see all."""
+        return self.records(name).where(self.row_filter(name))
 
     def table_or_empty(self, name: str, schema: str) -> DataFrame:
         """A table's rows, or none of the given schema if no job has written to it yet."""
@@ -111,18 +136,17 @@ class Store:
         self.register_names(repointed | change.published)
 
     def register_names(self, only: Container[tuple[str, str]] | None = None) -> None:
-        """Point the catalog's names of the published tables at their current rows.
+        """Point the catalog's names of the published tables, views and functions at the store.
 
         Commits do this by themselves. Call it in a new session whose catalog is not persistent.
         """
+        for name, definition in self.manifest.functions.items():
+            catalog.create_function(self.spark, name, definition)
         for (namespace, name), query in _published(self.manifest).items():
             if only is None or (namespace, name) in only:
-                self.create_view(namespace, name, query)
-
-    def create_view(self, namespace: str, name: str, query: str) -> None:
-        """Create or repoint a view in the catalog, and its namespace if that is new."""
-        catalog.create_namespace(self.spark, namespace, f"{self.dir}/namespaces/{namespace}")
-        catalog.create_view(self.spark, namespace, name, query)
+                location = f"{self.dir}/namespaces/{namespace}"
+                catalog.create_namespace(self.spark, namespace, location)
+                catalog.create_view(self.spark, namespace, name, query)
 
 
 class Change:
@@ -158,6 +182,32 @@ class Change:
         typed = rows.selectExpr(*self._add_folder(name, folder, rows.drop(*extra)).casts, *extra)
         return self.start(lambda: write_rows(typed, folder))
 
+    def remove(self, name: str, rows: DataFrame) -> int:
+        """Take the ids of ``rows`` out of a table, and return their number. The id comes first.
+
+        Only the ids are written, and readers leave their rows out. When such revisions have piled
+        up, the table is rewritten without them.
+        """
+        if name not in self.draft.tables:
+            self.keep_as(name, name)
+        table, folder = self.draft.tables[name], self._new_folder(name)
+        ids = write_rows(rows.select(table.id), folder)
+        count = ids.count()
+        if not count:
+            return 0
+        table.revised_rows += count
+        if len(table.revisions) < _MAX_REVISIONS and table.revised_rows <= _MAX_REVISED_ROWS:
+            table.revisions[folder] = len(table.folders)
+        else:
+            self.wait()
+            self.replace(name, _read(self.store.spark, table).join(ids, table.id, "anti"))
+        return count
+
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        """Store rows in place of any that have their ids, writing little more than these rows."""
+        if self.remove(name, rows):
+            self.append(name, rows)
+
     def route(
         self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]
     ) -> Future[DataFrame]:
@@ -193,7 +243,7 @@ class Change:
             folder: rows if where == ALL_ROWS else f"({rows}) AND ({where})"
             for folder, rows in table.folders.items()
         }
-        self.draft.tables[name] = TableFiles(dict(table.types), folders)
+        self.draft.tables[name] = replace(deepcopy(table), folders=folders)
 
     def truncate(self, definition: Table) -> None:
         """Empty a table and give it the declared columns, ready for this change to fill it."""
@@ -222,6 +272,11 @@ class Change:
         earlier = self.draft.namespaces.get(namespace, [])
         self.draft.namespaces[namespace] = sorted({*earlier, *names})
 
+    def publish_view(self, namespace: str, name: str, query: str) -> None:
+        """Save a view over published tables, for this session and later ones."""
+        self.draft.views.setdefault(namespace, {})[name] = query
+        self.published.add((namespace, name))
+
     def report(self, **figures: Any) -> None:
         """Record figures of this run, such as the number of rows deleted, in the manifest."""
         self.draft.figures.update(figures)
@@ -248,9 +303,32 @@ class Change:
         return table
 
 
+def _read(spark: SparkSession, table: TableFiles) -> DataFrame:
+    """A table's rows. Folders that share their condition and their revisions are one scan."""
+    scans: dict[tuple[str, int], list[str]] = {}
+    for place, (folder, condition) in enumerate(table.folders.items()):
+        revisions_before = sum(reach <= place for reach in table.revisions.values())
+        scans.setdefault((condition, revisions_before), []).append(folder)
+    parts = {
+        key: spark.read.schema(table.schema).parquet(*folders).where(key[0])
+        for key, folders in sorted(scans.items())
+    }
+    if not table.revisions:
+        return reduce(DataFrame.unionByName, parts.values())
+    ids = spark.read.schema(f"`{table.id}` {table.types[table.id]}")
+    outdated = [
+        ids.parquet(folder).select(F.col(table.id).alias("_id"), F.lit(number).alias("_revision"))
+        for number, folder in enumerate(table.revisions)
+    ]
+    dated = [rows.withColumn("_since", F.lit(since)) for (_, since), rows in parts.items()]
+    replaced = (F.col(table.id) == F.col("_id")) & (F.col("_since") <= F.col("_revision"))
+    outdated = F.broadcast(reduce(DataFrame.union, outdated))
+    return reduce(DataFrame.union, dated).join(outdated, replaced, "anti").drop("_since")
+
+
 def _published(manifest: Manifest) -> dict[tuple[str, str], str]:
-    """The query behind each published name."""
-    return {
+    """The query behind each published name, with the tables before the views on them."""
+    tables = {
         (namespace, name): catalog.table_query(
             manifest.tables[name], manifest.row_filters.get(name, ALL_ROWS)
         )
@@ -258,3 +336,5 @@ def _published(manifest: Manifest) -> dict[tuple[str, str], str]:
         for name in names
         if name in manifest.tables
     }
+    views = manifest.views.items()
+    return tables | {(space, name): query for space, own in views for name, query in own.items()}

@@ -2,12 +2,18 @@
 
 from bisect import bisect_left, bisect_right
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook.plans.reports import estimates, views
 from rollbook.plans.reports.directory import course_rosters, fetch_roster
-from rollbook.plans.reports.predictions import predict_course_pass, predict_student_dropout
+from rollbook.plans.reports.predictions import (
+    fit_probability,
+    predict_course_pass,
+    predict_student_dropout,
+)
 from tests.support.tables import Campus, run_sql, student, values
 
 
@@ -36,13 +42,28 @@ def test_the_summary_is_readable_by_name(spark, school):
     assert values(spark.table("portal.student_summary"))[0] == (1, "Ana Lago1", 20, 1)
 
 
-def test_one_roster_is_fetched_from_its_own_folder(school, capsys):
-    school.deliver(enrolments=[(3, 1, 2, "24S1"), (4, 1, 1, "23S2")])
+def test_one_roster_is_fetched_from_only_the_files_that_hold_it(school, spread_out):
+    school.deliver(enrolments=[(n, 1, n // 2, f"2{n % 2}S1") for n in range(3, 200)])
     school.run(course_rosters)
     roster = fetch_roster(school.store, 1, "24s1")
     assert values(roster, "seat", "student_id") == [(1, 1), (2, 2)]
-    roster.explain("formatted")
-    assert "PartitionFilters: [isnotnull(shelf" in capsys.readouterr().out
+
+    files = list(Path(school.store_dir, "tables", "course_rosters").rglob("*.parquet"))
+    others = [file for file in files if 1 not in pq.read_table(file)["course_id"].to_pylist()]
+    assert len(others) == len(files) - 1 >= 3
+    for file in others:
+        # Spoilt on purpose, so that opening any of them fails.
+        file.write_bytes(b"unreadable")
+    assert fetch_roster(school.store, 1, "24s1").count() == 2
+    assert fetch_roster(school.store, 999, "24S1").isEmpty()
+
+
+def test_a_fit_that_stops_early_says_so(spark, caplog):
+    examples = spark.range(200).selectExpr("id AS x", "id % 7 AS y", "id + id % 7 > 99 AS label")
+    fit_probability(examples, ["x", "y"], "label")
+    assert not caplog.text
+    fit_probability(examples, ["x", "y"], "label", max_iterations=1)
+    assert "has not converged in 1 iterations" in caplog.text
 
 
 @pytest.mark.parametrize("tables", ["messy_dir", "large_sample_dir"])
