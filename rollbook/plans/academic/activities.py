@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from rollbook.functions.logic import first_label
 from rollbook.functions.numbers import POINTS_TYPE, as_points
 from rollbook.functions.times import run_time, timestamp
-from rollbook.operators.changes import apply_defaults, delete_where
+from rollbook.operators.changes import delete_where
 from rollbook.operators.checks import refuse
 from rollbook.operators.guards import accept_whole_batches
-from rollbook.operators.joins import flag_parents, lookup, union_all
+from rollbook.operators.joins import flag_parents, lookup, rows_in, union_all
 from rollbook.plans.academic.scores import distinct_scores, sheet_points
 from rollbook.schema.constraints import Check, MaxLength, NotNull
 from rollbook.schema.university import FULL, MAX_GRADE
@@ -55,10 +55,10 @@ def judge_activities(
     )
 
 
-def _sheet_totals(store: Store) -> DataFrame:
-    """Each sheet's ``stored_sum``. It is kept in the store, so that a load need not rescan all."""
+def _sheet_totals(store: Store, incoming: DataFrame) -> DataFrame:
+    """Each sheet's ``stored_sum``. Once the store keeps them, only the incoming rows' are taken."""
     if store.holds(TOTALS):
-        return store.table(TOTALS)
+        return materialize(rows_in(store.table(TOTALS), incoming, ["sheet_id"]))
     if not store.holds("activities"):
         return literal_rows(store.spark, [], f"sheet_id bigint, stored_sum {POINTS_TYPE}")
     totals = sheet_points(store.table("activities"))
@@ -92,11 +92,14 @@ def admit_loads(change: Change, loads: Mapping[int, DataFrame], *, cap_only: boo
     """
     store = change.store
     enrolments = None if cap_only else store.table("enrolments")
-    totals = _sheet_totals(store)
+    kept_up = store.holds(TOTALS)
+    before = totals = _sheet_totals(store, union_all(loads.values()))
     verdicts = []
     for load_no in sorted(loads):
         rows = _unseen(store, load_no, loads[load_no])
         judged = judge_activities(rows, totals, enrolments)
+        if not cap_only:
+            judged = materialize(judged)
         offences = change.append(OFFENCES, judged.where(F.col("reason").isNotNull())).result()
         verdicts.append(accept_whole_batches(judged, offences, UPLOAD))
 
@@ -104,9 +107,12 @@ def admit_loads(change: Change, loads: Mapping[int, DataFrame], *, cap_only: boo
         rows = lookup(rows, offences.groupBy(*UPLOAD).agg(reasons), UPLOAD)
         accepted = F.col("reasons").isNull()
         change.sort_out(rows, accepted, "activities", REFUSED, ["reasons"])
-        totals = change.replace(TOTALS, _add_scores(totals, rows.where(accepted))).result()
+        totals = _add_scores(totals, rows.where(accepted))
+        totals = materialize(totals) if kept_up else change.replace(TOTALS, totals).result()
         last_loads = change.draft.last_loads
         last_loads["activities"] = max(load_no, last_loads.get("activities", load_no))
+    if kept_up:
+        change.upsert(TOTALS, materialize(totals.subtract(before)))
     return union_all(verdicts)
 
 
@@ -142,8 +148,7 @@ def record_activities(
             change.draft.last_loads["activities"] = first
 
     def delivery(load_no: int) -> DataFrame:
-        rows = read_load(spark, input_dir, "activities", load_no)
-        return materialize(apply_defaults(rows, ACTIVITIES, now).distinct())
+        return materialize(read_load(spark, input_dir, "activities", load_no, now).distinct())
 
     deliveries = {load_no: delivery(load_no) for load_no in loads if load_no >= first}
     with store.change("record_activities") as change:

@@ -33,10 +33,17 @@ _LOG_SCHEMA = "term string, " + ", ".join(f"{name} bigint" for name in _FIGURES)
 
 
 def _calendar(activities: DataFrame, now: datetime) -> dict[str, list[int]]:
-    """The loads of each term, in order. A load belongs to the term of its middle start date."""
-    middle = F.coalesce(F.percentile_approx("starts_at", 0.5), timestamp(now))
+    """The loads of each term, in order.
+
+    A load belongs to the term in which most of its activities start; of two such, to the later.
+    One without any start belongs to the present term.
+    """
+    starts = activities.groupBy("load_no", term_of("starts_at").alias("term"))
+    counts = starts.agg(F.count_distinct("activity_id").alias("activities"))
+    commonest = F.max(F.when(F.col("term").isNotNull(), F.struct("activities", "term")))["term"]
+    terms = counts.groupBy("load_no").agg(F.coalesce(commonest, term_of(timestamp(now))))
     calendar: dict[str, list[int]] = {}
-    for load_no, term in sorted(activities.groupBy("load_no").agg(term_of(middle)).collect()):
+    for load_no, term in sorted(terms.collect()):
         # A load of late work does not turn the calendar back.
         calendar.setdefault(max([term, *calendar]), []).append(load_no)
     return calendar

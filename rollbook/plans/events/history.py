@@ -24,6 +24,7 @@ CURRENT = "events"
 HISTORY = "event_history"
 DELETES = "event_deletes"
 QUARANTINE = "event_changes_quarantine"
+RECORDED = "recorded_events"
 
 RESTORE_POINT = datetime(2024, 6, 1)
 
@@ -55,10 +56,19 @@ def _append_versions(change: Change, timeline: DataFrame) -> None:
     change.route(rows, F.col("belongs_in"), _COLUMNS)
 
 
+def recorded_versions(events: DataFrame) -> DataFrame:
+    """The first versions of recorded events. Their change id is the event id, negated."""
+    return events.selectExpr("-event_id AS change_id", "event_id", "payload", "valid_from")
+
+
 def rebuild_versions(change: Change, changes: DataFrame) -> None:
-    """Replace the event tables with the versions that the changes make."""
+    """Replace the event tables with the versions that the changes and the recorded events make."""
     change.forget(CURRENT, HISTORY, DELETES, QUARANTINE)
-    _append_versions(change, version_rows(_timeline(change, changes), "event_id"))
+    timeline = _timeline(change, changes)
+    if change.store.holds(RECORDED):
+        recorded = recorded_versions(change.store.table(RECORDED))
+        timeline = timeline.unionByName(recorded.withColumn("is_delete", F.lit(False)))
+    _append_versions(change, version_rows(timeline, "event_id"))
 
 
 def merge_changes(change: Change, changes: DataFrame) -> DataFrame:
@@ -69,12 +79,10 @@ def merge_changes(change: Change, changes: DataFrame) -> DataFrame:
     stored = union_all([versions, deletes.withColumn("is_delete", F.lit(True))])
     stored = stored.fillna(False, "is_delete")
     differing = materialize(merge_versions(stored, _timeline(change, changes), "event_id"))
-    # The history is rewritten only if a late change cuts one of its versions short.
     for table, effect in ((CURRENT, "closed"), (HISTORY, "shortened")):
-        outdated = differing.where(F.col("effect") == effect)
-        if not outdated.isEmpty():
-            change.replace(table, store.table(table).join(outdated, "change_id", "anti"))
-    _append_versions(change, differing)
+        change.remove(table, differing.where(F.col("effect") == effect))
+    if not differing.isEmpty():
+        _append_versions(change, differing)
     return differing.where(~F.col("is_delete"))
 
 

@@ -1,8 +1,11 @@
 """The registry's inbox of change requests, which delivers each request at least once."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.sources.inputs import literal_rows
 from rollbook.store import Change
 
 HANDLED = "handled_requests"
@@ -35,18 +38,26 @@ def requests_for(inbox: DataFrame, *actions: str) -> DataFrame:
     return rows_for(inbox, *actions).distinct()
 
 
-def mark_handled(change: Change, requests: DataFrame) -> DataFrame:
+def mark_handled(change: Change, requests: DataFrame, marks: str = HANDLED) -> DataFrame:
     """Mark distinct requests as handled by this change, and return those that were not already.
 
     The mark is committed together with the requests' effects. So a rerun, a restart after a stop
-    and a late copy of a request all find it either untouched or done.
+    and a late copy of a request all find it either untouched or done. A job that applies only a
+    part of each request keeps its ``marks`` in a table of its own.
     """
-    if change.store.holds(HANDLED):
-        requests = requests.join(change.store.table(HANDLED), "request_id", "anti")
-    return change.append(HANDLED, requests, extra=requests.drop("request_id").columns).result()
+    if change.store.holds(marks):
+        requests = requests.join(change.store.table(marks), "request_id", "anti")
+    return change.append(marks, requests, extra=requests.drop("request_id").columns).result()
 
 
 def take_requests(change: Change, *actions: str, inbox: DataFrame | None = None) -> DataFrame:
     """Take on the waiting requests for some actions, from the whole inbox or from a part of it."""
     inbox = change.store.input("change_requests") if inbox is None else inbox
     return mark_handled(change, requests_for(inbox, *actions))
+
+
+def literal_requests(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A caller's rows as one batch that belongs to no load. Their positions are the request ids."""
+    numbered = [(number, None, 0, *row) for number, row in enumerate(rows, 1)]
+    heading = "request_id bigint, load_no int, batch_id bigint"
+    return literal_rows(spark, numbered, f"{heading}, {schema}")

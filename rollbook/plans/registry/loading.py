@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.terms import term_code
 from rollbook.operators.changes import update_where, with_computed
-from rollbook.operators.checks import screen
+from rollbook.operators.checks import orphans, screen
 from rollbook.operators.joins import union_all
 from rollbook.plans.academic.activities import TOTALS
 from rollbook.schema.constraints import Unique
@@ -24,9 +24,10 @@ CHAIN_TABLES = ("activities", "approvals", "grade_sheets", "credit_ledger", "cou
 
 
 def _load(change: Change, table: Table, rows: DataFrame, namespace: str) -> Future[DataFrame]:
-    """Replace a table and its quarantine, in one pass over rows that have been screened."""
+    """Replace a table, its definition and its quarantine, in one pass over screened rows."""
     quarantine = f"{table.name}_quarantine"
     change.truncate(table)
+    change.define(table)
     change.forget(quarantine)
     extra = rows.drop(*table.columns).columns
     written = change.sort_out(rows, F.col("reason").isNull(), table.name, quarantine, extra)
@@ -61,7 +62,6 @@ def build_records_store(
             rows = screen(with_computed(store.input(table.name), table), table, loaded)
             if table is ENROLMENTS:
                 rows = update_where(rows, F.col("reason").isNull(), {"term": term_code()})
-            change.define(table)
             screened[table.name] = _load(change, table, rows, namespace)
     return union_all(
         screened[table.name]
@@ -74,7 +74,6 @@ def build_records_store(
 def _screen_with_copies(store: Store, table: Table) -> DataFrame:
     """Screen a table's distinct rows. One 'repeat' row stands for all further copies of a row."""
     rows = store.input(table.name)
-    table = table.without_constraints(*table.rules(Unique))
     if not table.may_repeat_rows:
         return screen(rows, table, store.input).withColumn("row_count", F.lit(1).cast("bigint"))
     distinct = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("repeats"))
@@ -86,6 +85,18 @@ def _screen_with_copies(store: Store, table: Table) -> DataFrame:
     )
 
 
+def _without_broken_keys(store: Store, table: Table, screened: DataFrame) -> Table:
+    """The definition less the foreign keys that hold for raw parents but not for stored ones."""
+    loaded = screened.where(F.col("reason").isNull())
+    broken = [
+        key
+        for key in table.rules(ForeignKey)
+        if key.parent in store.manifest.tables
+        and not orphans(loaded, table, key, store.table(key.parent)).isEmpty()
+    ]
+    return table.without_constraints(*broken)
+
+
 def load_academic_tables(
     spark: SparkSession,
     input_dir: str,
@@ -96,16 +107,21 @@ def load_academic_tables(
     """Replace the listings, grade sheets, activities, approvals and ledger from the raw files.
 
     This is a bulk load: neither the score cap nor any follow-on rule applies, and a parent only has
-    to be in its own raw file. Returns the number of rows per table and outcome.
+    to be in its own raw file. The rules that then hold are saved; unique keys are left to
+    ``upgrade_records_schema``. Returns the number of rows per table and outcome.
     """
     store = Store(spark, input_dir, store_dir)
     with store.change("load_academic_tables") as change:
         change.forget(TOTALS)
         change.draft.last_loads.pop("activities", None)
+        declared = [FULL[name] for name in CHAIN_TABLES]
+        tables = [table.without_constraints(*table.rules(Unique)) for table in declared]
         screened = {
-            name: _load(change, FULL[name], _screen_with_copies(store, FULL[name]), namespace)
-            for name in CHAIN_TABLES
+            table.name: _load(change, table, _screen_with_copies(store, table), namespace)
+            for table in tables
         }
+        for table in tables:
+            change.define(_without_broken_keys(store, table, screened[table.name].result()))
     outcome = F.coalesce("reason", F.lit("loaded")).alias("outcome")
     outcomes = union_all(
         rows.result().select(F.lit(name).alias("table_name"), outcome, "row_count")

@@ -4,7 +4,7 @@ Files are read against the declared schemas, so no job pays for schema inference
 """
 
 from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rollbook.schema.definition import NOW
 from rollbook.schema.university import FEEDS, INPUTS
 
 
@@ -44,18 +45,23 @@ def load_numbers(rows: DataFrame) -> list[int]:
     return sorted(row.load_no for row in rows.select("load_no").distinct().collect())
 
 
-def read_load(spark: SparkSession, input_dir: str, name: str, load_no: int) -> DataFrame:
-    """One load of a feed, without the declared columns that its files leave out.
+def read_load(
+    spark: SparkSession, input_dir: str, name: str, load_no: int, now: datetime
+) -> DataFrame:
+    """One load of a feed, with the defaults of the declared columns that a file leaves out.
 
-    A column that is left out takes its default, while one that is present and null stays null, so
-    the two must not be confused. All files of one load are taken to have the same columns.
+    A column that is present and null stays null. Spark's reader tells the two apart file by file,
+    since it fills a missing column with the existence default in the schema.
     """
-    rows = read_input(spark, input_dir, name).where(F.col("load_no") == load_no)
-    sample = rows.select("_metadata.file_path").first()
-    if sample is None:
-        return rows
-    delivered = {"load_no", *spark.read.parquet(unquote(sample.file_path)).columns}
-    return rows.select(*[column for column in rows.columns if column in delivered])
+    table = INPUTS[name]
+    schema = StructType.fromDDL(table.file_schema)
+    for field in table.fields:
+        if field.default:
+            value = f"TIMESTAMP_NTZ '{now:%F %T.%f}'" if field.default == NOW else field.default
+            schema[field.name].metadata = {"EXISTS_DEFAULT": value}
+    rows = spark.read.schema(schema).parquet(input_path(input_dir, name))
+    plain = [F.col(column).alias(column, metadata={}) for column in rows.columns]
+    return rows.where(F.col("load_no") == load_no).select(*plain)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

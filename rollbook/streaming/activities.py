@@ -7,29 +7,33 @@ from rollbook.functions.numbers import as_points
 from rollbook.operators.joins import union_all
 from rollbook.plans.academic.activities import OFFENCES, REFUSED, UPLOAD, admit_loads, split_loads
 from rollbook.sources.inputs import stream_input
-from rollbook.store import Store
-from rollbook.streaming.feeds import follow
+from rollbook.store import Change, Store
+from rollbook.streaming.feeds import follow_loads
 
 _SCORES = "load_no int, batch_id bigint, score decimal(4,2), reason string"
 
 
 def stream_activity_gate(
-    spark: SparkSession, input_dir: str, store_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    *,
+    whole_through: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Enforce the 100-point cap on each load of activities as it arrives.
+    """Enforce the 100-point cap on each load of activities once it is whole.
 
     Scores are held against the totals of the uploads accepted in earlier loads; a refused upload
-    adds nothing. Returns one row per upload that the store has accepted or refused.
+    adds nothing. The newest load waits for a later one, unless ``whole_through`` covers it. Returns
+    one row per upload that the store has accepted or refused.
     """
     store = Store(spark, input_dir, store_dir)
 
-    def apply(batch: DataFrame) -> None:
-        if loads := split_loads(batch):
-            with store.change("stream_activity_gate") as change:
-                admit_loads(change, loads, cap_only=True)
+    def judge(change: Change, loads: DataFrame) -> None:
+        admit_loads(change, split_loads(loads), cap_only=True)
 
     activities = stream_input(spark, input_dir, "activities")
-    follow(store, "stream_activity_gate", activities, apply, every)
+    follow_loads(store, "stream_activity_gate", activities, judge, every, whole_through)
     rows = union_all(
         store.table_or_empty(name, _SCORES).withColumn("kept_in", F.lit(name))
         for name in ("activities", REFUSED, OFFENCES)

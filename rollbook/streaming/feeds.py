@@ -5,16 +5,20 @@ passes over rows that it has applied before, so it is harmless when Spark replay
 after a stop, or the feed repeats a row any time later. No rule depends on event time, so there are
 no watermarks, and no row is too late.
 
-The streams whose rules go load by load take all waiting files in one micro-batch, so they see each
-load whole as long as its files are delivered together.
+A load's files may arrive over many triggers. The streams whose rules go load by load therefore hold
+its rows back until it is whole: when a later load has begun, or when the caller says so.
 """
 
 from collections.abc import Callable
+from math import inf
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from rollbook.operators.joins import union_all
+from rollbook.sources.inputs import load_numbers
 from rollbook.sources.scratch import scratch_scope
-from rollbook.store import Store
+from rollbook.store import Change, Store
 
 
 def follow(
@@ -32,3 +36,43 @@ def follow(
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer.trigger(**trigger).start().awaitTermination()
     store.refresh()
+
+
+def follow_loads(
+    store: Store,
+    job: str,
+    stream: DataFrame,
+    judge: Callable[[Change, DataFrame], None],
+    every: str | None,
+    whole_through: int | None,
+) -> None:
+    """Pass whole loads to ``judge``, and keep the rows of the newest in ``<job>_waiting``.
+
+    ``whole_through`` names the last load of which all files are there already. A dry run that ends
+    has no later run to wait for, so it takes every load as whole.
+    """
+    waiting = f"{job}_waiting"
+    if whole_through is None:
+        whole_through = inf if store.is_dry_run and not every else -inf
+
+    def take(*arrived: DataFrame) -> None:
+        held = [store.table(waiting)] if store.holds(waiting) else []
+        rows = union_all([*arrived, *held])
+        loads = load_numbers(rows)
+        whole = [number for number in loads if number < loads[-1] or number <= whole_through]
+        if whole:
+            with store.change(job) as change:
+                change.forget(waiting)
+                if whole != loads:
+                    change.append(waiting, rows.where(F.col("load_no") > whole[-1]))
+                judge(change, rows.where(F.col("load_no") <= whole[-1]))
+        elif loads and arrived:
+            with store.change(job) as change:
+                change.append(waiting, *arrived)
+
+    follow(store, job, stream, take, None)
+    if store.holds(waiting):
+        with scratch_scope(store.spark):
+            take()
+    if every:
+        follow(store, job, stream, take, every)

@@ -10,7 +10,7 @@ from rollbook.functions.times import run_time
 from rollbook.operators.counts import count_by, maintain_count
 from rollbook.operators.joins import rows_in
 from rollbook.plans.academic.course_counts import comparable_keys
-from rollbook.plans.academic.credits import AWARDS, add_credits, approve, ledger_with
+from rollbook.plans.academic.credits import AWARDS, approve_few, ledger_with
 from rollbook.plans.academic.enrolment import VERDICTS, enrol
 from rollbook.plans.academic.grading import judge_entries, passing_entries
 from rollbook.plans.inbox import ARRIVAL, rows_for, take_requests
@@ -18,7 +18,7 @@ from rollbook.schema.university import ENROLMENT_KEY, STUDENT_COURSE
 from rollbook.sources.inputs import stream_input
 from rollbook.sources.scratch import materialize
 from rollbook.store import Change, Store
-from rollbook.streaming.feeds import follow
+from rollbook.streaming.feeds import follow, follow_loads
 
 LIVE_COUNTS = "live_course_counts"
 LIVE_KEYS = "live_enrolment_keys"
@@ -30,23 +30,27 @@ def stream_enroll(
     store_dir: str | None = None,
     *,
     now: datetime | None = None,
+    whole_through: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Run the enrolment chain on each load of requests as it arrives.
+    """Run the enrolment chain on each load of requests once it is whole.
 
     Later loads see earlier enrolments, and a refused form leaves nothing behind, so a corrected one
-    can succeed. Returns one row per form.
+    can succeed. The newest load waits for a later one, unless ``whole_through`` covers it. Returns
+    one row per form.
     """
     store = Store(spark, input_dir, store_dir)
 
-    def apply(batch: DataFrame) -> None:
-        with store.change("stream_enroll") as change:
-            enrol(change, take_requests(change, "enrol", inbox=batch), run_time(now), by_load=True)
+    def judge(change: Change, loads: DataFrame) -> None:
+        requests = take_requests(change, "enrol", inbox=loads)
+        if not requests.isEmpty():
+            enrol(change, requests, run_time(now), by_load=True)
 
-    requests = rows_for(stream_input(spark, input_dir, "change_requests"), "enrol")
-    follow(store, "stream_enroll", requests, apply, every)
+    inbox = stream_input(spark, input_dir, "change_requests")
+    follow_loads(store, "stream_enroll", inbox, judge, every, whole_through)
     verdicts = store.table_or_empty(VERDICTS, "load_no int, batch_id bigint, reason string")
-    return verdicts.groupBy("load_no", "batch_id").agg(
+    forms = verdicts.dropna(subset="load_no").groupBy("load_no", "batch_id")
+    return forms.agg(
         F.count("*").alias("requests"),
         F.count("reason").alias("bad_rows"),
         (F.count("reason") == 0).alias("accepted"),
@@ -127,14 +131,14 @@ def stream_grade_credits(
     job = "stream_grade_credits"
 
     def apply(batch: DataFrame) -> None:
-        entries = judge_entries(batch, store.table("grade_sheets"))
-        passing = passing_entries(entries, store.table("enrolments"))
+        entries = judge_entries(batch, rows_in(store.table("grade_sheets"), batch, ["sheet_id"]))
+        passing = passing_entries(materialize(entries), store.table("enrolments"))
         passing = materialize(passing.select(*STUDENT_COURSE))
-        if passing.isEmpty():
-            return
-        with store.change(job) as change:
-            flipped = approve(change, passing, run_time(now)).where("flipped")
-            add_credits(change, flipped.select(*STUDENT_COURSE).distinct())
+        pending = store.table("approvals").where(~F.col("passed"))
+        pending = materialize(rows_in(pending, passing, STUDENT_COURSE))
+        if not pending.isEmpty():
+            with store.change(job) as change:
+                approve_few(change, pending, run_time(now))
 
     inbox = stream_input(spark, input_dir, "change_requests", max_files)
     follow(store, job, rows_for(inbox, "set_grade"), apply, every)

@@ -210,6 +210,17 @@ def test_an_omitted_start_is_now_but_a_null_start_is_refused(school):
     assert school.rows("activities", "activity_id", "starts_at") == [(2, NOW)]
 
 
+@pytest.mark.parametrize("lacking", [1, 2])
+def test_the_files_of_one_load_may_differ_in_their_columns(school, lacking):
+    for number in (1, 2):
+        school.deliver(activities=[activity(number, 1, "1.00")])
+    file = f"{school.input_dir}/activities.parquet/part-{lacking}.parquet"
+    pq.write_table(pq.read_table(file).drop_columns(["score", "starts_at"]), file)
+    school.run(record_activities, now=NOW)
+    stored = school.rows("activities", "score", "starts_at", "activity_id")
+    assert stored == [(None, NOW, lacking), (1, datetime(2024, 3, 1), 3 - lacking)]
+
+
 def test_purging_reports_its_rows_and_frees_their_points(school):
     ended = activity(1, 1, "90.00", ends_at=datetime(2024, 4, 1))
     school.deliver(activities=[ended, ended, activity(2, 1, "5.00")])

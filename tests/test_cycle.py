@@ -1,8 +1,11 @@
 """The academic cycle against the same steps taken row by row."""
 
+from datetime import datetime
+
+from rollbook.plans.academic import cycle
 from rollbook.plans.academic.cycle import run_academic_cycle
 from tests.support import serial
-from tests.support.tables import NOW, bag, values
+from tests.support.tables import NOW, activity, bag, values
 
 # The terms in which the messy tables' loads of activities fall.
 CALENDAR = {"23S2": [1, 2], "24S1": [5], "upcoming": []}
@@ -59,3 +62,18 @@ def test_a_stopped_cycle_resumes_and_ends_as_the_serial_one(campus, messy, stop_
     for table, columns in compared.items():
         rows = [[row[column] for column in columns] for row in registry.tables[table]]
         assert bag(campus.rows(table, *columns)) == bag(rows), table
+
+
+def test_a_load_belongs_to_the_term_of_most_of_its_activities(campus):
+    autumn = {"starts_at": datetime(2023, 10, 1)}
+    campus.deliver(
+        activities=[
+            *(activity(n, 1, None, **autumn) for n in (1, 2)),
+            *[activity(3, 1, None)] * 3,
+            activity(4, 1, None, load_no=2, **autumn),
+            activity(5, 1, None, load_no=2),
+            activity(6, 1, None, load_no=3, starts_at=None),
+        ]
+    )
+    calendar = cycle._calendar(campus.store.input("activities"), NOW)
+    assert calendar == {"23S2": [1], "24S1": [2], "24S2": [3]}

@@ -121,3 +121,18 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_revised_rows_read_alike_by_name_and_are_folded_in(spark, campus, monkeypatch):
+    monkeypatch.setattr("rollbook.store.tables._MAX_REVISIONS", 3)
+    campus.deliver(degrees=[(1, "Law"), (2, "Art")])
+    expected = {1: "Law", 2: "Art"}
+    for degree_id, name in [(1, "Music"), (2, None), (1, "Dance"), (2, "Drama"), (3, "Film")]:
+        rows = literal_rows(spark, [(degree_id, name)], "degree_id bigint, degree_name string")
+        with campus.store.change("revise") as change:
+            change.publish("revised", "degrees")
+            (change.upsert if name else change.remove)("degrees", rows)
+        expected[degree_id] = name
+        stored = sorted(row for row in expected.items() if row[1])
+        assert campus.rows("degrees") == values(spark.table("revised.degrees")) == stored
+    assert len(campus.store.files_of("degrees").revisions) == 1

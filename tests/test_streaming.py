@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pytest
 
@@ -16,7 +17,7 @@ from rollbook.streaming.requests import (
     stream_grade_credits,
 )
 from tests.support import serial
-from tests.support.tables import NOW, bag, enrol, run_sql, values
+from tests.support.tables import NOW, activity, bag, enrol, request, run_sql, values
 
 
 def assert_up_to_date(campus, job, **options):
@@ -35,11 +36,18 @@ def assert_up_to_date(campus, job, **options):
 )
 def test_rows_may_come_in_any_order_and_again(campus, messy, stop_at_commit, job, feed):
     rows = messy[feed]
-    campus.deliver(**messy | {feed: rows[0::3]})
+    first, second, third = rows[0::3], rows[1::3], rows[2::3] + rows[:40]
+    campus.deliver(**messy | {feed: first})
+    if job is stream_grade_credits:
+        # A micro-batch that changes nothing commits nothing, so each gets a course to pass.
+        for n, later in enumerate((second, third), 9_000):
+            campus.deliver(enrolments=[(n, n, 1, "24S1")], grade_sheets=[(n, n, 0)])
+            campus.deliver(approvals=[(n, 1, n, False)])
+            later.append(request(n, "set_grade", sheet_id=n, grade=80))
     assert_up_to_date(campus, job)
 
-    campus.deliver(**{feed: rows[1::3]})
-    campus.deliver(**{feed: rows[2::3] + rows[:40]})
+    campus.deliver(**{feed: second})
+    campus.deliver(**{feed: third})
     stop_at_commit(campus, job, nth=2, max_files=1)
     assert_up_to_date(campus, job, max_files=1)
 
@@ -72,8 +80,9 @@ def test_a_running_stream_picks_up_new_files(spark, school):
 def follow_loads(campus, messy, stop_at_commit, job, feed, **options):
     """Deliver the first load, then the whole feed with that load again, and stop once."""
     campus.deliver(**messy | {feed: [row for row in messy[feed] if row["load_no"] == 1]})
-    assert_up_to_date(campus, job, **options)
+    assert_up_to_date(campus, job, whole_through=1, **options)
     campus.deliver(**{feed: messy[feed]})
+    options["whole_through"] = max(row["load_no"] for row in messy[feed])
     stop_at_commit(campus, job, **options)
     assert_up_to_date(campus, job, **options)
 
@@ -107,3 +116,66 @@ def test_activities_stream_into_the_table_or_the_rejects(campus, messy, stop_at_
     refused = {(row["activity_id"],) for row in messy["activities"]} - accepted
     assert campus.rows("activities", "activity_id") == sorted(accepted)
     assert campus.rows("refused_activities", "activity_id") == sorted(refused) != []
+
+
+def test_a_form_cut_over_triggers_is_refused_whole(school):
+    for part in (enrol(1, 1, 1, batch_id=1), enrol(2, 1, 9, batch_id=1)):
+        school.deliver(change_requests=[part])
+        assert school.run(stream_enroll).isEmpty()
+
+    school.deliver(change_requests=[enrol(3, 1, 1, load_no=2)])
+    assert values(school.run(stream_enroll)) == [(1, 1, 2, 1, False)]
+    assert len(school.rows("enrolments")) == 2
+
+    assert values(school.run(stream_enroll, whole_through=2))[1] == (2, 3, 1, 0, True)
+    assert len(school.rows("enrolments")) == 3
+
+
+def test_scores_of_one_load_do_not_count_against_each_other_across_triggers(campus):
+    campus.deliver(activities=[activity(1, 1, "60.00", batch_id=1)])
+    assert campus.run(stream_activity_gate).isEmpty()
+    campus.deliver(activities=[activity(2, 1, "60.00", batch_id=1)])
+    assert values(campus.run(stream_activity_gate, whole_through=1)) == [(1, 1, 2, 0, 120, True)]
+
+
+def rows_stored(writes):
+    """How many rows have gone into the store's folders since the last call."""
+    stored = sum(sum(write.sizes) for write in writes if "tables" in write.folder.parts)
+    writes.clear()
+    return stored
+
+
+def test_one_grade_writes_a_few_rows_and_its_repeat_none(school, writes):
+    school.deliver(
+        approvals=[(n, 1, n, False) for n in range(10, 1_000)],
+        credit_ledger=[(n, n, 1, 0) for n in range(10, 1_000)],
+    )
+    for most in (10, 0):
+        school.deliver(change_requests=[request(1, "set_grade", sheet_id=1, grade=90)])
+        ledger = school.run(stream_grade_credits).where("student_id = 1")
+        assert values(ledger) == [(1, 1, 1, 11), (1, 2, 1, 6)]
+        assert rows_stored(writes) <= most
+
+
+def test_a_small_load_writes_only_its_own_totals(campus, writes):
+    campus.deliver(activities=[activity(n, n, "1.00") for n in range(500)])
+    campus.run(stream_activity_gate, whole_through=1)
+    writes.clear()
+    campus.deliver(activities=[activity(900, 0, "2.00", load_no=2)])
+    campus.run(stream_activity_gate, whole_through=2)
+    assert rows_stored(writes) <= 3
+    assert campus.rows("sheet_totals")[:2] == [(0, 3), (1, 1)]
+
+
+def test_a_late_change_writes_only_the_versions_that_it_touches(campus, writes):
+    def change(change_id, event_id, day):
+        return change_id, event_id, "update", NOW + timedelta(day), "{}", 1
+
+    campus.deliver(event_changes=[change(n, n // 2, n % 2 * 2) for n in range(600)])
+    campus.run(stream_event_history)
+    writes.clear()
+    for most in (6, 0):
+        campus.deliver(event_changes=[change(900, 0, 1), change(901, 1, 3)])
+        events = campus.run(stream_event_history)["event_id", "change_id", "closed_versions"]
+        assert values(events)[:3] == [(0, 1, 2), (1, 901, 2), (2, 5, 1)]
+        assert rows_stored(writes) <= most
