@@ -31,8 +31,9 @@ class Numbered(NamedTuple):
     size: int
 
 
-def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def _sorted_slices(rows: DataFrame, order: Order, *, distinct: bool = False) -> DataFrame:
+    sliced = rows.repartitionByRange(*order)
+    ordered = (sliced.distinct() if distinct else sliced).sortWithinPartitions(*order)
     return materialize(
         ordered.withColumns(
             {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
@@ -40,9 +41,12 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     )
 
 
-def number_rows(rows: DataFrame, order: Order) -> Numbered:
-    """Number all rows in an order that has no ties."""
-    slices = _sorted_slices(rows, order)
+def number_rows(rows: DataFrame, order: Order, *, distinct: bool = False) -> Numbered:
+    """Number all rows in an order that has no ties.
+
+    ``distinct`` drops exact copies first. They share a slice, so that needs no further shuffle.
+    """
+    slices = _sorted_slices(rows, order, distinct=distinct)
     # One row per shuffle partition, however large the table.
     summaries = sorted(slices.groupBy(_SLICE).agg(F.count("*"), F.min(_PLACE)).collect())
     shifts = [0] * (summaries[-1][_SLICE] + 1 if summaries else 1)

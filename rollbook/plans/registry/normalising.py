@@ -1,52 +1,22 @@
-"""Normalising the student table: contacts, languages, social handles and surnames."""
+"""Normalising the student table: languages, social handles and surnames."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.logic import is_true
-from rollbook.functions.numbers import or_zero
 from rollbook.functions.text import WORDS_SQL, folded
-from rollbook.operators.checks import flag_offenders, refuse
-from rollbook.operators.joins import lookup
-from rollbook.operators.normalisation import extract_dimension, split_multivalued
-from rollbook.schema.constraints import Unique
+from rollbook.operators.checks import refuse
+from rollbook.operators.normalisation import split_multivalued
 from rollbook.schema.definition import Field
 from rollbook.schema.university import STUDENT_HANDLES, STUDENT_LANGUAGES
 from rollbook.store import Store
 from rollbook.store.migration import Migration
 
-CONTACT = ["email", "phone"]
-
 _SURNAMES = {
     "paternal": f"get({WORDS_SQL}, 0)",
     "maternal": f"nullif(array_join(slice({WORDS_SQL}, 2, length({{0}})), ' '), '')",
 }
 
 
-def extract_contacts(
-    spark: SparkSession, input_dir: str, store_dir: str | None = None
-) -> DataFrame:
-    """Rebuild ``contacts`` from the students' e-mails and phones, and ``linked_students`` on it.
-
-    Students with the same pair share a contact. Contacts that share just the e-mail break the
-    table's unique key, and are listed in ``contact_clashes``. Returns each student's contact.
-    """
-    store = Store(spark, input_dir, store_dir)
-    students = store.table("students")
-    students = students.withColumns({"email": folded("email"), "phone": F.rtrim("phone")})
-    contacts = extract_dimension(students, CONTACT, "contact_id")
-    contacts = flag_offenders(contacts, [Unique(("email",))], store.table, "email_clash")
-    usage = ["shared_by", "email_clash"]
-    with store.change("extract_contacts") as change:
-        contacts = change.replace("contacts", contacts, extra=usage).result()
-        change.replace("contact_clashes", contacts.where("email_clash").drop("email_clash"))
-        linked = lookup(students, contacts, CONTACT, nulls_match=True)
-        linked = change.replace("linked_students", linked, extra=[*CONTACT, *usage]).result()
-    return linked.select("student_id", "contact_id", *CONTACT, *usage).withColumns(
-        {"shared_by": or_zero("shared_by"), "email_clash": is_true("email_clash")}
-    )
-
-
 def _store_entries(store: Store, job: str, name: str, entries: DataFrame) -> DataFrame:
     """Replace a side table and its quarantine, and return the entries that the table took."""
     kept = F.col("reason").isNull()

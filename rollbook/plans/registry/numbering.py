@@ -18,10 +18,9 @@ def _append_numbered(
     change: Change, name: str, feed: DataFrame, order: list[str], column: str, counter: Counter
 ) -> None:
     """Append the feed's rows that a table lacks, each once, numbered from a counter."""
-    rows = feed.distinct()
     if change.store.holds(name):
-        rows = rows.join(change.store.table(name), feed.columns[0], "anti")
-    keyed = draw(change, number_rows(rows, order), column, counter)
+        feed = feed.join(change.store.table(name), feed.columns[0], "anti")
+    keyed = draw(change, number_rows(feed, order, distinct=True), column, counter)
     change.append(name, keyed.rows.drop(POSITION))
 
 

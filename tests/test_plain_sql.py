@@ -1,12 +1,13 @@
 """Every job that has plain SQL must return what that SQL returns."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from rollbook.jobs import all_jobs
 from rollbook.plain_sql import plain_sql
-from tests.support.sessions import SPREAD_OUT, configured, physical_plan
+from tests.support.sessions import SPREAD_OUT, configured, physical_plan, recorded_writes
 from tests.support.tables import bag, run_sql, write_tables
 
 SETTINGS = {"sample_dir": {}, "repeating_dir": SPREAD_OUT, "empty_dir": {}}
@@ -41,8 +42,12 @@ def runs(request, spark):
         result = job(spark, folder)
         return result, result.collect()
 
-    with configured(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
-        yield folder, {job: pool.submit(run, job) for job in jobs}
+    recording = recorded_writes() if SETTINGS[request.param] else nullcontext([])
+    with configured(spark, SETTINGS[request.param]), recording as written:
+        with ThreadPoolExecutor(4) as pool:
+            yield folder, {job: pool.submit(run, job) for job in jobs}
+    # Most of a writing job's work is in the plans of the tables that it writes.
+    assert not [write.folder for write in written for node in UNSCALABLE if node in write.plan]
 
 
 @pytest.mark.parametrize("job", [job for job in all_jobs().values() if plain_sql(job)])

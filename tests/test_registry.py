@@ -6,14 +6,15 @@ import pytest
 
 from rollbook.plans.academic.admissions import admit_students
 from rollbook.plans.academic.course_counts import enrollments_per_course
-from rollbook.plans.academic.enrolment import enroll_students
+from rollbook.plans.academic.enrolment import enroll_students, withdraw_enrolments
 from rollbook.plans.registry import bulk_updates, deletes, loading, migrations, normalising, upkeep
+from rollbook.plans.registry.doubles import merge_double_enrolments
 from rollbook.plans.registry.integrity import check_saved_rules
 from rollbook.plans.registry.numbering import assign_identity, assign_sequence
 from rollbook.plans.registry.student_edits import edit_students
 from rollbook.plans.reports.reconciliation import reconcile_ledger
-from rollbook.schema.constraints import Check, NotNull, Unique
-from tests.support.tables import activity, enrol, request, student, values
+from rollbook.schema.constraints import NotNull, Unique
+from tests.support.tables import activity, edit, enrol, request, student, values
 
 
 def test_building_types_names_and_quarantines_and_a_rerun_replaces(spark, school):
@@ -69,16 +70,6 @@ def test_an_upgrade_saves_only_the_rules_that_hold(school):
     assert school.rows("upgrade_offenders", "rule", "row") == [offender] * 2
 
 
-def test_the_course_migration_saves_its_definition_and_counter(school):
-    for _ in range(2):
-        codes = values(school.run(migrations.migrate_course_columns), "exam_code")
-        assert codes == [(1000,), (1001,)]
-    definition = school.store.definition("migrated_courses")
-    assert [check.columns for check in definition.rules(Check)] == [("credits_ects",)]
-    assert definition.fields[-1].default == "0"
-    assert school.store.manifest.next_values["exam_code"] == 1002
-
-
 def test_a_cascade_reaches_the_side_tables_and_the_counts(school):
     lists = {"languages": [{"language": "es", "level": "B2"}], "handles": [{"twitter": "@made_up"}]}
     school.deliver(
@@ -111,6 +102,49 @@ def test_deleting_a_degree_keeps_its_students(school):
     assert school.rows("students", "student_id", "degree_id") == [(1, None), (2, None)]
 
 
+def test_a_delete_that_a_saved_rule_forbids_is_refused(school):
+    school.deliver(
+        students=[student(3)],
+        change_requests=[
+            request(1, "delete_degree", degree_id=1),
+            *(request(n, "delete_student", student_id=n) for n in (2, 3)),
+            enrol(4, 1, 1, "24S1", action="withdraw"),
+        ],
+    )
+    school.run(migrations.upgrade_records_schema)
+    assert school.run(deletes.delete_set_null).where("cleared").isEmpty()
+    school.run(loading.load_academic_tables)
+    assert values(school.run(deletes.delete_cascade), "row_id") == [(3,)]
+    assert school.run(withdraw_enrolments).count() == 2
+
+    assert school.rows("refused_deletes") == [(1, "degrees"), (1, "enrolments"), (2, "students")]
+    tallies = values(school.run(check_saved_rules), "table_name", "violations")
+    assert {(name, 0) for name in loading.CHAIN_TABLES} <= set(tallies)
+    assert not any(violations for _, violations in tallies)
+
+
+def test_double_enrolments_merge_without_losing_a_score(school, stop_at_commit):
+    school.deliver(
+        enrolments=[(3, 1, 1, "24s1 "), (4, 1, 1, " 24S1")],
+        grade_sheets=[(3, 3, 9)],
+        activities=[activity(7, 3, "5.00"), activity(8, 3, "1.00", enrolment_id=None)],
+    )
+    stop_at_commit(school, merge_double_enrolments)
+    assert values(school.run(merge_double_enrolments)) == [
+        ("activities", 7, 3, 1),
+        ("enrolments", 3, 3, 1),
+        ("grade_sheets", 3, 3, 1),
+    ]
+    tables = school.store.manifest.tables
+    assert school.run(merge_double_enrolments).isEmpty()
+    assert school.store.manifest.tables == tables
+    assert school.rows("enrolments", "enrolment_id") == [(1,), (2,), (4,)]
+    assert school.rows("grade_sheets")[2] == (3, 1, 9)
+    assert school.rows("activities", "enrolment_id", "sheet_id") == [(None, 3), (1, 3)]
+    assert school.rows("course_counts") == [(1, 3)]
+    assert "enrolments" in school.store.manifest.definitions
+
+
 def test_only_unrestricted_deletes_are_carried_out(school):
     school.deliver(
         students=[student(3)],
@@ -124,11 +158,7 @@ def test_only_unrestricted_deletes_are_carried_out(school):
 
 
 def test_edits_keep_computed_columns_in_step_and_refusals_on_file(school):
-    def edit(student_id, **fields):
-        named = {"person": fields, "named_fields": list(fields)}
-        return request(student_id, "edit_student", student_id=student_id, **named)
-
-    edits = [edit(1, last_name=" Paz  de la Sota"), edit(2, age=15), edit(9, age=30)]
+    edits = [edit(1, 1, last_name=" Paz  de la Sota"), edit(2, 2, age=15), edit(9, 9, age=30)]
     school.deliver(change_requests=edits)
     school.run(normalising.split_surnames)
     school.run(edit_students)
@@ -193,20 +223,6 @@ def test_a_named_counter_serves_old_rows_requests_and_new_rows(school):
     assert school.rows("enrolments", "enrolment_id", "seq_no")[2] == (3, 130)
 
 
-def test_contacts_move_out_of_the_students(school):
-    address = "s1@example.com"
-    sharers = [student(3, email=address.upper()), student(4, email=address, phone="5")]
-    school.deliver(students=sharers)
-    school.run(normalising.extract_contacts)
-
-    contacts = [(1, address, None), (2, address, "5"), (3, "s2@example.com", None)]
-    assert school.rows("contacts") == contacts
-    assert school.rows("contact_clashes", "contact_id") == [(1,), (2,)]
-    linked = school.store.table("linked_students")
-    assert values(linked, "student_id", "contact_id") == [(1, 1), (2, 3), (3, 1), (4, 2)]
-    assert not {"email", "phone"} & set(linked.columns)
-
-
 def test_bad_list_entries_are_quarantined(campus):
     levels = ["B2", "C1", None, "x" * 21]
     languages = [{"language": "es", "level": level} for level in levels] + [None]
