@@ -24,13 +24,15 @@ def first_label(cases: Mapping[str, Column], otherwise: str | None = None) -> Co
     return F.coalesce(*labels, F.lit(otherwise).cast("string"))
 
 
-def each_case(cases: Iterable[tuple[Column, Mapping[str, Column]]]) -> Column:
-    """A generator that emits a case's named values for every case that holds on a row.
-
-    This lets many tests share one scan.
-    """
+def cases_that_hold(cases: Iterable[tuple[Column, Mapping[str, Column]]]) -> Column:
+    """An array with a struct of named values for every case that holds on a row."""
     findings = [
         F.when(condition, F.struct(*[value.alias(name) for name, value in values.items()]))
         for condition, values in cases
     ]
-    return F.inline(F.array_compact(F.array(*findings)))
+    return F.array_compact(F.array(*findings))
+
+
+def each_case(cases: Iterable[tuple[Column, Mapping[str, Column]]]) -> Column:
+    """A generator of the ``cases_that_hold``. This lets many tests share one scan."""
+    return F.inline(cases_that_hold(cases))

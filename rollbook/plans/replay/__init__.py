@@ -1,9 +1,9 @@
 """Applying the whole inbox as if one statement at a time, without running one at a time.
 
 Whether a statement is accepted depends only on the stored tables and on the accepted statements
-before it. So all statements are judged at once, each against what the earlier ones are so far
-believed to have done, and this is repeated until no statement sees anything new. Every pass settles
-at least the earliest statement still in doubt, so the result is exactly that of the serial order.
-The number of passes is the length of the longest chain of statements that each change the next
-one's fate, and does not grow with the number of independent ones.
+before it. So all statements are judged at once against the stored tables. A later pass takes only
+those that ask about something which an earlier statement is now believed to have changed, until
+there are none. Every pass settles at least the earliest statement still in doubt, so the result is
+exactly that of the serial order. The number of passes is the length of the longest chain of
+statements that each change the next one's fate, and does not grow with the independent ones.
 """

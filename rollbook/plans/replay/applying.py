@@ -10,12 +10,13 @@ from rollbook.functions.terms import term_code
 from rollbook.functions.times import run_time, timestamp
 from rollbook.operators.changes import update_from, with_computed
 from rollbook.operators.counts import count_by
-from rollbook.operators.joins import rows_in
+from rollbook.operators.joins import rows_in, union_all
 from rollbook.operators.ordering import latest, number_rows
 from rollbook.operators.referential import MARKS, is_deleted, plan_delete
 from rollbook.plans.academic.course_counts import COURSE_COUNTS
 from rollbook.plans.academic.credits import add_credits
 from rollbook.plans.inbox import mark_handled
+from rollbook.plans.registry.contacts import link_contacts
 from rollbook.plans.registry.deletes import TARGETS, tables_in_use
 from rollbook.plans.registry.student_edits import merge_edits, winning_edits
 from rollbook.plans.replay import facts
@@ -47,9 +48,10 @@ def _with_inserts(change: Change, accepted: DataFrame, now: datetime) -> dict[st
     }
     added = {name: new_rows(change, name, rows.result(), now) for name, rows in numbered.items()}
     added["grade_sheets"] = new_rows(change, "grade_sheets", added["enrolments"], now)
-    stored = {name: change.store.table(name) for name in added}
+    store = change.store
+    stored = {name: store.table(name) for name in added} | {"students": store.records("students")}
     return {
-        name: rows.unionByName(added[name].rows.select(*rows.columns))
+        name: union_all([rows, added[name].rows]).select(*rows.columns)
         for name, rows in stored.items()
     }
 
@@ -73,7 +75,8 @@ def _write_tables(change: Change, accepted: DataFrame, now: datetime) -> None:
     edits = accepted.where(does("edit_student"))
     edits = winning_edits(edits, ["step"]).withColumn("reason", F.lit(None).cast("string"))
     students = merge_edits(tables["students"], edits).drop("outcome")
-    tables["students"] = with_computed(students, store.definition("students"))
+    students = with_computed(students, store.definition("students"))
+    tables["students"] = link_contacts(change, students)
     grades = latest(accepted.where(does("set_grade")), ["sheet_id"], ["step"], ["grade"])
     sheets = update_from(tables["grade_sheets"], grades.drop("step"), ["sheet_id"])
     tables["grade_sheets"] = sheets.drop("before")
@@ -113,9 +116,9 @@ def replay_all_requests(
     with store.change("replay_all_requests") as change:
         start_counters(change, *_GROWING)
         pending = mark_handled(change, store.input("change_requests").distinct())
-        requests = in_arrival_order(pending, store.table)
+        requests = in_arrival_order(pending, store.records)
         change.wait()
-        settled = settle(requests, store.table, dict(change.draft.next_values))
+        settled = settle(requests, store, dict(change.draft.next_values))
         details = settled.drop(*verdict).columns
         settled = change.append("replay_verdicts", settled, extra=details).result()
         _write_tables(change, settled.where("accepted"), run_time(now))

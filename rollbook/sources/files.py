@@ -1,6 +1,6 @@
 """Small file operations on any file system that the session can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -61,11 +61,17 @@ def folder_until_exit(spark: SparkSession, parent: str) -> str:
     return folder.toString()
 
 
+def disposable_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], object]]:
+    """Create a folder of a new name in ``parent``. Returns it with the function that removes it."""
+    system, folder = _new_folder(spark, parent)
+    return folder.toString(), lambda: system.delete(folder, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a folder of a new name in ``parent``. It is removed when the block ends."""
-    system, folder = _new_folder(spark, parent)
+    folder, dispose = disposable_folder(spark, parent)
     try:
-        yield folder.toString()
+        yield folder
     finally:
-        system.delete(folder, True)
+        dispose()

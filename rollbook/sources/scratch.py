@@ -60,9 +60,12 @@ def write_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return written.select(*rows.columns) if partition_by else written
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return spark.sparkContext.getLocalProperty(_SCOPE) or application_folder(spark)
+
+
 def _unused_path(spark: SparkSession) -> str:
-    folder = spark.sparkContext.getLocalProperty(_SCOPE) or application_folder(spark)
-    return f"{folder}/{uuid4().hex}"
+    return f"{_current_folder(spark)}/{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -79,3 +82,19 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
     path = _unused_path(spark)
     with scratch_scope(spark):
         return write_rows(compute(), path)
+
+
+class RollingTable:
+    """A scratch table that each pass of a loop writes anew. Only its latest rows are kept."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = _current_folder(spark)
+        self._dispose: Callable[[], object] = lambda: None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write rows, which may be made from the earlier ones, and then remove the earlier ones."""
+        folder, dispose = files.disposable_folder(rows.sparkSession, self._parent)
+        written = write_rows(rows, f"{folder}/rows")
+        self._dispose()
+        self._dispose = dispose
+        return written

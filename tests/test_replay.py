@@ -6,7 +6,7 @@ from rollbook.plans.replay.applying import replay_all_requests
 from rollbook.schema.university import BASE
 from tests.support import serial
 from tests.support.messy import COURSES, SHEETS, STUDENTS, messy_tables
-from tests.support.tables import NOW, bag, enrol, request, student, values
+from tests.support.tables import NOW, bag, edit, enrol, request, student, values
 
 COMPARED = {
     "degrees": ["degree_id", "degree_name"],
@@ -63,3 +63,17 @@ def test_each_statement_builds_on_the_keys_and_credits_of_those_before(campus):
     assert campus.run(replay_all_requests, now=NOW).isEmpty()
     assert campus.rows("credit_ledger") == [(1, 1, 1, 4)]
     assert campus.rows("course_counts") == [(1, 1)]
+
+
+def test_later_passes_handle_only_the_unsettled_statements(campus, writes):
+    """Each of the first edits takes the e-mail that the one before it has freed."""
+    chain = [edit(n, n, email=f"s{n - 1}@example.com") for n in (1, 2, 3)]
+    others = [edit(n, n, age=30) for n in range(10, 400)]
+    campus.deliver(students=[student(n) for n in range(1, 400)], change_requests=chain + others)
+
+    assert campus.run(replay_all_requests).where("NOT accepted").isEmpty()
+
+    states = [write for write in writes if "asks_anew" in write.columns]
+    assert sum(states[0].sizes) == len(chain + others)
+    assert states[1:] and all(sum(write.sizes) <= len(chain) for write in states[1:])
+    assert sum(write.folder.exists() for write in states) <= 2
