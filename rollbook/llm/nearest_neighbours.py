@@ -202,7 +202,7 @@ def _places_by_bucket(side: pa.Table) -> dict[int, np.ndarray]:
 def _score_buckets(
     filed: DataFrame, visits: DataFrame, dimensions: int, count: int, k: int
 ) -> DataFrame:
-    """Score the queries and rows of equal ``bucket``. One call takes the buckets of about a block."""
+    """Score the queries and rows of equal ``bucket``. Python gets about a block at a time."""
     schema = frames.arrow_schema(_SCORED)
     cells = max(2 * frames.shuffle_partitions(filed.sparkSession), 4 * count // _BLOCK_ROWS)
 
@@ -266,7 +266,7 @@ def _search_tables(
 def _complete_short_lists(
     rows: DataFrame, asked: DataFrame, best: DataFrame, tables: HashTables, count: int, k: int
 ) -> DataFrame:
-    """Compare the queries whose buckets held fewer than ``k`` candidates with all rows, in blocks."""
+    """Compare the queries that met fewer than ``k`` candidates with all rows, in blocks."""
     full = best.groupBy(F.col("query_id").alias("id")).count().where(F.col("count") >= k)
     short = materialize(lookup(asked, full, ["id"], "anti"))
     if short.isEmpty():
@@ -280,7 +280,7 @@ def _complete_short_lists(
 
 
 def _true_neighbours(rows: DataFrame, sample: pa.Table, dimensions: int, k: int) -> pa.Table:
-    """The ``vector`` of each sampled row's true neighbours; ``query_id`` is its place in the sample."""
+    """The ``vector`` of each true neighbour, by the place in the sample that is ``query_id``."""
     asked = sample.append_column("bar", pa.nulls(len(sample), pa.float64()))
     schema = frames.arrow_schema(_SCORED)
 

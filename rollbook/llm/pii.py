@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.llm import frames
 
@@ -234,7 +233,7 @@ def find_personal_data(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per input row, without a shuffle: ``doc_id``, its ``spans`` and the ``redacted`` text.
+    """For each row, without a shuffle: ``doc_id``, its ``spans`` and the ``redacted`` text.
 
     Spans of different kinds may overlap. A null text counts as empty, and texts of any length are
     searched whole. Ids are only carried along, so they may be null or repeated.

@@ -71,7 +71,7 @@ def train_chain(
     penalty: float = 1.0,
     text_col: str = "text",
 ) -> ClassifierChain:
-    """Fit a chain on the label columns ``categories``, in that order, and its threshold out of fold.
+    """Fit a chain on the label columns ``categories``, in that order, with its threshold.
 
     It learns from at most ``max_rows`` distinct texts and ``max_terms`` terms, which bounds what
     reaches the driver. Copies of a text count once, with their highest label. A null label leaves
@@ -142,7 +142,7 @@ def _distinct_sample(
 
 
 def _telling_terms(sample: DataFrame, links: int, max_terms: int) -> list[str]:
-    """The terms whose holders are furthest, in standard deviations, above a category's base rate."""
+    """The terms whose holders lie the most standard deviations above a category's base rate."""
     labels = [F.col("labels")[link] for link in range(links)]
     rates = sample.agg(*map(F.avg, labels)).first()
     surprises = [

@@ -43,7 +43,7 @@ def judge_urls(
 ) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the ``rule`` that decides on it, and its ``verdict``.
 
-    ``rules`` has ``rule``, ``verdict`` and ``priority``. Of the rules that fit, the highest priority
+    ``rules`` has ``rule``, ``verdict`` and ``priority``. Of those that fit, the highest priority
     wins, then the longest, then block over allow, then the last in code point order. Where none
     fits, the rule is null and the verdict is ``default``. Rules without a pattern or a verdict are
     ignored, and a null priority is 0.

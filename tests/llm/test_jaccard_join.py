@@ -71,7 +71,7 @@ def test_a_tile_finds_each_link_once(sets, ratio):
     holders = Counter(token for own in sets for token in own)
     ordered = [np.array(sorted(own, key=lambda token: (holders[token], token))) for own in sets]
     answers = Tile(np.array([len(own) for own in sets]), ordered, ratio).answers()
-    found = [(a, b, shared) for b, others, overlaps in answers for a, shared in zip(others, overlaps)]
+    found = [(a, b, shared) for b, *answer in answers for a, shared in zip(*answer)]
     assert sorted(found) == [
         (a, b, len(sets[a] & sets[b]))
         for a, b in combinations(range(len(sets)), 2)
@@ -87,14 +87,17 @@ def test_similar_sets_get_their_answers_without_probing(monkeypatch):
     assert probed == [29]
 
 
-@pytest.mark.parametrize("join", [JoinSettings(), JoinSettings(threshold=0.7, block_shingles=8_000)])
+@pytest.mark.parametrize(
+    "join", [JoinSettings(), JoinSettings(threshold=0.7, block_shingles=8_000)]
+)
 def test_groups_equal_brute_force(spark, spread_out, families, join):
     result = near_duplicate_groups(with_clashing_columns(documents(spark, families)), join)
     assert bag(result.collect()) == bag(brute_force_groups(families, join.ratio))
 
 
 def test_links_equal_brute_force_across_tiles(spark, families):
-    links, membership = jaccard_links(documents(spark, families), JoinSettings(block_shingles=9_000))
+    small_blocks = JoinSettings(block_shingles=9_000)
+    links, membership = jaccard_links(documents(spark, families), small_blocks)
     names = {}
     for doc_id, text in sorted(row for row in families if row[0] is not None and shingles(row[1])):
         names.setdefault(shingles(text), doc_id)

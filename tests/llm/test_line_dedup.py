@@ -52,8 +52,9 @@ def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
 
 
-def test_the_query_equals_brute_force_without_python(spark, sample_dir, step_plans):
+def test_the_query_equals_brute_force_without_python(spark, sample_dir, writes):
     rows = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     result = queries.repeated_lines(spark, sample_dir)
     assert bag(result.collect()) == bag(brute_force(list(map(tuple, rows)), 3))
-    assert not re.search("Python|Pandas|Arrow", "".join([*step_plans, physical_plan(result)]))
+    plans = [physical_plan(result), *(write.plan for write in writes)]
+    assert not re.search("Python|Pandas|Arrow", "".join(plans))

@@ -40,9 +40,10 @@ def brute_force(text):
 
 
 PARTS = [*"a_@.+- (1٣😀", "b@c.de", "255.", "256", "0.0", "4111 1111 1111 1111", "+49 30 1234567"]
+DOUBTS = [" version ", " order ", " git "]
 
 
-@given(st.lists(st.sampled_from([*PARTS, " version ", " order ", " git "]), max_size=14).map("".join))
+@given(st.lists(st.sampled_from(PARTS + DOUBTS), max_size=14).map("".join))
 @settings(deadline=None, max_examples=1_500)
 def test_the_counted_kinds_equal_a_plain_search(text):
     assert [span[:3] for span in find_spans(text) if span.kind in PLAIN_RULES] == brute_force(text)
@@ -54,7 +55,8 @@ def test_the_counted_kinds_equal_a_plain_search(text):
         ("😀 a@b.cd_e@f.gh!", "😀 <EMAIL><EMAIL>!"),
         ("1.2.3.4@x.yz and 1.2.3.256", "<EMAIL> and 1.2.3.256"),
         ("4111-1111-1111-1111, 4111-1111-1111-1112", "<CARD>, 4111-1111-1111-1112"),
-        ("GB82 WEST 1234 5698 7654 32 or GB83WEST12345698765432", "<IBAN> or GB83WEST12345698765432"),
+        ("GB82 WEST 1234 5698 7654 32 or", "<IBAN> or"),
+        ("GB83WEST12345698765432", "GB83WEST12345698765432"),
         ("at 2001:db8::1 from 12:30:45", "at <IPV6> from 12:30:45"),
         ("SSN 123-45-6789", "SSN <SSN>"),
         ("item 123-45-6789", "item 123-45-6789"),

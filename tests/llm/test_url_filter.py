@@ -28,7 +28,7 @@ def test_hand_worked_urls(spark):
     long = "/es/" + "x/" * 100_000
     # These addresses are made up for the test.
     expected = [
-        ("https://WWW.Example.ORG/es/1?x#y", "www.example.org", "/es/1", "example.org/es/", "block"),
+        ("https://W.Example.ORG/es/1?x#y", "w.example.org", "/es/1", "example.org/es/", "block"),
         ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
         ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
@@ -44,7 +44,8 @@ def test_hand_worked_urls(spark):
         (None, "", "", None, "unknown"),
     ]
     rules = [*SITE_RULES, *SITE_RULES, ("block", None, 0), (None, "net/", None)]
-    assert bag(judged(spark, [row[0] for row in expected], rules, default="unknown")) == bag(expected)
+    urls = [row[0] for row in expected]
+    assert bag(judged(spark, urls, rules, default="unknown")) == bag(expected)
 
 
 def test_the_index_loses_no_rule_when_joined_by_shuffle(spark, spread_out, monkeypatch):
@@ -83,6 +84,6 @@ def test_empty_tables(spark):
     assert judged(spark, ["h://a/"], []) == [("h://a/", "a", "/", None, "allow")]
 
 
-def test_the_query_matches_its_sql_without_python(spark, sample_dir, step_plans):
+def test_the_query_matches_its_sql_without_python(spark, sample_dir, writes):
     assert_matches_sql(spark, queries.url_verdicts, sample_dir, "pages")
-    assert not re.search("Python|Pandas|Arrow|NestedLoop", "".join(step_plans))
+    assert not re.search("Python|Pandas|Arrow|NestedLoop", "".join(write.plan for write in writes))
