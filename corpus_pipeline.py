@@ -19,7 +19,7 @@ from rollbook.llm.words import WORD
 
 
 def _guarded(docs: DataFrame, *needed: str) -> DataFrame:
-    """The needed columns, and all columns in a struct where no operator's result can replace one."""
+    """The needed columns, and all columns in a struct where no operator can replace one."""
     return docs.select(*needed, F.struct("*").alias("document"))
 
 
@@ -52,7 +52,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it: up to three times, and never without words."""
+    """Give each document as often as the mix takes it: up to three times, never if it is empty."""
     mixed = mix_sources(_guarded(docs, "doc_id", "text", "source"), rotating_weights)
     return expand_copies(mixed).select("document.*")
 
