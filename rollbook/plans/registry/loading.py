@@ -13,7 +13,7 @@ from rollbook.operators.changes import update_where, with_computed
 from rollbook.operators.checks import orphans, screen
 from rollbook.operators.joins import union_all
 from rollbook.plans.academic.activities import TOTALS
-from rollbook.schema.constraints import Unique
+from rollbook.schema.constraints import ForeignKey, Unique
 from rollbook.schema.definition import Table
 from rollbook.schema.university import COURSES, DEGREES, ENROLMENTS, FULL, STUDENTS
 from rollbook.store import Change, Store
