@@ -78,9 +78,8 @@ def near_duplicate_groups(
         sets = _distinct_sets(described)
         members = _with_pivots(_cell_members(sets, settings), settings)
         forests = _join_tiles(members, settings, _spanning_forest, "doc_id long, other_id long")
-        links = forests.union(members.select("doc_id", "pivot_id")).union(
-            _with_representatives(described, sets).select("doc_id", "set_id")
-        )
+        copies = _with_representatives(described.where("digest IS NOT NULL"), sets)
+        links = forests.union(members["doc_id", "pivot_id"]).union(copies["doc_id", "set_id"])
         return lookup(described, connected_components(links), ["doc_id"]).select(
             "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
         )
@@ -161,7 +160,8 @@ def _screened_sets(corpus: DataFrame, settings: JoinSettings) -> DataFrame:
     repeated_ids = corpus.groupBy("doc_id").count().where("count > 1")
     own = materialize(lookup(counted, repeated_ids, ["doc_id"], "anti"))
     schema = "doc_id long, n_shingles long, digest binary, shingles array<long>"
-    return materialize(frames.map_rows(lookup(corpus, own, ["doc_id"]), describe, schema))
+    screened = lookup(corpus, frames.per_document(own), ["doc_id"])
+    return materialize(frames.map_rows(screened, describe, schema))
 
 
 def _distinct_sets(described: DataFrame) -> DataFrame:
