@@ -5,6 +5,7 @@ the corpus folder. All but the last return the columns that they were given, ext
 An empty table passes through every stage as an empty table.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from rollbook.llm.line_dedup import remove_repeated_lines
 from rollbook.llm.mixing import expand_copies, mix_sources
 from rollbook.llm.queries import read_table, rotating_weights, with_toxicity
 from rollbook.llm.words import WORD
+from rollbook.session import build_session
 
 
 def _guarded(docs: DataFrame, *needed: str) -> DataFrame:
@@ -79,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = frames.in_steps(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder of the documents and their labels")
+    parser.add_argument("result", help="new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.result)
