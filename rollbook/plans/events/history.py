@@ -36,9 +36,11 @@ def _timeline(change: Change, changes: DataFrame) -> DataFrame:
     """Quarantine the invalid changes and return the valid ones. Each payload is parsed once."""
     judged = materialize(changes.distinct().withColumn("valid", is_valid_change()))
     invalid = judged.where(~F.col("valid")).drop("valid")
-    if QUARANTINE in change.draft.tables:
+    merging = QUARANTINE in change.draft.tables
+    if merging:
         invalid = invalid.join(change.store.table(QUARANTINE), "change_id", "anti")
-    change.append(QUARANTINE, invalid)
+    if not (merging and invalid.isEmpty()):
+        change.append(QUARANTINE, invalid)
     return judged.where("valid").select(
         "change_id",
         "event_id",

@@ -120,7 +120,7 @@ class Store:
         return TableFiles(types, {input_path(self.input_dir, name): ALL_ROWS})
 
     @contextmanager
-    def change(self, job: str) -> Iterator["Change"]:
+    def change(self, job: str, *, even_if_idle: bool = True) -> Iterator["Change"]:
         """Gather a job's writes, and commit them together if the block ends without an error."""
         before = self.manifest
         draft = replace(deepcopy(before), version=before.version + 1, job=job, figures={})
@@ -128,6 +128,8 @@ class Store:
             change = Change(self, draft, pool)
             yield change
             change.wait()
+        if not even_if_idle and change.draft.tables == before.tables:
+            return
         write_manifest(self.spark, self.dir, change.draft)
         self.manifest = change.draft
         log.info("%s committed version %d %s", job, self.manifest.version, self.manifest.figures)

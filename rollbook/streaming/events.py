@@ -28,7 +28,7 @@ def stream_event_history(
     store = Store(spark, input_dir, store_dir)
 
     def apply(batch: DataFrame) -> None:
-        with store.change("stream_event_history") as change:
+        with store.change("stream_event_history", even_if_idle=False) as change:
             (merge_changes if store.holds(CURRENT) else rebuild_versions)(change, batch)
 
     changes = stream_input(spark, input_dir, "event_changes", max_files)

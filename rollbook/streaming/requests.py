@@ -70,16 +70,19 @@ def _count_requests(change: Change, requests: DataFrame) -> None:
     )
     incoming = materialize(stated.groupBy(*ENROLMENT_KEY).agg(newest.alias("new")))
     known = rows_in(store.table(LIVE_KEYS), incoming, ENROLMENT_KEY)
-    newer = (
+    newer = materialize(
         incoming.join(known.groupBy(*ENROLMENT_KEY).agg(newest.alias("old")), ENROLMENT_KEY, "left")
         .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
         .select(*ENROLMENT_KEY, "new.*", is_true("old.present").alias("was_present"))
     )
-    newer = change.append(LIVE_KEYS, newer, extra=["was_present"]).result()
+    if newer.isEmpty():
+        return
+    change.append(LIVE_KEYS, newer)
     present, was_present = F.col("present"), F.col("was_present")
     arrived, left = newer.where(present & ~was_present), newer.where(was_present & ~present)
-    counts = maintain_count(store.table(LIVE_COUNTS), ["course_id"], arrived, left)
-    change.replace(LIVE_COUNTS, counts.select("course_id", "total"))
+    touched = rows_in(store.table(LIVE_COUNTS), newer, ["course_id"])
+    change.remove(LIVE_COUNTS, touched)
+    change.append(LIVE_COUNTS, maintain_count(touched, ["course_id"], arrived, left))
 
 
 def stream_course_counts(
@@ -105,7 +108,7 @@ def stream_course_counts(
             change.replace(LIVE_COUNTS, count_by(keys, ["course_id"]))
 
     def apply(batch: DataFrame) -> None:
-        with store.change("stream_course_counts") as change:
+        with store.change("stream_course_counts", even_if_idle=False) as change:
             _count_requests(change, batch)
 
     inbox = stream_input(spark, input_dir, "change_requests", max_files)

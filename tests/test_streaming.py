@@ -157,6 +157,17 @@ def test_one_grade_writes_a_few_rows_and_its_repeat_none(school, writes):
         assert rows_stored(writes) <= most
 
 
+def test_one_request_writes_only_its_own_course_count(campus, writes):
+    campus.deliver(enrolments=[(n, 1, n, "24S1") for n in range(500)])
+    campus.run(stream_course_counts)
+    writes.clear()
+    for most in (3, 0):
+        campus.deliver(change_requests=[enrol(1, 2, 0)])
+        assert values(campus.run(stream_course_counts))[:2] == [(0, 2), (1, 1)]
+        assert rows_stored(writes) <= most
+    assert campus.store.manifest.version == 2
+
+
 def test_a_small_load_writes_only_its_own_totals(campus, writes):
     campus.deliver(activities=[activity(n, n, "1.00") for n in range(500)])
     campus.run(stream_activity_gate, whole_through=1)
