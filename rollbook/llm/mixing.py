@@ -17,12 +17,11 @@ from rollbook.llm import frames
 from rollbook.llm.words import WORD
 from rollbook.operators.joins import lookup
 from rollbook.sources.scratch import materialize
-from rollbook.sources.shipping import ship_package
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
-# A few numbers per source are held by the driver and broadcast, so their count is checked.
+# A few numbers per source are collected and broadcast, so their count is checked.
 MAX_SOURCES = 1_000_000
 
 _ROUNDING_BLOCK = 2_048
@@ -184,7 +183,7 @@ def _moments(
 
 def _with_copies(rated: DataFrame, seed: int) -> DataFrame:
     """Round the rates in blocks of bounded size, so that a large source spreads over tasks."""
-    ship_package(rated.sparkSession)
+    frames.prepare_python(rated.sparkSession)
     identity = ["doc_id", "version", F.lit(seed)]
     block = F.pmod(F.hash(*identity), F.ceil(F.col("units") / _ROUNDING_BLOCK))
     kept = rated.select("doc_id", "source", "version", "size", "source_size", "target", "rate")
