@@ -28,6 +28,7 @@ SEED_WORDS = {
 _WORD = re.compile(r"\w+")
 _STEM_LENGTHS = (4, 5, 6, 7)
 _LEAST_HOLDERS = 2
+_LEAST_ODDS_RATIO = 3
 
 
 def labelled_sample(
@@ -73,8 +74,8 @@ def train_chain(
 ) -> ClassifierChain:
     """Fit a chain on the label columns ``categories``, in that order, with its threshold.
 
-    It learns from at most ``max_rows`` distinct texts and ``max_terms`` terms, which bounds what
-    reaches the driver. Copies of a text count once, with their highest label. A null label leaves
+    It learns from at most ``max_rows`` distinct texts and ``max_terms`` terms, which bounds what is
+    collected. Copies of a text count once, with their highest label. A null label leaves
     the row out for that category, and a category without a positive row is never predicted.
     """
     with scratch_scope(labelled.sparkSession):
@@ -142,14 +143,19 @@ def _distinct_sample(
 
 
 def _telling_terms(sample: DataFrame, links: int, max_terms: int) -> list[str]:
-    """The terms whose holders lie the most standard deviations above a category's base rate."""
+    """The terms whose holders lie the most standard deviations above a category's base rate.
+
+    A term must also multiply the category's odds, which keeps common words out of the model.
+    """
     labels = [F.col("labels")[link] for link in range(links)]
     rates = sample.agg(*map(F.avg, labels)).first()
-    surprises = [
-        (F.sum(label) - rate * F.count(label)) / F.sqrt(rate * (1 - rate) * F.count(label) + 1)
-        for label, rate in zip(labels, rates)
-        if rate
-    ]
+
+    def surprise(label: Column, rate: float) -> Column:
+        hits, holders = F.sum(label), F.count(label)
+        marked = hits * (1 - rate) >= _LEAST_ODDS_RATIO * rate * (holders - hits)
+        return F.when(marked, (hits - rate * holders) / F.sqrt(rate * (1 - rate) * holders + 1))
+
+    surprises = [surprise(label, rate) for label, rate in zip(labels, rates) if rate]
     if not surprises:
         return []
 
