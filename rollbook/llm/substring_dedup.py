@@ -35,7 +35,7 @@ _WORD_AND_BLANKS = re.compile(WORD.encode() + rb"\s*")
 
 # Longer stretches are cut into overlapping ones, and more passages go into a further automaton.
 _STRETCH_WINDOWS = 2_000
-_AUTOMATON_BYTES = 1_000_000
+_AUTOMATON_BYTES = 500_000
 
 Span = tuple[int, int]
 
@@ -94,7 +94,7 @@ def _anchors(window: int, doc_id: int, text: bytes) -> Iterator[tuple]:
         yield doc_id, anchors[np.append(True, anchors[1:] != anchors[:-1])]
 
 
-def _stretches(window: int, doc_id: int, text: bytes, shared: list[int]) -> Iterator[tuple]:
+def _stretches(window: int, doc_id: int, text: bytes, shared: np.ndarray) -> Iterator[tuple]:
     words = text.split()
     suspect = np.isin(_window_anchors(words, window), shared)
     edges = np.flatnonzero(np.diff(suspect, prepend=False, append=False))
@@ -113,7 +113,7 @@ def _suspect_stretches(corpus: DataFrame, window: int) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_set("anchor").alias("shared"))
     )
-    suspects = lookup(corpus, shared, ["doc_id"], "inner")
+    suspects = lookup(corpus, frames.per_document(shared), ["doc_id"], "inner")
     return materialize(
         frames.map_rows(suspects, partial(_stretches, window), "doc_id long, text binary")
     )
@@ -141,17 +141,17 @@ def _recurring_runs(stretches: DataFrame, window: int) -> DataFrame:
         .where("source_doc < last_doc")
         .drop("last_doc")
     )
-    alignment = ["stretch", "source", "shift"]
+    alignment = ["stretch", "source", "source_doc", "shift"]
     in_order = Window.partitionBy(*alignment).orderBy("place")
     return materialize(
         lookup(windows, origins, ["hash"], "inner")
         .where("source_doc < last_doc")
-        .select("stretch", "source", "place", F.expr("source_place - place").alias("shift"))
+        .withColumn("shift", F.col("source_place") - F.col("place"))
         .repartition("stretch")
         .withColumn("run", F.col("place") - F.row_number().over(in_order))
         .groupBy(*alignment, "run")
         .agg(F.min("place").alias("place"), (F.count("*") + window - 1).alias("length"))
-        .select("stretch", "source", F.expr("place + shift").alias("start"), "length")
+        .selectExpr("stretch", "source", "source_doc", "bigint(place + shift) AS start", "length")
     )
 
 
@@ -163,24 +163,25 @@ def _passages_by_shard(suspects: DataFrame, window: int, shard: Column) -> DataF
         .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
         .select(stretch, "first_doc", "last_doc", "text")
     )
+    runs = _recurring_runs(stretches, window)
+    spans = runs.groupBy("source").agg(F.collect_set(F.array("start", "length")).alias("spans"))
     sources = stretches.select(F.col("stretch").alias("source"), "first_doc", "text")
-    runs = lookup(_recurring_runs(stretches, window), sources, ["source"], "inner")
 
-    def quoted(stretch: int, first_doc: int, text: bytes, start: int, length: int):
-        yield stretch, first_doc, b" ".join(text.split()[start : start + length])
+    def quoted(source: int, first_doc: int, text: bytes, wanted: np.ndarray) -> Iterator[tuple]:
+        words = text.split()
+        for start, length in wanted:
+            yield source, start, length, first_doc, b" ".join(words[start : start + length])
 
     passages = frames.map_rows(
-        runs.select("stretch", "first_doc", "text", "start", "length"),
+        lookup(sources, spans, ["source"], "inner"),
         quoted,
-        "stretch long, first_doc long, passage binary",
+        "source long, start long, length long, first_doc long, passage binary",
     )
     holders = suspects.groupBy(stretch, shard).agg(F.max("doc_id").alias("last_doc"))
-    return (
-        lookup(holders, passages, ["stretch"], "inner")
-        .where("first_doc < last_doc")
-        .groupBy("shard", "passage")
-        .agg(F.min("first_doc").alias("first_doc"))
-    )
+    passage = ["source", "start", "length"]
+    wanted = lookup(holders, runs, ["stretch"], "inner").where("source_doc < last_doc")
+    by_shard = lookup(wanted.select("shard", *passage).distinct(), passages, passage, "inner")
+    return by_shard.drop(*passage)
 
 
 def _spaced(text: bytes) -> str:
