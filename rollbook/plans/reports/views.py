@@ -21,6 +21,11 @@ _ACTIVE_ROW_SQL = (
 )
 
 
+def create_active_row_function(spark: SparkSession) -> None:
+    """Offer ``active_row(flag)`` to a session that has no store with the filter installed."""
+    catalog.create_function(spark, "active_row", _ACTIVE_ROW_SQL)
+
+
 def set_row_filter(change: Change, *, enabled: bool) -> None:
     """Hide or show the inactive students from this change on."""
     change.draft.row_filters.pop("students", None)
