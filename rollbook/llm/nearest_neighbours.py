@@ -3,7 +3,7 @@
 On vectors of unit length, the largest cosine is the least Euclidean distance, which is what
 ``multiprobe`` hashes. Every vector is filed in one bucket per table, and every query is sent to the
 buckets that it probes. Where they meet, the exact cosine ranks them, and the best of all tables are
-merged. A crowded bucket is dealt into blocks, so no task holds more than a bounded share.
+merged. The rows and queries of a crowded bucket are dealt into blocks of bounded size.
 
 Vectors that are null, zero, or hold a null or non-finite component take no part, and neither do
 rows without an id. Shorter vectors are read as padded with zeros. Ties go to the smaller id, and
@@ -12,25 +12,26 @@ rows of one id count as one neighbour, or one query, with their best score.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
-from itertools import batched
+from itertools import batched, permutations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm import frames
 from rollbook.llm.multiprobe import HashTables
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, union_all
 from rollbook.sources.scratch import materialize
-from rollbook.sources.shipping import ship_package
 
 _SCORED = "query_id long, vec_id long, score double"
 
 _BLOCK_ROWS = 4_096
+_LEAST_BLOCK_ROWS = 64
 _QUERIES_AT_ONCE = 256
-_MAX_CROWDED_BUCKETS = 250_000
+_PAIRS_AT_ONCE = 8_192
+_BROADCAST_BUCKETS = 250_000
 _TABLES_PER_PASS = 2
 _COPY_SALTS = 256
 
@@ -61,7 +62,7 @@ def nearest_neighbours(
     neighbour. ``fit_tables`` chooses ``tables`` for a wanted recall.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    frames.prepare_python(spark)
 
     def search() -> DataFrame:
         rows = materialize(_without_surplus_copies(_usable(vectors, id_col, vector_col), k))
@@ -94,9 +95,9 @@ def fit_tables(
     """The cheapest tables that reach ``recall``, and the recall that was measured for them.
 
     It is measured against brute force over all rows, for at most ``sample_rows`` distinct vectors.
-    Only those and their ``k`` true neighbours reach the driver.
+    Only those and their ``k`` true neighbours are collected.
     """
-    ship_package(vectors.sparkSession)
+    frames.prepare_python(vectors.sparkSession)
     rows = _usable(vectors, id_col, vector_col)
     count, dimensions = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     one_bucket = HashTables(dimensions or 1, 1, 1, float("inf"), 1, seed)
@@ -128,7 +129,8 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 def _without_surplus_copies(rows: DataFrame, k: int) -> DataFrame:
     """Equal vectors tie, so only the ``k + 1`` least ids among them can be anyone's neighbours."""
-    for group in ([F.pmod(F.xxhash64("id"), F.lit(_COPY_SALTS)), "vector"], ["vector"]):
+    equal = [F.xxhash64("vector"), F.hash("vector")]
+    for group in ([*equal, F.pmod(F.xxhash64("id"), F.lit(_COPY_SALTS))], equal):
         place = F.dense_rank().over(Window.partitionBy(*group).orderBy("id"))
         rows = rows.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
     return rows
@@ -168,7 +170,7 @@ def _best_pairs(
     """The places of queries and rows, and their exact scores, for the best of each meeting.
 
     A meeting gives the places of some rows and of the queries that are compared with them. A pair
-    is kept if it is among the query's ``k`` best there, ties included, and reaches its ``bar``.
+    is kept if it is among the query's ``k`` best there and reaches its ``bar``.
     """
     stored, wanted = (_matrix(side["vector"], dimensions) for side in (rows, asked))
     stored_norms, wanted_norms = (np.linalg.norm(side, axis=1) for side in (stored, wanted))
@@ -188,8 +190,22 @@ def _best_pairs(
                 bar = np.maximum(bar, np.partition(cosines, -depth, axis=1)[:, -depth])
             left, right = np.nonzero(cosines >= bar[:, None] - _SLACK)
             left, right = some[left], held[right]
-            products = (wanted[left] * stored[right]).sum(axis=1)
-            yield left, right, products / (wanted_norms[left] * stored_norms[right])
+            norms = wanted_norms[left] * stored_norms[right]
+            scores = _products(wanted, left, stored, right) / norms
+            order = np.lexsort((stored_ids[right], -scores, left))
+            best = order[np.arange(len(order)) - np.searchsorted(left[order], left[order]) < depth]
+            yield left[best], right[best], scores[best]
+
+
+def _products(
+    ours: np.ndarray, left: np.ndarray, theirs: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """The dot products of pairs of rows, summed in one order so that equal vectors tie exactly."""
+    products = np.empty(len(left))
+    for start in range(0, len(left), _PAIRS_AT_ONCE):
+        some = slice(start, start + _PAIRS_AT_ONCE)
+        products[some] = (ours[left[some]] * theirs[right[some]]).sum(axis=1)
+    return products
 
 
 def _places_by_bucket(side: pa.Table) -> dict[int, np.ndarray]:
@@ -199,12 +215,36 @@ def _places_by_bucket(side: pa.Table) -> dict[int, np.ndarray]:
     return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
 
 
+def _in_tiles(filed: DataFrame, visits: DataFrame, block_rows: int) -> list[DataFrame]:
+    """Deal each side of a crowded bucket into blocks, and make a bucket of each pair of blocks."""
+    sides = {"row_block": filed, "query_block": visits}
+    marked = union_all(side.select("bucket", F.lit(1).alias(name)) for name, side in sides.items())
+    blocks = [F.ceil(F.count(name) / block_rows).alias(name) for name in sides]
+    crowded = materialize(marked.groupBy("bucket").agg(*blocks).where(F.greatest(*sides) > 1))
+    if crowded.count() <= _BROADCAST_BUCKETS:
+        crowded = F.broadcast(crowded)
+
+    def tiled(own: str, other: str) -> DataFrame:
+        return (
+            lookup(sides[own], crowded, ["bucket"])
+            .fillna(1, list(sides))
+            .where(F.col(other) > 0)
+            .withColumn(own, F.pmod(F.xxhash64("id"), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .withColumn("bucket", F.xxhash64("bucket", *sides))
+            .drop(*sides)
+        )
+
+    return [tiled(*names) for names in permutations(sides)]
+
+
 def _score_buckets(
     filed: DataFrame, visits: DataFrame, dimensions: int, count: int, k: int
 ) -> DataFrame:
     """Score the queries and rows of equal ``bucket``. Python gets about a block at a time."""
     schema = frames.arrow_schema(_SCORED)
-    cells = max(2 * frames.shuffle_partitions(filed.sparkSession), 4 * count // _BLOCK_ROWS)
+    cells = max(4 * frames.shuffle_partitions(filed.sparkSession), count // _BLOCK_ROWS)
+    block_rows = min(_BLOCK_ROWS, max(_LEAST_BLOCK_ROWS, 2 * count // cells))
 
     def score(rows: pa.Table, asked: pa.Table) -> pa.Table:
         if not len(rows) or not len(asked):
@@ -219,7 +259,8 @@ def _score_buckets(
         return pa.Table.from_batches(batches, schema).combine_chunks()
 
     cell = F.pmod(F.xxhash64("bucket"), F.lit(cells))
-    filed, visits = (side.withColumn("cell", cell).groupBy("cell") for side in (filed, visits))
+    tiles = _in_tiles(filed, visits, block_rows)
+    filed, visits = (side.withColumn("cell", cell).groupBy("cell") for side in tiles)
     return filed.cogroup(visits).applyInArrow(score, _SCORED)
 
 
@@ -243,24 +284,8 @@ def _search_tables(
 
         return side.withColumn("bucket", F.explode(buckets("vector")))
 
-    filed = hashed(rows, probing=False)
-    # Blocks grow with a vast table, so that the crowded buckets stay few enough to broadcast.
-    block_rows = max(_BLOCK_ROWS, count * len(numbers) // _MAX_CROWDED_BUCKETS)
-    sizes = filed.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    crowded = F.broadcast(sizes.where("blocks > 1"))
-    blocks = F.coalesce("blocks", F.lit(1))
-
-    def in_blocks(side: DataFrame, block: Column) -> DataFrame:
-        dealt = lookup(side, crowded, ["bucket"]).withColumn("block", block)
-        return dealt.withColumn("bucket", F.xxhash64("bucket", "block")).drop("blocks", "block")
-
-    return _score_buckets(
-        in_blocks(filed, F.pmod(F.xxhash64("id"), blocks)),
-        in_blocks(hashed(asked, probing=True), F.explode(F.sequence(F.lit(0), blocks - 1))),
-        tables.dimensions,
-        count,
-        k,
-    )
+    filed, visits = hashed(rows, probing=False), hashed(asked, probing=True)
+    return _score_buckets(filed, visits, tables.dimensions, count * len(numbers), k)
 
 
 def _complete_short_lists(
@@ -271,11 +296,8 @@ def _complete_short_lists(
     short = materialize(lookup(asked, full, ["id"], "anti"))
     if short.isEmpty():
         return best.limit(0)
-    blocks = F.lit(count // _BLOCK_ROWS + 1).cast("long")
-    visits = short.withColumns({"bar": F.lit(None).cast("double")}).withColumn(
-        "bucket", F.explode(F.sequence(F.lit(0), blocks - 1))
-    )
-    filed = rows.withColumn("bucket", F.pmod(F.xxhash64("id"), blocks))
+    visits = short.withColumns({"bar": F.lit(None).cast("double"), "bucket": F.lit(0)})
+    filed = rows.withColumn("bucket", F.lit(0))
     return _score_buckets(filed, visits, tables.dimensions, count, k)
 
 
