@@ -86,7 +86,9 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document."""
     mixed = mix_sources(read_table(spark, corpus_dir, "documents"), rotating_weights)
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+    return mixed.select(
+        "doc_id", "size", "source_size", "target", taken, "source", "rate", "copies"
+    )
 
 
 def repeated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -136,10 +138,6 @@ def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def token_ids(spark: SparkSession, corpus_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = sentence_pieces.read_model(model_path)
-    encoded = sentence_pieces.encode_documents(read_table(spark, corpus_dir, "documents"), model)
-    return sentence_pieces.decode_documents(encoded, model, text_col="decoded").select(
-        "doc_id",
-        F.array_size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trips"),
-    )
+    encoded = sentence_pieces.encode_and_verify(read_table(spark, corpus_dir, "documents"), model)
+    n_tokens = F.array_size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "token_ids", "round_trips")

@@ -143,6 +143,25 @@ def encode_documents(
     return docs.withColumn(ids_col, ids)
 
 
+def encode_and_verify(docs: DataFrame, model: bytes, *, text_col: str = "text") -> DataFrame:
+    """Add ``token_ids`` as ``encode_documents`` does, and whether decoding them ``round_trips``.
+
+    One Python worker does both, where chaining the two operators would need a second.
+    """
+
+    def both_ways(text: bytes | None) -> tuple[np.ndarray | None, bool]:
+        if text is None:
+            return None, True
+        ids = _tokenizer(model).encode(text.decode(errors="replace"))
+        return ids, _tokenizer(model).decode(ids).encode() == text
+
+    verify = frames.column_function(both_ways, "token_ids array<int>, round_trips boolean")
+    verified = docs.select(
+        F.struct("*").alias("row"), verify(F.col(text_col).cast("binary")).alias("result")
+    )
+    return frames.unpack(verified, {n: F.col("result")[n] for n in ("token_ids", "round_trips")})
+
+
 def decode_documents(
     docs: DataFrame, model: bytes, *, ids_col: str = "token_ids", text_col: str = "text"
 ) -> DataFrame:

@@ -6,7 +6,13 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from rollbook.llm import queries
-from rollbook.llm.sentence_pieces import Tokenizer, decode_documents, encode_documents, read_model
+from rollbook.llm.sentence_pieces import (
+    Tokenizer,
+    decode_documents,
+    encode_and_verify,
+    encode_documents,
+    read_model,
+)
 from rollbook.llm.viterbi import Segmenter
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.support.sessions import physical_plan
@@ -67,8 +73,10 @@ def test_marks_and_broken_ids_decode(tokenizer, own_encoder):
 def test_odd_and_very_long_rows(spark, model, own_encoder):
     texts = [None, "", " ", "same", "same", " ".join(prose(1, 100_000)), "thereon" * 40_000]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
-    rows = decode_documents(encode_documents(docs, model), model, text_col="decoded").collect()
-    assert len(rows) == len(texts)
+    decoded = decode_documents(encode_documents(docs, model), model, text_col="decoded")
+    assert physical_plan(decoded).count("apply(") == 2
+    rows = decoded.collect()
+    assert len(rows) == encode_and_verify(docs, model).where("round_trips").count() == len(texts)
     for row in rows:
         assert row.token_ids == (None if row.text is None else own_encoder.encode(row.text))
         assert row.decoded == row.text
@@ -81,7 +89,7 @@ def test_an_empty_table(spark, model):
 def test_the_query_round_trips(spark, sample_dir, own_encoder):
     texts = dict(queries.read_table(spark, sample_dir, "documents")["doc_id", "text"].collect())
     result = queries.token_ids(spark, sample_dir)
-    assert physical_plan(result).count("apply(") == 2
+    assert physical_plan(result).count("apply(") == 1
     rows = result.collect()
     assert len(rows) == len(texts) and all(row.round_trips for row in rows)
     assert all(row.token_ids == own_encoder.encode(texts[row.doc_id]) for row in rows)
