@@ -82,8 +82,8 @@ class Pairing:
     def __init__(self, right: DataFrame, keys: Sequence[str], block: int = 256):
         self._right, self._keys = right, keys
         sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / block).alias("_blocks"))
-        crowded = materialize(sizes.where(F.col("_blocks") > 1))
-        self._crowded = None if crowded.isEmpty() else crowded
+        crowded = sizes.where(F.col("_blocks") > 1)
+        self._crowded = None if crowded.isEmpty() else materialize(crowded)
 
     def pairs(self, left: DataFrame) -> DataFrame:
         """Each left row with each right row of its key."""
