@@ -19,7 +19,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm import frames
@@ -56,7 +56,8 @@ def remove_repeated_passages(
 
     A null text counts as empty. Repeats within a document stay, as do those between rows of one
     id. A row without an id loses nothing and costs no other row anything. Texts may have any
-    length; a task holds about ``shard_bytes`` of them at a time.
+    length; a task holds about ``shard_bytes`` of them at a time. Shards go by id and text together,
+    so the copies of one text are spread, and so are the texts of one id or of none.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -64,9 +65,9 @@ def remove_repeated_passages(
     corpus = frames.as_bytes(docs, id_col, text_col)
     total_bytes = corpus.agg(F.sum(F.length("text") + 16)).first()[0] or 0
     shards = max(frames.shuffle_partitions(spark), total_bytes // shard_bytes)
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard")
+    corpus = corpus.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"), "*")
     passages = frames.in_steps(
-        spark, lambda: _passages_by_shard(_suspect_stretches(corpus, window), window, shard)
+        spark, lambda: _passages_by_shard(_suspect_stretches(corpus, window), window)
     )
     schema = frames.arrow_schema(_RESULT)
 
@@ -77,8 +78,7 @@ def remove_repeated_passages(
         )
         return pa.Table.from_batches(frames.record_batches(rows, schema), schema)
 
-    by_shard = corpus.select(shard, "doc_id", "text").groupBy("shard")
-    return by_shard.cogroup(passages.groupBy("shard")).applyInArrow(cut, _RESULT)
+    return corpus.groupBy("shard").cogroup(passages.groupBy("shard")).applyInArrow(cut, _RESULT)
 
 
 def _window_anchors(words: list[bytes], window: int) -> np.ndarray:
@@ -88,34 +88,38 @@ def _window_anchors(words: list[bytes], window: int) -> np.ndarray:
     return sliding_window_view(sequence_hashes(words, phrase), window - phrase + 1).min(axis=1)
 
 
-def _anchors(window: int, doc_id: int, text: bytes) -> Iterator[tuple]:
+def _anchors(window: int, shard: int, doc_id: int, text: bytes) -> Iterator[tuple]:
     anchors = _window_anchors(text.split(), window)
     if len(anchors):
-        yield doc_id, anchors[np.append(True, anchors[1:] != anchors[:-1])]
+        yield shard, doc_id, anchors[np.append(True, anchors[1:] != anchors[:-1])]
 
 
-def _stretches(window: int, doc_id: int, text: bytes, shared: np.ndarray) -> Iterator[tuple]:
+def _stretches(
+    window: int, shard: int, doc_id: int, text: bytes, shared: np.ndarray
+) -> Iterator[tuple]:
     words = text.split()
     suspect = np.isin(_window_anchors(words, window), shared)
     edges = np.flatnonzero(np.diff(suspect, prepend=False, append=False))
     for first, stop in edges.reshape(-1, 2).tolist():
         for start in range(first, stop, _STRETCH_WINDOWS):
-            yield doc_id, b" ".join(words[start : min(start + _STRETCH_WINDOWS, stop) + window - 1])
+            end = min(start + _STRETCH_WINDOWS, stop) + window - 1
+            yield shard, doc_id, b" ".join(words[start:end])
 
 
 def _suspect_stretches(corpus: DataFrame, window: int) -> DataFrame:
     """The parts of each document whose windows have an anchor in common with another document."""
-    listed = frames.map_rows(corpus, partial(_anchors, window), "doc_id long, anchors array<long>")
-    anchors = materialize(listed).select("doc_id", F.explode("anchors").alias("anchor"))
+    named, owner = corpus.where("doc_id IS NOT NULL"), "shard long, doc_id long"
+    listed = frames.map_rows(named, partial(_anchors, window), f"{owner}, anchors array<long>")
+    anchors = materialize(listed).select("shard", "doc_id", F.explode("anchors").alias("anchor"))
     spread = anchors.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("recurs"))
     shared = materialize(
         lookup(anchors, spread.where("recurs"), ["anchor"], "semi")
-        .groupBy("doc_id")
+        .groupBy("shard", "doc_id")
         .agg(F.collect_set("anchor").alias("shared"))
     )
-    suspects = lookup(corpus, frames.per_document(shared), ["doc_id"], "inner")
+    suspects = lookup(named, frames.per_document(shared), ["shard", "doc_id"], "inner")
     return materialize(
-        frames.map_rows(suspects, partial(_stretches, window), "doc_id long, text binary")
+        frames.map_rows(suspects, partial(_stretches, window), f"{owner}, text binary")
     )
 
 
@@ -155,7 +159,7 @@ def _recurring_runs(stretches: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _passages_by_shard(suspects: DataFrame, window: int, shard: Column) -> DataFrame:
+def _passages_by_shard(suspects: DataFrame, window: int) -> DataFrame:
     """The recurring passages that each shard must look for, and the first document of each."""
     stretch = F.xxhash64("text").alias("stretch")
     stretches = materialize(
@@ -177,7 +181,7 @@ def _passages_by_shard(suspects: DataFrame, window: int, shard: Column) -> DataF
         quoted,
         "source long, start long, length long, first_doc long, passage binary",
     )
-    holders = suspects.groupBy(stretch, shard).agg(F.max("doc_id").alias("last_doc"))
+    holders = suspects.groupBy(stretch, "shard").agg(F.max("doc_id").alias("last_doc"))
     passage = ["source", "start", "length"]
     wanted = lookup(holders, runs, ["stretch"], "inner").where("source_doc < last_doc")
     by_shard = lookup(wanted.select("shard", *passage).distinct(), passages, passage, "inner")

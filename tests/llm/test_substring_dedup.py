@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.llm import queries
 from rollbook.llm.substring_dedup import remove_repeated_passages
@@ -53,6 +54,17 @@ def test_it_equals_brute_force(spark, spread_out, window, vocabulary):
     assert outcome(result) == bag(brute_force(rows, window))
 
 
+@pytest.mark.parametrize("crowded_id", [None, 5])
+def test_the_texts_of_one_id_are_spread_over_tasks(spark, spread_out, crowded_id):
+    passage = prose(0, 60)
+    ids = [1, *[crowded_id] * 200, 9]
+    rows = [(doc_id, " ".join(prose(n + 1, 20) + passage)) for n, doc_id in enumerate(ids)]
+    result = remove_repeated_passages(documents(spark, rows), shard_bytes=2_000)
+    assert outcome(result) == bag(brute_force(rows, 50))
+    tasks = bag(result.select(F.spark_partition_id()).collect())
+    assert max(tasks.values()) < len(rows) / 2
+
+
 def test_the_layout_of_what_is_kept_stays(spark):
     rows = [(1, "b c d b c d"), (2, " a\nb  c\td\n\ne f"), (3, "ab c d")]
     result = remove_repeated_passages(documents(spark, rows), window=3).orderBy("doc_id").collect()
