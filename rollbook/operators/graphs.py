@@ -1,6 +1,7 @@
 """Reachability in a directed graph that may be deep, and may have rings and hubs."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,16 +24,17 @@ def shortest_paths(
     apart. ``origins`` names the sources wanted; by default these are all.
 
     Each pass extends only the pairs that the last one ended on, and writes only those that are new
-    or nearer. A hub's pairs are spread over tasks. Between passes, edges of twice the length bridge
-    every node where that is cheap, so a long chain takes a logarithmic number of passes whatever
-    hubs there are elsewhere.
+    or nearer. A hub's pairs are spread over tasks. After each pass but the first, edges of twice
+    the length bridge every node where that is cheap. So a shallow graph needs no bridges, and a
+    long chain takes a logarithmic number of passes whatever hubs there are elsewhere.
     """
     pair = [*within, "source", "target"]
     direct = edges.select(*pair).where("source != target").distinct()
     strides = longest = materialize(direct.withColumn("hops", F.lit(1)))
     known = frontier = strides if origins is None else rows_in(strides, origins, pair[:-1])
-    while True:
-        onward, found = Pairing(_leaving(strides), [*within, "_via"]), []
+    onward = Pairing(_leaving(strides), [*within, "_via"])
+    for passes in count(1):
+        found = []
         for _ in range(_STRIDES_PER_PASS):
             frontier = _joined_up(onward.pairs(_arriving(frontier)), pair)
             found.append(frontier)
@@ -40,8 +42,10 @@ def shortest_paths(
         known, frontier = known.unionByName(new.drop("open")), new.where("open").drop("open")
         if frontier.isEmpty():
             return materialize(known.groupBy(*pair).agg(F.min("hops").alias("hops")))
-        longest = materialize(_bridges(longest, within))
-        strides = strides.unionByName(longest)
+        if passes > 1:
+            longest = materialize(_bridges(longest, within))
+            strides = strides.unionByName(longest)
+            onward = Pairing(_leaving(strides), [*within, "_via"])
 
 
 def _arriving(paths: DataFrame) -> DataFrame:

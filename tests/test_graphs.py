@@ -124,3 +124,12 @@ def test_a_hub_elsewhere_adds_no_passes_and_no_pair_is_written_again(spark, writ
 
     chain = [("chain", n, n + 1) for n in range(100)]
     assert tables_written(chain + hub("other", 40)) == tables_written(chain) < 20
+
+
+def test_a_shallow_graph_needs_no_bridges(spark, writes):
+    chain = [("chain", n, n + 1) for n in range(8)]
+
+    assert shortest_paths(literal_rows(spark, chain, EDGES), ["g"]).count() == 36
+
+    edges, *passes, result = (sum(write.sizes) for write in writes)
+    assert edges + sum(passes) == result
