@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import frames, sentence_pieces
 from rollbook.llm.jaccard_join import drop_near_duplicates
-from rollbook.llm.line_dedup import remove_repeated_lines
 from rollbook.llm.mixing import expand_copies, mix_sources
-from rollbook.llm.queries import read_table, rotating_weights, with_toxicity
+from rollbook.llm.queries import read_table, rotating_weights, with_toxicity, without_repeated_lines
 from rollbook.llm.words import WORD
 from rollbook.session import build_session
 
@@ -36,11 +35,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines, and the documents that this leaves without a word.
+    """Delete repeated lines and runs of lines, and the documents that this leaves without a word.
 
     ``n_chars`` follows a shortened text. Other rows stay as they are, null and empty texts too.
     """
-    cleaned = remove_repeated_lines(_guarded(docs, "doc_id", "text"))
+    cleaned = without_repeated_lines(_guarded(docs, "doc_id", "text"))
     shortened = F.col("n_lines_removed") > 0
     n_chars = F.when(shortened, _length(F.col("text"), docs)).otherwise(F.col("document.n_chars"))
     document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)

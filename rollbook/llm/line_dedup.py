@@ -1,7 +1,8 @@
 """Line deduplication by winnowing (Schleimer, Wilkerson and Aiken, 2003), in built-in functions.
 
-1. Each few consecutive lines are hashed into a gram, and the least gram of every window becomes a
-   fingerprint. Two equal runs of a window's length are sure to select the same one.
+1. Each line, or each few consecutive lines, is hashed into a gram, and the least gram of every
+   window becomes a fingerprint. A window is a fixed number of lines, or fewer that hold enough
+   words or characters. Two equal windows are sure to select the same gram.
 2. The positions of equal fingerprints are joined.
 3. Each match is extended over the lines before and after it, in every way that fills a window.
    Positions meet the earliest one with the same extension, never each other, so a line that a third
@@ -9,6 +10,8 @@
 4. Overlapping windows of a later position form the run that is deleted.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,16 +26,21 @@ def remove_repeated_lines(
     docs: DataFrame,
     *,
     min_run: int = 3,
+    min_words: int | None = None,
+    min_chars: int | None = None,
     gram: int = 2,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Delete every run of ``min_run`` or more lines that has begun earlier in the corpus.
+    """Delete every run of lines that is long enough and has begun earlier in the corpus.
+
+    A run is long enough with ``min_words`` words, ``min_chars`` characters or ``min_run`` lines,
+    whichever it reaches first. A single line can reach the first two, so they need a ``gram`` of 1.
 
     Earlier means in a document with a smaller id, or higher up in the same one, so the first
-    occurrence of a line always stays. Lines end at a line feed, and are compared by 64-bit hashes
-    without the blanks around them. Blank lines neither count towards a run nor break it; those
-    inside a deleted window go with it. ``gram`` changes the cost but not the result.
+    occurrence of a line always stays. Lines end at a line feed, and are measured and compared, by
+    64-bit hashes, without the blanks around them. Blank lines neither count towards a run nor break
+    it; those inside a deleted window go with it. ``gram`` changes the cost but not the result.
 
     Returns the rows with their text shortened and with ``n_lines_removed``. Null and empty texts
     stay as they are, and a text that is repeated as a whole becomes empty. Rows without an id take
@@ -41,16 +49,23 @@ def remove_repeated_lines(
     """
     if not 1 <= gram <= min_run:
         raise ValueError("gram must lie between 1 and min_run")
+    given = {"words": min_words, "chars": min_chars}
+    min_sizes = {unit: size for unit, size in given.items() if size is not None}
+    if min_sizes and gram != 1:
+        raise ValueError("gram must be 1 when min_words or min_chars is given")
     text = F.col(text_col)
     keys = {"doc_id": F.col(id_col).cast("long"), "version": F.xxhash64(text)}
 
     def repeats() -> DataFrame:
         named = [key.alias(name) for name, key in keys.items()]
-        lined = docs.select(*named, _content_lines(text).alias("lines")).where("doc_id IS NOT NULL")
-        selected = frames.once(F.col("lines"), lambda lines: _winnow(lines, min_run, gram))
+        content = _content_lines(text, min_sizes)
+        lined = docs.select(*named, content.alias("lines")).where("doc_id IS NOT NULL")
+        selected = frames.once(
+            F.col("lines"), lambda lines: _winnow(lines, min_run, min_sizes, gram)
+        )
         fingerprints = materialize(lined.select(*keys, F.inline(selected)))
         return (
-            _later_windows(fingerprints, min_run)
+            _later_windows(fingerprints, min_run, min_sizes, gram)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("windows"))
         )
@@ -67,12 +82,19 @@ def remove_repeated_lines(
     )
 
 
-def _content_lines(text: Column) -> Column:
-    """The ``number``, from 1, and the ``hash`` of each line that is not blank."""
+def _content_lines(text: Column, min_sizes: Mapping[str, int]) -> Column:
+    """The ``number``, from 1, the ``hash`` and the needed sizes of each line that is not blank."""
+
+    def size(line: Column, unit: str) -> Column:
+        if unit == "chars":
+            return F.length(line)
+        # Words beyond those that fill a window decide nothing, so they are not split.
+        return F.size(F.split(line, f"[{_BLANKS}]+", min_sizes[unit]))
 
     def described(line: Column, index: Column) -> Column:
         trimmed = F.btrim(line, F.lit(_BLANKS))
-        content = F.struct((index + 1).alias("number"), F.xxhash64(trimmed).alias("hash"))
+        sizes = [size(trimmed, unit).alias(unit) for unit in min_sizes]
+        content = F.struct((index + 1).alias("number"), F.xxhash64(trimmed).alias("hash"), *sizes)
         return F.when(trimmed != "", content)
 
     return F.array_compact(F.transform(F.split(text, "\n"), described))
@@ -83,46 +105,71 @@ def _starts(items: Column, length: int) -> Column:
     return F.sequence(F.lit(1), F.size(items) - length + 1)
 
 
-def _winnow(lines: Column, min_run: int, gram: int) -> Column:
+def _grams(lines: Column, gram: int) -> Column:
+    """The hash of each ``gram`` consecutive lines."""
+    starts = _starts(lines, gram)
+    return F.transform(starts, lambda start: F.xxhash64(F.slice(lines, start, gram)["hash"]))
+
+
+def _least(grams: Column) -> Column:
+    """How many grams come before the first of the least ones."""
+    return F.array_position(grams, F.array_min(grams)).cast("int") - 1
+
+
+def _fills_window(run: Column, min_run: int, min_sizes: Mapping[str, int]) -> Column:
+    """Whether a run has enough lines, words or characters to be deleted where it is repeated."""
+    enough = F.size(run) >= min_run
+    for unit, size in min_sizes.items():
+        enough |= F.aggregate(run[unit], F.lit(0), lambda total, more: total + more) >= size
+    return enough
+
+
+def _winnow(lines: Column, min_run: int, min_sizes: Mapping[str, int], gram: int) -> Column:
     """A text's fingerprints, each with the lines ``around`` it and its ``offset`` among them."""
-    width = min_run - gram + 1
+    shortest = 1 if min_sizes else min_run
 
-    def gram_at(start: Column) -> Column:
-        return F.xxhash64(F.slice(lines, start, gram)["hash"])
+    def selected(grams: Column) -> Column:
+        def least_in(start: Column, length: int) -> Column:
+            is_window = _fills_window(F.slice(lines, start, length), min_run, min_sizes)
+            return F.when(is_window, start + _least(F.slice(grams, start, length - gram + 1)))
 
-    def window_minima(grams: Column) -> Column:
-        def least_in(start: Column) -> Column:
-            window = F.slice(grams, start, width)
-            return start + F.array_position(window, F.array_min(window)).cast("int") - 1
+        def minima_from(start: Column) -> Column:
+            return F.array(*(least_in(start, length) for length in range(shortest, min_run + 1)))
 
-        return F.array_distinct(F.transform(_starts(grams, width), least_in))
+        def fingerprint(position: Column) -> Column:
+            offset = F.least(position - 1, F.lit(min_run - gram))
+            return F.struct(
+                F.element_at(grams, position).alias("fingerprint"),
+                offset.alias("offset"),
+                F.slice(lines, position - offset, offset + min_run).alias("around"),
+            )
 
-    def fingerprint(position: Column) -> Column:
-        offset = F.least(position - 1, F.lit(width - 1))
-        return F.struct(
-            gram_at(position).alias("fingerprint"),
-            offset.alias("offset"),
-            F.slice(lines, position - offset, offset + min_run).alias("around"),
-        )
+        minima = F.flatten(F.transform(_starts(lines, shortest), minima_from))
+        return F.transform(F.array_distinct(F.array_compact(minima)), fingerprint)
 
-    positions = frames.once(F.transform(_starts(lines, gram), gram_at), window_minima)
-    return F.when(F.size(lines) >= min_run, F.transform(positions, fingerprint))
+    return F.when(F.size(lines) >= shortest, frames.once(_grams(lines, gram), selected))
 
 
-def _later_windows(fingerprints: DataFrame, min_run: int) -> DataFrame:
+def _later_windows(
+    fingerprints: DataFrame, min_run: int, min_sizes: Mapping[str, int], gram: int
+) -> DataFrame:
     """The ``first`` and ``last`` line of each extended match that an earlier position has too."""
     recurring = fingerprints.groupBy("fingerprint").count().where("count > 1")
-    window = F.slice("around", F.col("offset") - F.col("back") + 1, min_run)
+    back, window = F.col("back"), F.col("window")
     extended = materialize(
         lookup(fingerprints, recurring, ["fingerprint"], "semi")
         .withColumn("back", F.explode(F.sequence(F.lit(0), "offset")))
-        .where(F.size(window) == min_run)
+        .withColumn("length", F.explode(F.sequence(back + gram, F.lit(min_run))))
+        .withColumn("window", F.slice("around", F.col("offset") - back + 1, F.col("length")))
+        .where(_fills_window(window, min_run, min_sizes))
+        # A window may hold several fingerprints; it is written once, for the one that it selects.
+        .where(frames.once(_grams(window, gram), _least) == back)
         .select(
             F.xxhash64("fingerprint", "back", window["hash"]).alias("match"),
             "doc_id",
             "version",
             window[0]["number"].alias("first"),
-            window[min_run - 1]["number"].alias("last"),
+            F.element_at(window, -1)["number"].alias("last"),
         )
     )
     position = F.struct("doc_id", "version", "first")
@@ -131,7 +178,10 @@ def _later_windows(fingerprints: DataFrame, min_run: int) -> DataFrame:
 
 
 def _without(lines: Column, windows: Column) -> Column:
-    """The ``text`` of the lines between the sorted windows, and how many were ``removed``."""
+    """The ``text`` of the lines between the sorted windows, and how many were ``removed``.
+
+    A window inside another opens no gap: its extension to the other's end is a repeated window too.
+    """
     gaps = F.zip_with(
         F.array_prepend(windows["last"], 0),
         F.array_append(windows["first"], F.size(lines) + 1),

@@ -91,9 +91,17 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
+    """Delete later runs of lines, single ones too, of five words, 20 characters or three lines.
+
+    The characters serve scripts without spaces. Shorter repeats, such as "Yes.", arise by chance.
+    """
+    return remove_repeated_lines(docs, min_words=5, min_chars=20, gram=1)
+
+
 def repeated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each text without the runs of three or more lines that came earlier in the corpus."""
-    cleaned = remove_repeated_lines(read_table(spark, corpus_dir, "documents"))
+    """Each text without the lines and runs of lines that came earlier, unless they are short."""
+    cleaned = without_repeated_lines(read_table(spark, corpus_dir, "documents"))
     return cleaned.select("doc_id", "n_lines_removed", "text")
 
 

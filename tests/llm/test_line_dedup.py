@@ -1,5 +1,8 @@
 import random
 import re
+from collections import defaultdict
+from math import inf
+from os.path import commonprefix
 
 import pytest
 
@@ -25,6 +28,26 @@ def brute_force(rows, min_run):
     return [(doc_id, *results.get((doc_id, text), (0, text))) for doc_id, text in rows]
 
 
+def longest_matches(rows, min_run, min_words, min_chars):
+    """Extend each line's match with every earlier one as far as it goes, without any windows."""
+    earlier, results = defaultdict(list), {}
+    for doc_id, text in sorted({row for row in rows if None not in row}):
+        lines = text.split("\n")
+        numbers = [n for n, line in enumerate(lines) if line.encode().strip()]
+        content = [lines[n].encode().strip() for n in numbers]
+        removed = set()
+        for start, line in enumerate(content):
+            rest = content[start:]
+            run = max((commonprefix([rest, other]) for other in earlier[line]), key=len, default=[])
+            words, chars = len(b" ".join(run).split()), len(b"".join(run).decode())
+            if len(run) >= min_run or words >= (min_words or inf) or chars >= (min_chars or inf):
+                removed.update(range(numbers[start], numbers[start + len(run) - 1] + 1))
+            earlier[line].append(rest)
+        kept = "\n".join(line for n, line in enumerate(lines) if n not in removed)
+        results[doc_id, text] = len(removed), kept
+    return [(doc_id, *results.get((doc_id, text), (0, text))) for doc_id, text in rows]
+
+
 @pytest.mark.parametrize(("min_run", "gram"), [(1, 1), (3, 2), (6, 2)])
 def test_it_equals_brute_force(spark, spread_out, min_run, gram):
     draw = random.Random(min_run)
@@ -41,6 +64,59 @@ def test_it_equals_brute_force(spark, spread_out, min_run, gram):
     assert bag(found) == bag(brute_force(rows, min_run))
 
 
+@pytest.mark.parametrize(
+    ("min_run", "min_words", "min_chars"), [(3, 5, 20), (6, 6, None), (5, None, 12)]
+)
+def test_runs_measured_in_words_or_characters(spark, spread_out, min_run, min_words, min_chars):
+    draw = random.Random(min_run)
+    lines = ["a", "b", " b\r", "é d", "e \t f  g", "h i j k l", "字" * 20, "", "\t"]
+    rows = [
+        (doc_id, "\n".join(draw.choices([*lines, str(doc_id)], k=draw.randrange(20))))
+        for doc_id in draw.sample(range(-99, 999), 150)
+    ]
+    rows += [rows[0], (None, rows[1][1]), (1_000, None), (1_001, ""), (1_002, "\n\n\n\n")]
+    docs = with_clashing_columns(documents(spark, rows))
+    result = remove_repeated_lines(
+        docs, min_run=min_run, min_words=min_words, min_chars=min_chars, gram=1
+    )
+    assert result.columns == docs.columns
+    found = result.select("doc_id", "n_lines_removed", "text").collect()
+    assert bag(found) == bag(longest_matches(rows, min_run, min_words, min_chars))
+
+
+def test_repeats_of_one_or_two_lines_go_unless_they_are_short(spark, tmp_path):
+    # The page texts are made up for the test.
+    notice, pair, unspaced = "Go to the top now", "Log in\nor sign up", "字" * 20
+    first = f"{notice}\nOK\n{pair}\n{unspaced}\n\nthe last line of it\nYes\nNo\nEnd"
+    cases = [
+        (first, first),
+        (f"a\n{notice}\nb", "a\nb"),
+        (f"c\n{pair}\nd", "c\nd"),
+        (f"e\n{notice}\nOK\nf", "e\nf"),
+        ("g\nYes\nNo\nh", "g\nYes\nNo\nh"),
+        ("i\nYes\nNo\nEnd\nj", "i\nj"),
+        ("said twice in one text\nk\nsaid twice in one text", "said twice in one text\nk"),
+        ("Log in", "Log in"),
+        *((text, "") for text in (notice, pair, unspaced, first)),
+    ]
+    docs = documents(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(cases)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.repeated_lines(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [left for _, left in cases]
+
+
+def test_a_gram_that_would_miss_single_lines_is_refused(spark):
+    with pytest.raises(ValueError, match="gram must be 1"):
+        remove_repeated_lines(documents(spark, []), min_words=5, gram=2)
+
+
+def test_a_very_long_text_repeated_in_another_order(spark):
+    lines = [f"this is line number {number}" for number in range(100_000)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(["first", *reversed(lines), "last"]))]
+    result = queries.without_repeated_lines(documents(spark, rows)).orderBy("doc_id").collect()
+    assert result == [(*rows[0], 0), (2, "first\nlast", 100_000)]
+
+
 def test_a_very_long_text(spark):
     body = "\n".join(f"line {number}" for number in range(100_000))
     rows = [(1, body), (2, f"first\n{body}\nlast")]
@@ -55,6 +131,6 @@ def test_an_empty_table(spark):
 def test_the_query_equals_brute_force_without_python(spark, sample_dir, writes):
     rows = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     result = queries.repeated_lines(spark, sample_dir)
-    assert bag(result.collect()) == bag(brute_force(list(map(tuple, rows)), 3))
+    assert bag(result.collect()) == bag(longest_matches(list(map(tuple, rows)), 3, 5, 20))
     plans = [physical_plan(result), *(write.plan for write in writes)]
     assert not re.search("Python|Pandas|Arrow", "".join(plans))

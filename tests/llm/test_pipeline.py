@@ -43,6 +43,16 @@ def test_every_stage_takes_effect_on_odd_rows(spark, sample_dir):
     assert (shortened.text, shortened.n_chars, shortened.size) == ("other words", 11, "extra")
 
 
+def test_a_single_repeated_line_is_deleted(spark, tmp_path):
+    footer = "one footer under every text"
+    texts = {1: f"own words\n{footer}", 2: f"other words\n{footer}", 3: footer}
+    rows = [(n, text, None, None, len(text)) for n, text in texts.items()]
+    docs = documents(spark, rows, COLUMNS)
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    found = kept.select("doc_id", "text", "n_chars").orderBy("doc_id").collect()
+    assert found == [(1, texts[1], len(texts[1])), (2, "other words", 11)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, [], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     documents(spark, [], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
