@@ -1,11 +1,18 @@
 """Replaying the inbox must equal applying its statements one by one."""
 
+import logging
+
 import pytest
 
+from rollbook.plans.replay import applying
 from rollbook.plans.replay.applying import replay_all_requests
 from rollbook.schema.university import BASE
+from rollbook.session import configured
+from rollbook.sources import memory
+from rollbook.sources.scratch import materialize
 from tests.support import serial
 from tests.support.messy import COURSES, SHEETS, STUDENTS, messy_tables
+from tests.support.sessions import physical_plan
 from tests.support.tables import NOW, bag, edit, enrol, request, student, values
 
 COMPARED = {
@@ -77,3 +84,30 @@ def test_later_passes_handle_only_the_unsettled_statements(campus, writes):
     assert sum(states[0].sizes) == len(chain + others)
     assert states[1:] and all(sum(write.sizes) <= len(chain) for write in states[1:])
     assert sum(write.folder.exists() for write in states) <= 2
+
+
+def test_plans_stay_small_and_memory_is_released_between_them(school, writes, caplog):
+    school.deliver(change_requests=[enrol(1, 2, 2), request(2, "delete_student", student_id=1)])
+
+    with caplog.at_level(logging.DEBUG, memory.log.name):
+        verdicts = school.run(replay_all_requests)
+
+    assert values(verdicts, "request_id", "reason") == [(1, None), (2, "restricted")]
+    (stored,) = (write for write in writes if write.columns == ["subject", "amount", "image", "at"])
+    assert stored.plan.count("Join") == 1
+    assert sum(record.name == memory.log.name for record in caplog.records) >= 5
+
+
+def test_many_keys_of_a_wide_table_are_not_broadcast_on_an_estimate(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    unused = [f"CAST(NULL AS string) AS unused_{number}" for number in range(10)]
+    wide = materialize(spark.range(600_000).selectExpr("xxhash64(id) AS id", *unused))
+
+    def plan():
+        joined = spark.range(10).join(wide.select("id"), "id", "anti")
+        assert len(joined.collect()) == 10
+        return physical_plan(joined)
+
+    with configured(spark, applying._wary_of_estimates(spark)):
+        assert "Broadcast" not in plan()
+    assert "Broadcast" in plan()
