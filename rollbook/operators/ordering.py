@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import or_zero
 from rollbook.operators.joins import lookup, union_all
+from rollbook.operators.sizing import tasks_for
 from rollbook.sources.scratch import materialize
 
 POSITION = "_position"
@@ -32,13 +33,12 @@ class Numbered(NamedTuple):
 
 
 def _sorted_slices(rows: DataFrame, order: Order, *, distinct: bool = False) -> DataFrame:
-    sliced = rows.repartitionByRange(*order)
+    # A task that also drops copies holds its slice three times: in two hash tables and the sort.
+    tasks = tasks_for(rows) if distinct else None
+    sliced = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
     ordered = (sliced.distinct() if distinct else sliced).sortWithinPartitions(*order)
-    return materialize(
-        ordered.withColumns(
-            {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
-        )
-    )
+    places = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(places))
 
 
 def number_rows(rows: DataFrame, order: Order, *, distinct: bool = False) -> Numbered:
@@ -47,7 +47,7 @@ def number_rows(rows: DataFrame, order: Order, *, distinct: bool = False) -> Num
     ``distinct`` drops exact copies first. They share a slice, so that needs no further shuffle.
     """
     slices = _sorted_slices(rows, order, distinct=distinct)
-    # One row per shuffle partition, however large the table.
+    # One row per slice, however many rows it has.
     summaries = sorted(slices.groupBy(_SLICE).agg(F.count("*"), F.min(_PLACE)).collect())
     shifts = [0] * (summaries[-1][_SLICE] + 1 if summaries else 1)
     total = 0
