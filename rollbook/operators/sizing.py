@@ -4,18 +4,46 @@ Adaptive execution merges small partitions, but does not divide large ones for a
 aggregate. So a step that holds all of its rows takes its number of tasks from the files it reads.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import DataFrame
 
+from rollbook.session import configured
 from rollbook.sources import files
 
 # In a sort or a hash table, rows take twenty to fifty times their size in Parquet.
 _FILE_BYTES_PER_TASK = 4 << 20
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def tasks_for(rows: DataFrame) -> int | None:
     """How many tasks should share the rows, or None if they are too few for that to matter."""
     spark = rows.sparkSession
     tasks = ceil(files.total_size(spark, rows.inputFiles()) / _FILE_BYTES_PER_TASK)
     return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None
+
+
+def copies_together(rows: DataFrame) -> DataFrame:
+    """The rows, partitioned so that dropping or counting exact copies needs no further shuffle.
+
+    This is for rows of which few are copies. Aggregating those before a shuffle would remove next
+    to nothing, and hold a whole input split in memory.
+    """
+    tasks = tasks_for(rows)
+    return rows.repartition(tasks, *rows.columns) if tasks else rows
+
+
+@contextmanager
+def shuffles_sized_for(rows: DataFrame) -> Iterator[None]:
+    """Start the shuffles that run in a block with enough partitions for the rows.
+
+    Unlike a repartition, this still lets Spark merge small partitions and split a hot join key.
+    """
+    spark = rows.sparkSession
+    usual = spark.conf.get(_INITIAL_PARTITIONS) or spark.conf.get("spark.sql.shuffle.partitions")
+    tasks = tasks_for(rows) or 1
+    with configured(spark, {_INITIAL_PARTITIONS: str(tasks)} if tasks > int(usual) else {}):
+        yield

@@ -12,6 +12,7 @@ from rollbook.functions.terms import term_code
 from rollbook.operators.changes import update_where, with_computed
 from rollbook.operators.checks import orphans, screen
 from rollbook.operators.joins import union_all
+from rollbook.operators.sizing import copies_together, shuffles_sized_for
 from rollbook.plans.academic.activities import TOTALS
 from rollbook.schema.constraints import ForeignKey, Unique
 from rollbook.schema.definition import Table
@@ -76,7 +77,7 @@ def _screen_with_copies(store: Store, table: Table) -> DataFrame:
     rows = store.input(table.name)
     if not table.may_repeat_rows:
         return screen(rows, table, store.input).withColumn("row_count", F.lit(1).cast("bigint"))
-    distinct = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("repeats"))
+    distinct = copies_together(rows).groupBy(*rows.columns).agg((F.count("*") - 1).alias("repeats"))
     outcomes = F.stack(F.lit(2), "reason", F.lit(1).cast("bigint"), F.lit("repeat"), "repeats")
     return (
         screen(distinct, table, store.input)
@@ -111,7 +112,8 @@ def load_academic_tables(
     ``upgrade_records_schema``. Returns the number of rows per table and outcome.
     """
     store = Store(spark, input_dir, store_dir)
-    with store.change("load_academic_tables") as change:
+    delivered = union_all(map(store.input, CHAIN_TABLES))
+    with shuffles_sized_for(delivered), store.change("load_academic_tables") as change:
         change.forget(TOTALS)
         change.draft.last_loads.pop("activities", None)
         declared = [FULL[name] for name in CHAIN_TABLES]

@@ -3,6 +3,7 @@
 import pytest
 
 from rollbook.operators import sizing
+from rollbook.plans.registry.loading import load_academic_tables
 from rollbook.plans.registry.numbering import assign_identity
 from tests.support.tables import activity, values
 
@@ -25,3 +26,11 @@ def test_keys_are_drawn_in_slices_of_bounded_size(busy, writes):
     keyed = busy.run(assign_identity)
     assert values(keyed, "activity_id", "new_id") == [(n, n) for n in range(1, ROWS + 1)]
     assert max(size for write in writes for size in write.sizes if "_slice" in write.columns) < 600
+
+
+def test_a_bulk_load_is_screened_in_tasks_of_bounded_size(busy, writes):
+    counts = busy.run(load_academic_tables).where("table_name = 'activities'")
+    expected = [("loaded", 120), ("parent", ROWS - 120), ("repeat", 10)]
+    assert values(counts, "outcome", "row_count") == expected
+    (loaded,) = (write for write in writes if "activity_id" in write.columns)
+    assert max(loaded.sizes) < ROWS / 3
