@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import as_points, whole_points
+from rollbook.operators.sizing import copies_together
 
 
 def distinct_scores(activities: DataFrame, owner: str = "sheet_id", *columns: str) -> DataFrame:
     """Each activity once that has a score and an ``owner``, with any further columns."""
     scored = activities.where(F.col("score").isNotNull() & F.col(owner).isNotNull())
-    return scored.select("activity_id", owner, "score", *columns).distinct()
+    return copies_together(scored.select("activity_id", owner, "score", *columns)).distinct()
 
 
 def sheet_points(activities: DataFrame) -> DataFrame:

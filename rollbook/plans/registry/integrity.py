@@ -10,10 +10,12 @@ from rollbook.functions.logic import first_label
 from rollbook.functions.terms import term_code
 from rollbook.operators import checks
 from rollbook.operators.joins import lookup, union_all
+from rollbook.operators.sizing import shuffles_sized_for
 from rollbook.plans.academic.scores import distinct_scores
 from rollbook.schema.constraints import Check, InRange, MaxLength, NotNull, not_null
 from rollbook.schema.definition import Table
 from rollbook.schema.university import CHANGE_REQUESTS, ENROLMENT_KEY, FULL, INPUTS, RECORDS
+from rollbook.sources.scratch import materialize
 from rollbook.store import Store
 
 CHECKED = [FULL[name] for name in INPUTS]
@@ -129,7 +131,8 @@ def check_double_entries(
     same_work = ["sheet_id", "activity_name", "starts_at", "score"]
     repeated = checks.with_clashes(scores, same_work, "activity_id")
     again = repeated.where(F.col("activity_id") > F.col("first_id"))
-    return again.select("activity_id", "first_id", "sheet_id", "score")
+    with shuffles_sized_for(activities):
+        return materialize(again.select("activity_id", "first_id", "sheet_id", "score"))
 
 
 def check_approval_dates(

@@ -1,8 +1,11 @@
 """More input must make more tasks, not larger ones, whatever the session's partitions."""
 
+import re
+
 import pytest
 
 from rollbook.operators import sizing
+from rollbook.plans.registry.integrity import check_double_entries
 from rollbook.plans.registry.loading import load_academic_tables
 from rollbook.plans.registry.numbering import assign_identity
 from tests.support.tables import activity, values
@@ -34,3 +37,12 @@ def test_a_bulk_load_is_screened_in_tasks_of_bounded_size(busy, writes):
     assert values(counts, "outcome", "row_count") == expected
     (loaded,) = (write for write in writes if "activity_id" in write.columns)
     assert max(loaded.sizes) < ROWS / 3
+
+
+def test_every_shuffle_for_double_entries_follows_the_input(busy, writes):
+    busy.deliver(activities=[activity(ROWS + 1, 7, "5", activity_name="ESSAY ")])
+    assert values(busy.run(check_double_entries), "activity_id", "first_id") == [(ROWS + 1, 7)]
+    (found,) = writes
+    partitions = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z_]+", found.plan)
+    assert len(partitions) == found.plan.count("Exchange")
+    assert min(map(int, partitions)) >= 8
