@@ -3,7 +3,8 @@
 On vectors of unit length, the largest cosine is the least Euclidean distance, which is what
 ``multiprobe`` hashes. Every vector is filed in one bucket per table, and every query is sent to the
 buckets that it probes. Where they meet, the exact cosine ranks them, and the best of all tables are
-merged. The rows and queries of a crowded bucket are dealt into blocks of bounded size.
+merged. Buckets are hashed into cells, and a vector travels to a cell once, with the list of its
+buckets there. The rows and queries of a crowded cell are dealt into blocks of bounded size.
 
 Vectors that are null, zero, or hold a null or non-finite component take no part, and neither do
 rows without an id. Shorter vectors are read as padded with zeros. Ties go to the smaller id, and
@@ -31,9 +32,10 @@ _BLOCK_ROWS = 4_096
 _LEAST_BLOCK_ROWS = 64
 _QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 8_192
-_BROADCAST_BUCKETS = 250_000
+_BROADCAST_CELLS = 250_000
 _TABLES_PER_PASS = 2
 _COPY_SALTS = 256
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 # Matrix products may differ from the exact score by rounding, though never by this much.
 _SLACK = 1e-9
@@ -209,29 +211,46 @@ def _products(
 
 
 def _places_by_bucket(side: pa.Table) -> dict[int, np.ndarray]:
-    buckets = side["bucket"].to_numpy()
+    buckets = np.asarray(pc.list_flatten(side["buckets"]))
+    places = np.repeat(np.arange(len(side)), np.asarray(pc.list_value_length(side["buckets"])))
     order = np.argsort(buckets)
     distinct, starts = np.unique(buckets[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+    return dict(zip(distinct.tolist(), np.split(places[order], starts[1:])))
+
+
+def _cell_count(rows: DataFrame, count: int) -> int:
+    """So many cells that an average one holds at most half a block of ``count`` filed rows."""
+    return max(4 * frames.shuffle_partitions(rows.sparkSession), 2 * count // _BLOCK_ROWS)
+
+
+def _by_cell(keys: np.ndarray, cells: int) -> pa.Array:
+    """For each row of bucket keys, every ``cell`` that they fall in, with its ``buckets``."""
+    cell = ((keys.astype(np.uint64) * _SCATTER) >> np.uint64(32)).astype(np.int64) % cells
+    order = np.argsort(cell, axis=1)
+    cell, keys = (np.take_along_axis(side, order, axis=1) for side in (cell, keys))
+    opens = np.diff(cell, axis=1, prepend=-1) != 0
+    buckets = pa.ListArray.from_arrays(np.append(np.flatnonzero(opens), keys.size), keys.ravel())
+    stops = pa.StructArray.from_arrays([cell[opens], buckets], ["cell", "buckets"])
+    return pa.ListArray.from_arrays(np.append(0, opens.sum(axis=1).cumsum()), stops)
 
 
 def _in_tiles(filed: DataFrame, visits: DataFrame, block_rows: int) -> list[DataFrame]:
-    """Deal each side of a crowded bucket into blocks, and make a bucket of each pair of blocks."""
+    """Deal each side of a crowded cell into blocks, and make a cell of each pair of blocks."""
     sides = {"row_block": filed, "query_block": visits}
-    marked = union_all(side.select("bucket", F.lit(1).alias(name)) for name, side in sides.items())
+    marked = union_all(side.select("cell", F.lit(1).alias(name)) for name, side in sides.items())
     blocks = [F.ceil(F.count(name) / block_rows).alias(name) for name in sides]
-    crowded = materialize(marked.groupBy("bucket").agg(*blocks).where(F.greatest(*sides) > 1))
-    if crowded.count() <= _BROADCAST_BUCKETS:
+    crowded = materialize(marked.groupBy("cell").agg(*blocks).where(F.greatest(*sides) > 1))
+    if crowded.count() <= _BROADCAST_CELLS:
         crowded = F.broadcast(crowded)
 
     def tiled(own: str, other: str) -> DataFrame:
         return (
-            lookup(sides[own], crowded, ["bucket"])
+            lookup(sides[own], crowded, ["cell"])
             .fillna(1, list(sides))
             .where(F.col(other) > 0)
             .withColumn(own, F.pmod(F.xxhash64("id"), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .withColumn("bucket", F.xxhash64("bucket", *sides))
+            .withColumn("cell", F.xxhash64("cell", *sides))
             .drop(*sides)
         )
 
@@ -241,9 +260,9 @@ def _in_tiles(filed: DataFrame, visits: DataFrame, block_rows: int) -> list[Data
 def _score_buckets(
     filed: DataFrame, visits: DataFrame, dimensions: int, count: int, k: int
 ) -> DataFrame:
-    """Score the queries and rows of equal ``bucket``. Python gets about a block at a time."""
+    """Score the queries and rows that share a bucket. Python gets about a block at a time."""
     schema = frames.arrow_schema(_SCORED)
-    cells = max(4 * frames.shuffle_partitions(filed.sparkSession), count // _BLOCK_ROWS)
+    cells = _cell_count(filed, count)
     block_rows = min(_BLOCK_ROWS, max(_LEAST_BLOCK_ROWS, 2 * count // cells))
 
     def score(rows: pa.Table, asked: pa.Table) -> pa.Table:
@@ -258,9 +277,7 @@ def _score_buckets(
         ]
         return pa.Table.from_batches(batches, schema).combine_chunks()
 
-    cell = F.pmod(F.xxhash64("bucket"), F.lit(cells))
-    tiles = _in_tiles(filed, visits, block_rows)
-    filed, visits = (side.withColumn("cell", cell).groupBy("cell") for side in tiles)
+    filed, visits = (side.groupBy("cell") for side in _in_tiles(filed, visits, block_rows))
     return filed.cogroup(visits).applyInArrow(score, _SCORED)
 
 
@@ -273,16 +290,17 @@ def _search_tables(
     k: int,
 ) -> DataFrame:
     """The best candidates that the queries meet in the tables so numbered."""
+    cells = _cell_count(rows, count * len(numbers))
 
     def hashed(side: DataFrame, probing: bool) -> DataFrame:
-        @F.arrow_udf("array<long>")
-        def buckets(vectors: pa.Array) -> pa.Array:
+        @F.arrow_udf("array<struct<cell: long, buckets: array<long>>>")
+        def stops(vectors: pa.Array) -> pa.Array:
             unit = _unit(vectors, tables.dimensions)
             locate = tables.probe_order if probing else tables.buckets
             keys = np.column_stack([locate(unit, number) for number in numbers])
-            return pa.array(list(keys), pa.list_(pa.int64()))
+            return _by_cell(keys, cells)
 
-        return side.withColumn("bucket", F.explode(buckets("vector")))
+        return side.withColumn("stop", F.explode(stops("vector"))).select(*side.columns, "stop.*")
 
     filed, visits = hashed(rows, probing=False), hashed(asked, probing=True)
     return _score_buckets(filed, visits, tables.dimensions, count * len(numbers), k)
@@ -296,8 +314,9 @@ def _complete_short_lists(
     short = materialize(lookup(asked, full, ["id"], "anti"))
     if short.isEmpty():
         return best.limit(0)
-    visits = short.withColumns({"bar": F.lit(None).cast("double"), "bucket": F.lit(0)})
-    filed = rows.withColumn("bucket", F.lit(0))
+    one_bucket = {"cell": F.lit(0), "buckets": F.array(F.lit(0))}
+    visits = short.withColumns({"bar": F.lit(None).cast("double"), **one_bucket})
+    filed = rows.withColumns(one_bucket)
     return _score_buckets(filed, visits, tables.dimensions, count, k)
 
 

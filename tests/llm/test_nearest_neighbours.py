@@ -58,6 +58,23 @@ def test_clustered_vectors_with_a_hot_one_in_small_blocks(spark, spread_out, mon
     assert [row.vec_id for row in sorted(found) if row.query_id == 60] == [0, 3, 6, 9, 12]
 
 
+def test_a_query_travels_to_a_cell_once_however_many_buckets_it_probes(spark, monkeypatch):
+    points = np.random.default_rng(3).standard_normal((200, 8))
+    rows = documents(spark, list(enumerate(points.tolist())), VECTORS)
+    tables = HashTables(dimensions=8, tables=2, hashes=6, width=2.0, probes=100)
+    score_buckets, sent = search._score_buckets, []
+
+    def recording(filed, visits, *arguments):
+        sent.extend(visits.collect())
+        return score_buckets(filed, visits, *arguments)
+
+    monkeypatch.setattr(search, "_score_buckets", recording)
+    found = search.nearest_neighbours(rows, rows.where("vec_id < 10"), tables).collect()
+    assert len(sent) <= 10 * 16
+    assert sum(len(visit.buckets) for visit in sent) == 10 * tables.tables * tables.probes
+    assert recall_of(found, dict(enumerate(points)), range(10)) >= 0.9
+
+
 def test_odd_vectors_and_buckets_without_candidates(spark):
     usable = [(1, [1.0, 0]), (2, [2.0, 0]), (2, [2.0, 0]), (3, [1e300]), (4, [-1e-300, 0])]
     unusable = [None, [], [0.0, 0], [1.0, None], [float("nan"), 1], [float("-inf"), 1]]
