@@ -1,10 +1,12 @@
 """The whole academic cycle on one store, term after term."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.logic import is_true
 from rollbook.functions.numbers import or_zero
 from rollbook.functions.terms import is_term, term_code, term_of
 from rollbook.functions.times import run_time, timestamp
@@ -32,14 +34,20 @@ _FIGURES = [
 _LOG_SCHEMA = "term string, " + ", ".join(f"{name} bigint" for name in _FIGURES)
 
 
-def _calendar(activities: DataFrame, now: datetime) -> dict[str, list[int]]:
+def _calendar(
+    activities: DataFrame, now: datetime, landed: Iterable[DataFrame] = ()
+) -> dict[str, list[int]]:
     """The loads of each term, in order.
 
     A load belongs to the term in which most of its activities start; of two such, to the later.
-    One without any start belongs to the present term.
+    One without any start belongs to the present term. ``landed`` are further loads, which have no
+    copies and so are counted without shuffling their rows.
     """
-    starts = activities.groupBy("load_no", term_of("starts_at").alias("term"))
-    counts = starts.agg(F.count_distinct("activity_id").alias("activities"))
+    start = ["activity_id", "load_no", F.to_date("starts_at").alias("day")]
+    starts = [activities.select(start).distinct(), *(load.select(start) for load in landed)]
+    days = union_all(starts).groupBy("load_no", "day").count()
+    by_term = days.groupBy("load_no", term_of("day").alias("term"))
+    counts = by_term.agg(F.sum("count").alias("activities"))
     commonest = F.max(F.when(F.col("term").isNotNull(), F.struct("activities", "term")))["term"]
     terms = counts.groupBy("load_no").agg(F.coalesce(commonest, term_of(timestamp(now))))
     calendar: dict[str, list[int]] = {}
@@ -69,11 +77,11 @@ def _enrol_for(store: Store, term: str, now: datetime) -> None:
         _log(change, term, figures)
 
 
-def _admit(store: Store, term: str, numbers: list[int]) -> None:
-    activities = store.input("activities").where(F.col("load_no").isin(numbers))
+def _admit(store: Store, term: str, loads: dict[int, DataFrame]) -> None:
     with scratch_scope(store.spark), store.change(_JOB) as change:
-        figures = admit_loads(change, split_loads(activities), cap_only=False).agg(
-            F.count("*").alias("activities"), F.count_if("accepted").alias("activities_accepted")
+        figures = admit_loads(change, loads, cap_only=False).written.agg(
+            F.count("*").alias("activities"),
+            F.count_if(F.col("reasons").isNull()).alias("activities_accepted"),
         )
         _log(change, term, figures)
 
@@ -105,13 +113,17 @@ def run_academic_cycle(
     def is_due(step: str, load_no: int) -> bool:
         return load_no > store.manifest.last_loads.get(step, load_no - 1)
 
-    for term, loads in _calendar(store.input("activities"), now).items():
-        if is_due("closed", loads[-1]):
-            _enrol_for(store, term, now)
-            if waiting := [load_no for load_no in loads if is_due("activities", load_no)]:
-                _admit(store, term, waiting)
-            _close(store, term, loads[-1], now)
-    _enrol_for(store, UPCOMING, now)
+    activities = store.input("activities")
+    admitted = is_true(F.col("load_no") <= F.lit(store.manifest.last_loads.get("activities")))
+    with scratch_scope(spark):
+        landed = split_loads(activities.where(~admitted))
+        for term, loads in _calendar(activities.where(admitted), now, landed.values()).items():
+            if is_due("closed", loads[-1]):
+                _enrol_for(store, term, now)
+                if waiting := {load_no: landed[load_no] for load_no in loads if load_no in landed}:
+                    _admit(store, term, waiting)
+                _close(store, term, loads[-1], now)
+        _enrol_for(store, UPCOMING, now)
     totals = [or_zero(F.sum(name)).alias(name) for name in _FIGURES]
     closed = (F.count("credits_added") > 0).alias("closed")
     return store.table(LOG).groupBy("term").agg(*totals, closed)

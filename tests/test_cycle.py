@@ -77,3 +77,16 @@ def test_a_load_belongs_to_the_term_of_most_of_its_activities(campus):
     )
     calendar = cycle._calendar(campus.store.input("activities"), NOW)
     assert calendar == {"23S2": [1], "24S1": [2], "24S2": [3]}
+
+
+def test_activities_are_landed_once_and_meet_the_enrolments_once_a_term(school, writes):
+    loads = [activity(n, 1, "40", load_no=n) for n in (1, 2, 3)]
+    school.deliver(activities=[*loads, loads[0], activity(4, 2, "10", enrolment_id=9)])
+
+    terms = school.run(run_academic_cycle, now=NOW)
+
+    assert values(terms, "term", "activities", "activities_accepted")[0] == ("24S1", 4, 2)
+    offences = school.rows("activity_offences", "activity_id", "reason")
+    assert offences == [(3, "cap"), (4, "enrolment")]
+    assert sum("stored_sum" in write.columns and "reason" in write.columns for write in writes) == 3
+    assert sum(write.columns == ["enrolment_id"] for write in writes) == 1
