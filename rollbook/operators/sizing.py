@@ -16,7 +16,10 @@ from rollbook.sources import files
 # In a sort or a hash table, rows take twenty to fifty times their size in Parquet.
 _FILE_BYTES_PER_TASK = 4 << 20
 
-_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 
 
 def tasks_for(rows: DataFrame) -> int | None:
@@ -43,7 +46,7 @@ def shuffles_sized_for(rows: DataFrame) -> Iterator[None]:
     Unlike a repartition, this still lets Spark merge small partitions and split a hot join key.
     """
     spark = rows.sparkSession
-    usual = spark.conf.get(_INITIAL_PARTITIONS) or spark.conf.get("spark.sql.shuffle.partitions")
     tasks = tasks_for(rows) or 1
-    with configured(spark, {_INITIAL_PARTITIONS: str(tasks)} if tasks > int(usual) else {}):
+    too_low = [key for key in _PARTITION_SETTINGS if int(spark.conf.get(key) or tasks) < tasks]
+    with configured(spark, dict.fromkeys(too_low, str(tasks))):
         yield
