@@ -94,7 +94,8 @@ def test_plans_stay_small_and_memory_is_released_between_them(school, writes, ca
 
     assert values(verdicts, "request_id", "reason") == [(1, None), (2, "restricted")]
     (stored,) = (write for write in writes if write.columns == ["subject", "amount", "image", "at"])
-    assert stored.plan.count("Join") == 1
+    # Each of the eight stored tables is joined to the questions, and to nothing else.
+    assert stored.plan.count("Join") == 8
     assert sum(record.name == memory.log.name for record in caplog.records) >= 5
 
 
